@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.operators import series, star as star_ops
-from shopmetrics.plans import churn, customers, engagement, products, traffic
+from shopmetrics.plans import churn, customers, engagement, paths, products, shopping, site, traffic
 from shopmetrics.session import table_path
 from shopmetrics.sources import export as export_src
 
@@ -136,3 +136,101 @@ def monthly_retention(spark, data_dir):
 
 def monthly_leaders(spark, data_dir):
     return churn.monthly_leaders(load_star(spark, data_dir), AS_OF)
+
+
+# --- site, funnel and traffic ------------------------------------------------
+
+def daily_site_kpis(spark, data_dir):
+    return site.daily_site_kpis(load_valid_visits(spark, data_dir))
+
+
+def shopping_funnel(spark, data_dir):
+    return site.shopping_funnel(load_valid_visits(spark, data_dir))
+
+
+def cart_abandonment(spark, data_dir):
+    return site.cart_abandonment(load_valid_visits(spark, data_dir))
+
+
+def landing_page_performance(spark, data_dir):
+    return site.landing_page_performance(load_valid_visits(spark, data_dir))
+
+
+def exit_page_rates(spark, data_dir):
+    return site.exit_page_rates(fact_pageviews(spark, data_dir))
+
+
+def page_section_traffic(spark, data_dir):
+    return site.page_section_traffic(fact_pageviews(spark, data_dir))
+
+
+def site_search_terms(spark, data_dir):
+    return site.site_search_terms(load_valid_visits(spark, data_dir))
+
+
+def device_geo_mix(spark, data_dir):
+    return site.device_geo_mix(load_valid_visits(spark, data_dir))
+
+
+def new_vs_returning(spark, data_dir):
+    return site.new_vs_returning(load_valid_visits(spark, data_dir))
+
+
+def weekday_hour_traffic(spark, data_dir):
+    return site.weekday_hour_traffic(load_valid_visits(spark, data_dir))
+
+
+def session_depth_histogram(spark, data_dir):
+    return site.session_depth_histogram(load_valid_visits(spark, data_dir))
+
+
+def channel_revenue_share(spark, data_dir):
+    return site.channel_revenue_share(load_valid_visits(spark, data_dir))
+
+
+def time_to_purchase(spark, data_dir):
+    return site.time_to_purchase(load_valid_visits(spark, data_dir))
+
+
+# --- orders, customers, products ---------------------------------------------
+
+def purchase_orders(spark, data_dir):
+    return shopping.purchase_orders(load_valid_visits(spark, data_dir))
+
+
+def customer_lifetime_value(spark, data_dir):
+    return shopping.customer_lifetime_value(purchase_orders(spark, data_dir))
+
+
+def category_quarterly_revenue(spark, data_dir):
+    return shopping.category_quarterly_revenue(load_valid_visits(spark, data_dir))
+
+
+def product_view_to_purchase(spark, data_dir):
+    return shopping.product_view_to_purchase(fact_transactions(spark, data_dir))
+
+
+def refund_summary(spark, data_dir):
+    return shopping.refund_summary(load_valid_visits(spark, data_dir))
+
+
+def cohort_retention(spark, data_dir):
+    return shopping.cohort_retention(fact_sessions(spark, data_dir))
+
+
+def rfm_scores(spark, data_dir):
+    return shopping.rfm_scores(fact_transactions(spark, data_dir), AS_OF)
+
+
+def basket_pairs(spark, data_dir):
+    return shopping.basket_pairs(fact_transactions(spark, data_dir))
+
+
+# --- navigation ----------------------------------------------------------------
+
+def top_navigation_paths(spark, data_dir):
+    return paths.top_navigation_paths(load_valid_visits(spark, data_dir))
+
+
+def page_rank(spark, data_dir):
+    return paths.page_rank(load_valid_visits(spark, data_dir))
