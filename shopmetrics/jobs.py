@@ -12,8 +12,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.operators import series, star as star_ops
+from shopmetrics.plans import catalog as catalog_plans
 from shopmetrics.plans import churn, customers, engagement, paths, products, shopping, site, traffic
-from shopmetrics.session import table_path
+from shopmetrics.session import scratch_path, table_path
+from shopmetrics.sources import catalog as catalog_src
 from shopmetrics.sources import export as export_src
 
 # Reporting date of the scheduled reports.
@@ -234,3 +236,66 @@ def top_navigation_paths(spark, data_dir):
 
 def page_rank(spark, data_dir):
     return paths.page_rank(load_valid_visits(spark, data_dir))
+
+
+# --- product catalogue -------------------------------------------------------
+
+# Run time of the scheduled catalogue snapshot.
+CATALOG_RUN_TS = _dt.datetime(2026, 3, 1, 6, 0, 0)
+
+
+def read_fetches(spark, data_dir):
+    return catalog_src.read_fetches(spark, table_path(data_dir, "catalog_fetches"))
+
+
+def decoded_products(spark, data_dir):
+    return catalog_src.decode_responses(read_fetches(spark, data_dir))
+
+
+def split_catalog_documents(spark, data_dir):
+    return catalog_src.document_summary(read_fetches(spark, data_dir))
+
+
+def catalog_array_to_ndjson(spark, data_dir):
+    valid, _ = catalog_src.split_documents(read_fetches(spark, data_dir))
+    return catalog_src.json_array_to_ndjson(valid)
+
+
+def decode_catalog_responses(spark, data_dir):
+    return decoded_products(spark, data_dir)
+
+
+def read_catalog_snapshots(spark, data_dir):
+    lines = catalog_src.read_lines(spark, table_path(data_dir, "catalog_lines"))
+    return catalog_src.read_snapshots(lines)
+
+
+def write_catalog_snapshot(spark, data_dir, root=None, run_ts=CATALOG_RUN_TS):
+    """Publish the decoded products; ``root`` defaults to a new folder under the checkpoint dir."""
+    root = root or scratch_path(spark, "catalog")
+    path = catalog_src.write_snapshot(decoded_products(spark, data_dir), root, run_ts)
+    return catalog_src.read_snapshot(spark, path)
+
+
+def ingest_catalog(spark, data_dir, root=None, run_ts=CATALOG_RUN_TS):
+    root = root or scratch_path(spark, "catalog")
+    return catalog_src.ingest(read_fetches(spark, data_dir), root, run_ts)
+
+
+def catalog_latest_products(spark, data_dir):
+    fetches = read_fetches(spark, data_dir)
+    valid, _ = catalog_src.split_documents(fetches)
+    sightings = catalog_plans.product_sightings(catalog_src.decode_responses(fetches))
+    return catalog_plans.latest_products(sightings, catalog_plans.latest_valid_fetch(valid))
+
+
+def catalog_price_history(spark, data_dir):
+    return catalog_plans.price_history(decoded_products(spark, data_dir))
+
+
+def catalog_category_summary(spark, data_dir):
+    return catalog_plans.category_summary(catalog_latest_products(spark, data_dir))
+
+
+def catalog_quality_report(spark, data_dir):
+    return catalog_plans.quality_report(decoded_products(spark, data_dir))
