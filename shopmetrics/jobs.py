@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.operators import series, star as star_ops
 from shopmetrics.plans import catalog as catalog_plans
-from shopmetrics.plans import churn, customers, engagement, paths, products, shopping, site, traffic
+from shopmetrics.plans import (churn, customers, engagement, model, paths, products, quality, shopping,
+                               site, traffic)
 from shopmetrics.session import scratch_path, table_path
 from shopmetrics.sources import catalog as catalog_src
 from shopmetrics.sources import export as export_src
@@ -299,3 +300,33 @@ def catalog_category_summary(spark, data_dir):
 
 def catalog_quality_report(spark, data_dir):
     return catalog_plans.quality_report(decoded_products(spark, data_dir))
+
+
+# --- stored model --------------------------------------------------------------
+
+def build_star_schema(spark, data_dir, root=None):
+    """Build and store the star; ``root`` defaults to a new folder under the checkpoint dir."""
+    root = root or scratch_path(spark, "star")
+    return model.build_star_tables(read_export(spark, data_dir), root, f"{root}/_work/current_visits")
+
+
+def publish_reports(spark, data_dir, root=None, as_of=AS_OF):
+    """Build the star once, then store the five reports for ``as_of``."""
+    root = root or scratch_path(spark, "reports")
+    model.build_star_tables(read_export(spark, data_dir), root, f"{root}/_work/current_visits")
+    return model.publish_reports(model.read_star(spark, root), root, as_of)
+
+
+# --- data quality ----------------------------------------------------------------
+
+def visit_totals_reconciliation(spark, data_dir):
+    return quality.visit_totals_reconciliation(load_valid_visits(spark, data_dir))
+
+
+def duplicate_fact_ids(spark, data_dir):
+    valid = load_valid_visits(spark, data_dir)
+    return quality.duplicate_fact_ids(star_ops.fact_pageviews(valid), star_ops.fact_transactions(valid))
+
+
+def export_landing_audit(spark, data_dir):
+    return quality.export_landing_audit(read_export(spark, data_dir))

@@ -7,7 +7,7 @@ row of each visit (the most recently landed version) whose visit date parses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmetrics import schemas
@@ -29,23 +29,21 @@ def current_visits(export: DataFrame) -> DataFrame:
     rows, repeats included) and ``date_valid``.  Every other column of the
     kept row passes through.
 
-    Plan: a narrow aggregate of (key, export_ts) finds the latest landing time
-    per visit; the export joins it on the visit key, so the join output is
-    already clustered by the key and the final de-duplication of identical
-    copies needs no further shuffle.  Only columns used downstream travel
-    through the shuffle, because the join does not hide them from column
-    pruning.  The key includes visitId, so a visitor with very many visits
-    still spreads over many tasks.
+    Plan: one window partitioned by the visit key and ordered by landing time
+    (newest first) computes the counts and numbers the rows, and the first
+    row is kept.  That is a single shuffle of the export by the key plus a
+    sort, the least any de-duplication needs; identical copies collapse in
+    the same step.  The key includes visitId, so a visitor with very many
+    visits still spreads over many tasks, and columns not used downstream
+    are pruned through the window.
     """
-    stats = (export.select(*VISIT_KEY, "export_ts")
-             .groupBy(*VISIT_KEY)
-             .agg(F.max("export_ts").alias("_latest_ts"),
-                  F.count_distinct("export_ts").alias("version_count"),
-                  F.count(F.lit(1)).alias("delivered_rows")))
-    latest = (export.join(stats, VISIT_KEY, "inner")
-              .where(F.col("export_ts") == F.col("_latest_ts"))
-              .drop("_latest_ts")
-              .dropDuplicates(VISIT_KEY))
+    ordered = Window.partitionBy(*VISIT_KEY).orderBy(F.col("export_ts").desc())
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = (export
+              .withColumn("_rn", F.row_number().over(ordered))
+              .withColumn("version_count", F.size(F.collect_set("export_ts").over(whole)).cast("long"))
+              .withColumn("delivered_rows", F.count(F.lit(1)).over(whole)))
+    latest = ranked.where(F.col("_rn") == 1).drop("_rn")
     return latest.withColumn("date_valid", visit_date_is_valid("date"))
 
 
