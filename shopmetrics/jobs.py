@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.operators import series, star as star_ops
 from shopmetrics.plans import catalog as catalog_plans
-from shopmetrics.plans import (churn, customers, engagement, model, paths, products, quality, shopping,
-                               site, traffic)
+from shopmetrics.plans import (approx, attribution, churn, customers, engagement, model, paths, products, quality,
+                               sample, shopping, site, traffic)
+from shopmetrics.plans import models as ml
 from shopmetrics.session import scratch_path, table_path
 from shopmetrics.sources import catalog as catalog_src
 from shopmetrics.sources import export as export_src
@@ -330,3 +331,52 @@ def duplicate_fact_ids(spark, data_dir):
 
 def export_landing_audit(spark, data_dir):
     return quality.export_landing_audit(read_export(spark, data_dir))
+
+
+# --- approximate aggregates and samples -----------------------------------------
+
+def approx_monthly_unique_visitors(spark, data_dir):
+    return approx.approx_monthly_unique_visitors(load_valid_visits(spark, data_dir))
+
+
+def approx_duration_percentiles(spark, data_dir):
+    return approx.approx_duration_percentiles(load_valid_visits(spark, data_dir))
+
+
+def approx_top_pages(spark, data_dir):
+    return approx.approx_top_pages(fact_pageviews(spark, data_dir))
+
+
+def approx_engagement_segments(spark, data_dir):
+    return approx.approx_engagement_segments(engagement.user_engagement(load_star(spark, data_dir), AS_OF))
+
+
+def session_sample(spark, data_dir):
+    return sample.session_sample(load_valid_visits(spark, data_dir))
+
+
+# --- attribution and models --------------------------------------------------------
+
+def channel_attribution(spark, data_dir):
+    return attribution.channel_attribution(load_valid_visits(spark, data_dir))
+
+
+def conversion_propensity(spark, data_dir):
+    return ml.conversion_propensity(load_valid_visits(spark, data_dir))
+
+
+def churn_risk(spark, data_dir):
+    return ml.churn_risk(fact_sessions(spark, data_dir), AS_OF)
+
+
+def user_clusters(spark, data_dir):
+    star = load_star(spark, data_dir)
+    return ml.user_clusters(star.fact_sessions, star.fact_transactions)
+
+
+def product_recommendations(spark, data_dir):
+    return ml.product_recommendations(fact_transactions(spark, data_dir))
+
+
+def revenue_forecast(spark, data_dir):
+    return ml.revenue_forecast(load_valid_visits(spark, data_dir), AS_OF)
