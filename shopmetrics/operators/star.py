@@ -22,25 +22,26 @@ SHOPPING_ACTIONS = ["2", "3", "4", "5", "6"]
 PURCHASE = "6"
 
 
-def page_hits(visits: DataFrame) -> DataFrame:
+def page_hits(visits: DataFrame, keep: tuple = ()) -> DataFrame:
     """One row per hit of type ``PAGE`` (empty or NULL hits give none)."""
-    return (visits.select("fullVisitorId", "visitId", "date_id", F.explode("hits").alias("h"))
+    return (visits.select("fullVisitorId", "visitId", "date_id", *keep, F.explode("hits").alias("h"))
             .where(F.col("h.type") == "PAGE"))
 
 
-def product_lines(visits: DataFrame, actions=SHOPPING_ACTIONS) -> DataFrame:
+def product_lines(visits: DataFrame, actions=SHOPPING_ACTIONS, keep: tuple = ()) -> DataFrame:
     """One row per product of each hit whose action is in ``actions``, SKU not NULL.
 
     The hit filter runs between the two flattens, so products of other hits
     are never materialised.
     """
-    hits = (visits.select("fullVisitorId", "visitId", "date_id", F.explode("hits").alias("h"))
+    hits = (visits.select("fullVisitorId", "visitId", "date_id", *keep, F.explode("hits").alias("h"))
             .where(F.col("h.eCommerceAction.action_type").isin(*actions)))
     return (hits.select("*", F.explode("h.product").alias("p"))
             .where(F.col("p.productSKU").isNotNull()))
 
 
-def dim_date(visits: DataFrame) -> DataFrame:
+def dim_date(visits: DataFrame, keep: tuple = ()) -> DataFrame:
+    """One row per date; ``keep`` is accepted for symmetry (a date is its own day)."""
     d = F.col("date_id")
     return (visits.select("date_id").distinct()
             .select(d.alias("date_id"), d.alias("full_date"),
@@ -50,9 +51,10 @@ def dim_date(visits: DataFrame) -> DataFrame:
                     F.quarter(d).cast("long").alias("quarter")))
 
 
-def dim_user(visits: DataFrame) -> DataFrame:
+def dim_user(visits: DataFrame, keep: tuple = ()) -> DataFrame:
+    """``keep`` names columns carried through the distinct (per-day fragments)."""
     return visits.select(
-        F.col("fullVisitorId").alias("user_id"), F.col("device.browser").alias("browser"),
+        *keep, F.col("fullVisitorId").alias("user_id"), F.col("device.browser").alias("browser"),
         F.col("device.operatingSystem").alias("operating_system"),
         F.col("device.isMobile").alias("is_mobile"),
         F.col("device.deviceCategory").alias("device_category"),
@@ -60,32 +62,32 @@ def dim_user(visits: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def dim_traffic_source(visits: DataFrame) -> DataFrame:
+def dim_traffic_source(visits: DataFrame, keep: tuple = ()) -> DataFrame:
     t = F.col("trafficSource")
     return visits.select(
-        t["source"].alias("source"), t["medium"].alias("medium"), t["campaign"].alias("campaign"),
+        *keep, t["source"].alias("source"), t["medium"].alias("medium"), t["campaign"].alias("campaign"),
         t["adContent"].alias("ad_content"), t["keyword"].alias("keyword"),
         t["adwordsClickInfo"]["adNetworkType"].alias("ad_network_type"),
         t["isTrueDirect"].alias("is_direct"),
     ).distinct().select(
         traffic_source_id(F.struct(F.col("source"), F.col("medium"), F.col("campaign").alias("campaign"),
                                    F.col("ad_content").alias("adContent"))).alias("traffic_source_id"),
-        "source", "medium", "campaign", "ad_content", "keyword", "ad_network_type", "is_direct")
+        "source", "medium", "campaign", "ad_content", "keyword", "ad_network_type", "is_direct", *keep)
 
 
-def dim_page(visits: DataFrame) -> DataFrame:
-    return (page_hits(visits)
-            .select(F.col("h.page.pagePath").alias("page_path"),
+def dim_page(visits: DataFrame, keep: tuple = ()) -> DataFrame:
+    return (page_hits(visits, keep)
+            .select(*keep, F.col("h.page.pagePath").alias("page_path"),
                     F.col("h.page.pageTitle").alias("page_title"),
                     F.col("h.page.hostname").alias("hostname"))
             .distinct()
             .select(F.col("page_path").alias("page_id"), "page_path", "page_title", "hostname",
-                    page_section("page_path").alias("page_section")))
+                    page_section("page_path").alias("page_section"), *keep))
 
 
-def dim_product(visits: DataFrame) -> DataFrame:
-    return (product_lines(visits)
-            .select(F.col("p.productSKU").alias("product_id"),
+def dim_product(visits: DataFrame, keep: tuple = ()) -> DataFrame:
+    return (product_lines(visits, keep=keep)
+            .select(*keep, F.col("p.productSKU").alias("product_id"),
                     F.col("p.v2ProductName").alias("product_name"),
                     F.col("p.v2ProductCategory").alias("product_category"),
                     F.col("p.productVariant").alias("product_variant"),
