@@ -113,3 +113,69 @@ def quality_report(decoded: DataFrame) -> DataFrame:
                                    *[F.count_if(F.coalesce(c, F.lit(False))).alias(k) for k, c in checks.items()])
     return g.unpivot(["url", "products"], QUALITY_RULES, "rule", "violations") \
         .select("url", "rule", "violations", "products")
+
+
+# Reference SQL (DuckDB) over the raw ``catalog_fetches`` table.
+def _sql(select: str) -> str:
+    from shopmetrics.sources.catalog import CLASSIFIED_DOCUMENTS_CTE
+
+    return "WITH " + CLASSIFIED_DOCUMENTS_CTE + """,
+latest AS (
+  SELECT d.url, d.id, d.title, d.price, d.description, d.category, d.image, d.rating,
+         first_seen, last_seen, sightings, d.fetched_at AS at, d.fetch_id AS fid
+  FROM (SELECT *, row_number() OVER (PARTITION BY url, id ORDER BY fetched_at DESC, fetch_id DESC, position)
+                    AS rn,
+               min(fetched_at) OVER (PARTITION BY url, id) AS first_seen,
+               max(fetched_at) OVER (PARTITION BY url, id) AS last_seen
+        FROM decoded WHERE id IS NOT NULL) d
+  JOIN (SELECT url, id, count(DISTINCT fetch_id) AS sightings FROM decoded WHERE id IS NOT NULL GROUP BY 1, 2) s
+    USING (url, id)
+  WHERE rn = 1),
+store_latest AS (
+  SELECT url, fetch_id AS listed_fid FROM (
+    SELECT url, fetch_id, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+    FROM classified WHERE outcome = 'valid') WHERE rn = 1),
+latest_products AS (
+  SELECT l.url, l.id, l.title, l.price, l.description, l.category, l.image, l.rating, l.first_seen,
+         l.last_seen, l.sightings,
+         EXISTS (SELECT 1 FROM decoded x JOIN store_latest s ON x.url = s.url AND x.fetch_id = s.listed_fid
+                 WHERE x.url = l.url AND x.id = l.id) AS is_listed
+  FROM latest l)
+""" + select
+
+
+CATALOG_LATEST_PRODUCTS_SQL = _sql("SELECT * FROM latest_products")
+
+CATALOG_PRICE_HISTORY_SQL = _sql("""
+SELECT url, id, valid_from, lead(valid_from) OVER (PARTITION BY url, id ORDER BY valid_from) AS valid_to,
+       price, sightings
+FROM (SELECT url, id, v, min(fetched_at) AS valid_from, any_value(price) AS price, count(*) AS sightings
+      FROM (SELECT *, sum(CASE WHEN rn = 1 OR prev IS DISTINCT FROM price THEN 1 ELSE 0 END)
+                        OVER (PARTITION BY url, id ORDER BY fetched_at, fetch_id, position) AS v
+            FROM (SELECT *, lag(price) OVER w AS prev, row_number() OVER w AS rn
+                  FROM decoded WHERE id IS NOT NULL
+                  WINDOW w AS (PARTITION BY url, id ORDER BY fetched_at, fetch_id, position)))
+      GROUP BY url, id, v)
+""")
+
+CATALOG_CATEGORY_SUMMARY_SQL = _sql("""
+SELECT url, category, count(*) AS products, count(price) AS priced, min(price) AS min_price,
+       max(price) AS max_price, avg(price) AS avg_price, avg(rating.rate) AS avg_rate,
+       CAST(sum(rating.count) AS BIGINT) AS total_ratings
+FROM latest_products WHERE is_listed GROUP BY url, category
+""")
+
+CATALOG_QUALITY_REPORT_SQL = _sql("""
+SELECT url, rule, violations, products FROM (
+  SELECT url, count(*) AS products,
+         count(*) FILTER (WHERE id IS NULL) AS null_id,
+         count(*) FILTER (WHERE price IS NULL) AS null_price,
+         count(*) FILTER (WHERE price < 0) AS negative_price,
+         count(*) FILTER (WHERE rating IS NULL) AS missing_rating,
+         count(*) FILTER (WHERE rating.rate IS NOT NULL AND NOT (rating.rate BETWEEN 0 AND 5)) AS rate_out_of_range,
+         count(*) FILTER (WHERE title <> regexp_replace(title, '^\\s+|\\s+$', '', 'g')) AS untrimmed_title,
+         count(*) FILTER (WHERE category IS NULL) AS null_category
+  FROM decoded GROUP BY url)
+UNPIVOT (violations FOR rule IN (null_id, null_price, negative_price, missing_rating, rate_out_of_range,
+                                 untrimmed_title, null_category))
+""")

@@ -100,3 +100,32 @@ def page_rank(visits: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
             break
     return (ranks.join(info, "node")
             .select(F.col("node").alias("page_path"), "rank", "in_links", "out_links"))
+
+
+# Reference SQL (DuckDB): three-page sequences by self-joining numbered page hits.
+TOP_NAVIGATION_PATHS_SQL_SELECT = """
+SELECT a.path AS page_1, b.path AS page_2, c.path AS page_3, count(*) AS occurrences,
+       count(DISTINCT a.fullVisitorId || '-' || CAST(a.visitId AS VARCHAR)) AS sessions
+FROM numbered a
+JOIN numbered b ON a.fullVisitorId = b.fullVisitorId AND a.visitId = b.visitId AND b.k = a.k + 1
+JOIN numbered c ON a.fullVisitorId = c.fullVisitorId AND a.visitId = c.visitId AND c.k = a.k + 2
+GROUP BY 1, 2, 3
+ORDER BY occurrences DESC, page_1 NULLS FIRST, page_2 NULLS FIRST, page_3 NULLS FIRST
+LIMIT 100
+"""
+
+NUMBERED_PAGES_CTE = """
+numbered AS (
+  SELECT fullVisitorId, visitId, h.page.pagePath AS path,
+         row_number() OVER (PARTITION BY fullVisitorId, visitId ORDER BY h.hitNumber) AS k
+  FROM page_hits)
+"""
+
+
+def _nav_sql() -> str:
+    from shopmetrics.operators.star import star_sql
+
+    return star_sql(TOP_NAVIGATION_PATHS_SQL_SELECT, NUMBERED_PAGES_CTE)
+
+
+TOP_NAVIGATION_PATHS_SQL = _nav_sql()

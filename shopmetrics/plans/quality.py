@@ -68,3 +68,56 @@ def export_landing_audit(export: DataFrame) -> DataFrame:
         F.count_if("_restated").alias("restated"),
         F.count_if(visit_date_is_valid("date") & (F.datediff("landing_date", visit_date) > 1)).alias("late"),
         F.count_if(~visit_date_is_valid("date")).alias("bad_date"))
+
+
+# Reference SQL (DuckDB) over the raw export.
+def _sql(select: str, extra: str = "") -> str:
+    from shopmetrics.operators.star import star_sql
+
+    return star_sql(select, extra)
+
+
+VISIT_TOTALS_RECONCILIATION_SQL = _sql("""
+SELECT session_id, measure, stated, computed FROM (
+  SELECT v.fullVisitorId || '-' || CAST(v.visitId AS VARCHAR) AS session_id,
+         CAST(coalesce(v.totals.hits, 0) AS BIGINT) AS s_hits, coalesce(c.nh, 0) AS c_hits,
+         CAST(coalesce(v.totals.pageviews, 0) AS BIGINT) AS s_pageviews, coalesce(c.np, 0) AS c_pageviews,
+         CAST(coalesce(v.totals.transactions, 0) AS BIGINT) AS s_transactions, coalesce(c.nt, 0) AS c_transactions,
+         CAST(coalesce(v.totals.transactionRevenue, 0) AS BIGINT) AS s_transactionRevenue,
+         CAST(coalesce(c.rev, 0) AS BIGINT) AS c_transactionRevenue
+  FROM valid_visits v LEFT JOIN hit_counts c USING (fullVisitorId, visitId))
+UNPIVOT ((stated, computed) FOR measure IN ((s_hits, c_hits) AS 'hits',
+                                            (s_pageviews, c_pageviews) AS 'pageviews',
+                                            (s_transactions, c_transactions) AS 'transactions',
+                                            (s_transactionRevenue, c_transactionRevenue) AS 'transactionRevenue'))
+WHERE stated <> computed
+""", """
+hit_counts AS (
+  SELECT v.fullVisitorId, v.visitId, count(*) AS nh, count(*) FILTER (WHERE h.type = 'PAGE') AS np,
+         count(*) FILTER (WHERE h.transaction.transactionId IS NOT NULL) AS nt,
+         sum(h.transaction.transactionRevenue) FILTER (WHERE h.transaction.transactionId IS NOT NULL) AS rev
+  FROM valid_visits v, unnest(v.hits) AS t(h) GROUP BY 1, 2)
+""")
+
+DUPLICATE_FACT_IDS_SQL = _sql("""
+SELECT 'fact_pageviews' AS table_name, pageview_id AS id, count(*) AS occurrences,
+       count(DISTINCT fp) AS distinct_rows
+FROM fact_pageviews fp GROUP BY pageview_id HAVING count(*) > 1
+UNION ALL
+SELECT 'fact_transactions', transaction_item_id, count(*), count(DISTINCT ft)
+FROM fact_transactions ft GROUP BY transaction_item_id HAVING count(*) > 1
+""")
+
+EXPORT_LANDING_AUDIT_SQL = """
+SELECT landing_date, count(*) AS rows,
+       count(*) - count(DISTINCT (fullVisitorId, visitId, export_ts)) AS exact_repeats,
+       count(*) FILTER (WHERE restated) AS restated,
+       count(*) FILTER (WHERE ok AND date_diff('day', CAST(try_strptime(date, '%Y%m%d') AS DATE), landing_date) > 1)
+         AS late,
+       count(*) FILTER (WHERE NOT ok) AS bad_date
+FROM (SELECT *, CAST(export_ts AS DATE) AS landing_date,
+             export_ts > min(export_ts) OVER (PARTITION BY fullVisitorId, visitId) AS restated,
+             coalesce(regexp_full_match(date, '[0-9]{8}') AND try_strptime(date, '%Y%m%d') IS NOT NULL, false) AS ok
+      FROM visit_export)
+GROUP BY landing_date
+"""

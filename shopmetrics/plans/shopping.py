@@ -169,3 +169,121 @@ def basket_pairs(fact_transactions: DataFrame, min_baskets: int = 5) -> DataFram
         (F.col("pair_count") / F.col("n_a")).alias("confidence_ab"),
         (F.col("pair_count") / F.col("n_b")).alias("confidence_ba"),
         (support / ((F.col("n_a") / float(n)) * (F.col("n_b") / float(n)))).alias("lift"))
+
+
+# Reference SQL (DuckDB) over the raw export.
+_ORDERS_CTE = """
+purchase_hits AS (
+  SELECT v.fullVisitorId, v.visitId, v.date_id, v.visitStartTime, h
+  FROM valid_visits v, unnest(v.hits) AS t(h)
+  WHERE h.eCommerceAction.action_type = '6' AND h.transaction.transactionId IS NOT NULL),
+order_lines AS (
+  SELECT h.transaction.transactionId AS transaction_id,
+         CAST(sum(coalesce(len(h.product), 0)) AS BIGINT) AS lines
+  FROM purchase_hits GROUP BY 1),
+order_products AS (
+  SELECT h.transaction.transactionId AS transaction_id,
+         CAST(sum(coalesce(p.productQuantity, 0)) AS BIGINT) AS units,
+         sum(p.localProductRevenue) AS line_micros
+  FROM purchase_hits, unnest(h.product) AS u(p) GROUP BY 1),
+purchase_orders AS (
+  SELECT f.transaction_id, f.fullVisitorId || '-' || CAST(f.visitId AS VARCHAR) AS session_id,
+         f.fullVisitorId AS user_id, f.date_id,
+         make_timestamp((f.visitStartTime * 1000 + f.h.time) * 1000) AS order_time,
+         f.h.transaction.transactionRevenue / 1000000 AS revenue,
+         f.h.transaction.transactionTax / 1000000 AS tax,
+         f.h.transaction.transactionShipping / 1000000 AS shipping,
+         l.lines, coalesce(p.units, 0) AS units, p.line_micros / 1000000 AS line_revenue
+  FROM (SELECT *, h.transaction.transactionId AS transaction_id,
+               row_number() OVER (PARTITION BY h.transaction.transactionId ORDER BY h.hitNumber) AS rn
+        FROM purchase_hits) f
+  JOIN order_lines l USING (transaction_id) LEFT JOIN order_products p USING (transaction_id)
+  WHERE f.rn = 1)
+"""
+
+
+def _sql(select: str, extra: str = "") -> str:
+    from shopmetrics.operators.star import star_sql
+
+    return star_sql(select, _ORDERS_CTE + ("," + extra if extra else ""))
+
+
+PURCHASE_ORDERS_SQL = _sql("SELECT * FROM purchase_orders")
+
+CUSTOMER_LIFETIME_VALUE_SQL = _sql("""
+SELECT user_id, count(*) AS orders, sum(revenue) AS revenue, sum(revenue) / count(*) AS avg_order_value,
+       min(date_id) AS first_order_date, max(date_id) AS last_order_date,
+       CAST(date_diff('day', min(date_id), max(date_id)) AS INTEGER) AS span_days,
+       CAST(sum(units) AS BIGINT) AS units
+FROM purchase_orders GROUP BY user_id
+""")
+
+CATEGORY_QUARTERLY_REVENUE_SQL = _sql("""
+SELECT CAST(year(date_id) AS VARCHAR) || '-Q' || CAST(quarter(date_id) AS VARCHAR) AS quarter,
+       p.v2ProductCategory AS category, CAST(sum(p.productQuantity) AS BIGINT) AS units,
+       sum(p.localProductRevenue) / 1000000 AS product_revenue,
+       count(DISTINCT h.transaction.transactionId) AS orders, count(DISTINCT p.productSKU) AS products
+FROM product_lines WHERE h.eCommerceAction.action_type = '6' GROUP BY 1, 2
+""")
+
+PRODUCT_VIEW_TO_PURCHASE_SQL = _sql("""
+SELECT product_id, count(*) FILTER (WHERE action_type = '2') AS views,
+       count(*) FILTER (WHERE action_type = '3') AS adds,
+       count(*) FILTER (WHERE action_type = '6') AS purchases,
+       CAST(sum(quantity) FILTER (WHERE action_type = '6') AS BIGINT) AS units,
+       count(*) FILTER (WHERE action_type = '6') / NULLIF(count(*) FILTER (WHERE action_type = '2'), 0)
+         AS view_to_purchase,
+       count(*) FILTER (WHERE action_type = '6') / NULLIF(count(*) FILTER (WHERE action_type = '3'), 0)
+         AS add_to_purchase
+FROM fact_transactions GROUP BY product_id
+""")
+
+REFUND_SUMMARY_SQL = _sql("""
+SELECT year_month, product_sku, refund_lines, refunded_units, purchased_units FROM (
+  SELECT strftime(v.date_id, '%Y-%m') AS year_month, p.productSKU AS product_sku,
+         count(*) FILTER (WHERE h.eCommerceAction.action_type = '7') AS refund_lines,
+         CAST(coalesce(sum(coalesce(p.productQuantity, 0))
+              FILTER (WHERE h.eCommerceAction.action_type = '7'), 0) AS BIGINT) AS refunded_units,
+         CAST(coalesce(sum(coalesce(p.productQuantity, 0))
+              FILTER (WHERE h.eCommerceAction.action_type = '6'), 0) AS BIGINT) AS purchased_units
+  FROM valid_visits v, unnest(v.hits) AS t(h), unnest(h.product) AS u(p)
+  WHERE h.eCommerceAction.action_type IN ('6', '7') AND p.productSKU IS NOT NULL
+  GROUP BY 1, 2)
+WHERE refund_lines > 0
+""")
+
+COHORT_RETENTION_SQL = _sql("""
+SELECT printf('%04d-%02d', c // 12, c % 12 + 1) AS cohort, CAST(m - c AS INTEGER) AS months_since,
+       count(*) AS active_users,
+       sum(count(*)) FILTER (WHERE m = c) OVER (PARTITION BY c) AS cohort_size,
+       count(*) / sum(count(*)) FILTER (WHERE m = c) OVER (PARTITION BY c) AS retention
+FROM (SELECT user_id, m, min(m) OVER (PARTITION BY user_id) AS c
+      FROM (SELECT DISTINCT user_id, year(date_id) * 12 + month(date_id) - 1 AS m FROM fact_sessions))
+GROUP BY c, m
+""")
+
+RFM_SCORES_SQL = _sql("""
+SELECT user_id, recency_days, frequency, monetary, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm
+FROM (SELECT *,
+             CAST(ntile(5) OVER (ORDER BY recency_days DESC NULLS LAST, user_id) AS INTEGER) AS r_score,
+             CAST(ntile(5) OVER (ORDER BY frequency NULLS FIRST, user_id) AS INTEGER) AS f_score,
+             CAST(ntile(5) OVER (ORDER BY monetary NULLS FIRST, user_id) AS INTEGER) AS m_score
+      FROM (SELECT user_id, CAST(date_diff('day', max(date_id), DATE '2026-03-01') AS INTEGER) AS recency_days,
+                   count(DISTINCT transaction_id) AS frequency, sum(product_revenue) AS monetary
+            FROM fact_transactions WHERE action_type = '6' GROUP BY user_id))
+""")
+
+BASKET_PAIRS_SQL = _sql("""
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_count,
+       count(*) / n.n AS support, count(*) / ca.k AS confidence_ab, count(*) / cb.k AS confidence_ba,
+       (count(*) / n.n) / ((ca.k / n.n) * (cb.k / n.n)) AS lift
+FROM baskets a JOIN baskets b ON a.transaction_id = b.transaction_id AND a.product_id < b.product_id
+JOIN item_counts ca ON ca.product_id = a.product_id JOIN item_counts cb ON cb.product_id = b.product_id
+CROSS JOIN (SELECT count(DISTINCT transaction_id) AS n FROM baskets) n
+GROUP BY a.product_id, b.product_id, n.n, ca.k, cb.k HAVING count(*) >= 5
+""", """
+baskets AS (SELECT DISTINCT transaction_id, product_id FROM fact_transactions
+            WHERE action_type = '6' AND transaction_id IS NOT NULL AND product_id IS NOT NULL),
+item_counts AS (SELECT product_id, count(*) AS k FROM baskets GROUP BY product_id)
+""")

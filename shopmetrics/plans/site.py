@@ -203,3 +203,145 @@ def time_to_purchase(visits: DataFrame) -> DataFrame:
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seconds)").alias("median_seconds"),
         F.avg("seconds").alias("mean_seconds"),
         F.max("seconds").alias("max_seconds"))
+
+
+# Reference SQL (DuckDB) over the raw export; flattens hits with UNNEST and
+# aggregates, independently of the array functions used above.
+_VISIT_FLAGS_CTE = """
+visit_actions AS (
+  SELECT v.fullVisitorId, v.visitId,
+         bool_or(h.eCommerceAction.action_type = '2') AS a2,
+         bool_or(h.eCommerceAction.action_type = '3') AS a3,
+         bool_or(h.eCommerceAction.action_type = '5') AS a5,
+         bool_or(h.eCommerceAction.action_type = '6') AS a6,
+         min(h.time) FILTER (WHERE h.eCommerceAction.action_type = '6') AS first_purchase_ms
+  FROM valid_visits v, unnest(v.hits) AS t(h) GROUP BY 1, 2),
+flagged AS (
+  SELECT v.*, coalesce(a.a2, false) AS a2, coalesce(a.a3, false) AS a3, coalesce(a.a5, false) AS a5,
+         coalesce(a.a6, false) AS a6, a.first_purchase_ms,
+         coalesce(v.totals.transactions > 0, false) AS converted
+  FROM valid_visits v LEFT JOIN visit_actions a USING (fullVisitorId, visitId))
+"""
+
+
+def _sql(select: str) -> str:
+    from shopmetrics.operators.star import star_sql
+
+    return star_sql(select, _VISIT_FLAGS_CTE)
+
+
+DAILY_SITE_KPIS_SQL = _sql("""
+SELECT date_id, count(*) AS sessions, count(DISTINCT fullVisitorId) AS users,
+       count(*) FILTER (WHERE totals.newVisits = 1) AS new_sessions,
+       CAST(coalesce(sum(totals.pageviews), 0) AS BIGINT) AS pageviews,
+       CAST(coalesce(sum(totals.bounces), 0) AS BIGINT) AS bounces,
+       CAST(coalesce(sum(totals.transactions), 0) AS BIGINT) AS transactions,
+       coalesce(sum(totals.transactionRevenue), 0) / 1000000 AS revenue
+FROM valid_visits GROUP BY date_id
+""")
+
+SHOPPING_FUNNEL_SQL = _sql("""
+SELECT year_month, sessions, viewed, added, checked_out, purchased,
+       added / NULLIF(viewed, 0) AS view_to_cart, checked_out / NULLIF(added, 0) AS cart_to_checkout,
+       purchased / NULLIF(checked_out, 0) AS checkout_to_purchase
+FROM (SELECT strftime(date_id, '%Y-%m') AS year_month, count(*) AS sessions,
+             count(*) FILTER (WHERE a2) AS viewed, count(*) FILTER (WHERE a3) AS added,
+             count(*) FILTER (WHERE a5) AS checked_out, count(*) FILTER (WHERE a6) AS purchased
+      FROM flagged GROUP BY 1)
+""")
+
+CART_ABANDONMENT_SQL = _sql("""
+SELECT year_month, device_category, count(*) AS cart_sessions,
+       count(*) FILTER (WHERE NOT a6) AS abandoned,
+       count(*) FILTER (WHERE NOT a6) / count(*) AS abandonment_rate,
+       sum(cart_value) FILTER (WHERE NOT a6) / 1000000 AS abandoned_value
+FROM (SELECT f.fullVisitorId, f.visitId, strftime(f.date_id, '%Y-%m') AS year_month,
+             f.device.deviceCategory AS device_category, f.a6,
+             (SELECT sum(p.productPrice * p.productQuantity)
+              FROM unnest(f.hits) AS t(h), unnest(h.product) AS u(p)
+              WHERE h.eCommerceAction.action_type = '3') AS cart_value
+      FROM flagged f WHERE f.a3)
+GROUP BY 1, 2
+""")
+
+LANDING_PAGE_PERFORMANCE_SQL = _sql("""
+SELECT page_path, count(*) AS entrances, count(*) FILTER (WHERE totals.bounces = 1) AS bounces,
+       count(*) FILTER (WHERE totals.bounces = 1) / count(*) AS bounce_rate,
+       count(*) FILTER (WHERE converted) AS conversions,
+       coalesce(sum(totals.transactionRevenue), 0) / 1000000 AS revenue
+FROM (SELECT f.*, e.page_path FROM flagged f JOIN (
+        SELECT fullVisitorId, visitId, page_path FROM (
+          SELECT v.fullVisitorId, v.visitId, h.page.pagePath AS page_path,
+                 row_number() OVER (PARTITION BY v.fullVisitorId, v.visitId
+                                    ORDER BY h.hitNumber, h.page.pagePath NULLS FIRST) AS rn
+          FROM valid_visits v, unnest(v.hits) AS t(h) WHERE h.isEntrance) WHERE rn = 1) e
+      USING (fullVisitorId, visitId))
+GROUP BY page_path
+""")
+
+EXIT_PAGE_RATES_SQL = _sql("""
+SELECT page_id, count(*) AS pageviews, count(*) FILTER (WHERE is_exit) AS exits,
+       count(*) FILTER (WHERE is_exit) / count(*) AS exit_rate, count(DISTINCT session_id) AS sessions
+FROM fact_pageviews GROUP BY page_id
+""")
+
+PAGE_SECTION_TRAFFIC_SQL = _sql("""
+SELECT strftime(date_id, '%Y-%m') AS year_month,
+       CASE WHEN starts_with(page_id, '/') THEN regexp_extract(page_id, '^/([^/?]*)', 1) END AS page_section,
+       count(*) AS pageviews, count(DISTINCT session_id) AS sessions, count(DISTINCT user_id) AS users
+FROM fact_pageviews GROUP BY 1, 2
+""")
+
+DEVICE_GEO_MIX_SQL = _sql("""
+SELECT strftime(date_id, '%Y-%m') AS year_month, device.deviceCategory AS device_category,
+       geoNetwork.country AS country, count(*) AS sessions, count(DISTINCT fullVisitorId) AS users,
+       coalesce(sum(totals.transactionRevenue), 0) / 1000000 AS revenue
+FROM valid_visits GROUP BY 1, 2, 3
+""")
+
+NEW_VS_RETURNING_SQL = _sql("""
+SELECT strftime(date_id, '%Y-%m') AS year_month,
+       CASE WHEN totals.newVisits = 1 THEN 'new' ELSE 'returning' END AS visitor_type,
+       count(*) AS sessions, count(*) FILTER (WHERE converted) AS conversions,
+       coalesce(sum(totals.transactionRevenue), 0) / 1000000 AS revenue,
+       avg(coalesce(totals.pageviews, 0)) AS avg_pageviews
+FROM flagged GROUP BY 1, 2
+""")
+
+WEEKDAY_HOUR_TRAFFIC_SQL = _sql("""
+SELECT strftime(local_start, '%A') AS day_of_week, CAST(hour(local_start) AS INTEGER) AS hour,
+       count(*) AS sessions, count(*) FILTER (WHERE converted) AS conversions
+FROM (SELECT *, make_timestamp((visitStartTime - 8 * 3600) * 1000000) AS local_start FROM flagged)
+GROUP BY 1, 2
+""")
+
+SESSION_DEPTH_HISTOGRAM_SQL = _sql("""
+SELECT depth_bucket, count(*) AS sessions, count(*) / sum(count(*)) OVER () AS share,
+       count(*) FILTER (WHERE converted) AS conversions
+FROM (SELECT *, CASE WHEN depth = 0 THEN '0' WHEN depth = 1 THEN '1' WHEN depth = 2 THEN '2'
+                     WHEN depth <= 5 THEN '3-5' WHEN depth <= 10 THEN '6-10' WHEN depth <= 20 THEN '11-20'
+                     WHEN depth <= 50 THEN '21-50' ELSE '51+' END AS depth_bucket
+      FROM (SELECT *, coalesce(len(hits), 0) AS depth FROM flagged))
+GROUP BY depth_bucket
+""")
+
+CHANNEL_REVENUE_SHARE_SQL = _sql("""
+SELECT quarter, source, medium, sessions, revenue,
+       sessions / sum(sessions) OVER (PARTITION BY quarter) AS session_share,
+       revenue / NULLIF(sum(revenue) OVER (PARTITION BY quarter), 0) AS revenue_share
+FROM (SELECT CAST(year(date_id) AS VARCHAR) || '-Q' || CAST(quarter(date_id) AS VARCHAR) AS quarter,
+             trafficSource.source AS source, trafficSource.medium AS medium, count(*) AS sessions,
+             coalesce(sum(totals.transactionRevenue), 0) / 1000000 AS revenue
+      FROM valid_visits GROUP BY 1, 2, 3)
+""")
+
+TIME_TO_PURCHASE_SQL = _sql("""
+SELECT medium, count(*) AS converting_sessions,
+       max(seconds) FILTER (WHERE rn = CAST(ceil(n / 2.0) AS BIGINT)) AS median_seconds,
+       avg(seconds) AS mean_seconds, max(seconds) AS max_seconds
+FROM (SELECT trafficSource.medium AS medium, first_purchase_ms / 1000.0 AS seconds,
+             row_number() OVER (PARTITION BY trafficSource.medium ORDER BY first_purchase_ms NULLS LAST) AS rn,
+             count(first_purchase_ms) OVER (PARTITION BY trafficSource.medium) AS n
+      FROM flagged WHERE a6)
+GROUP BY medium
+""")

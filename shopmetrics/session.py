@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # JSON objects may repeat a key (valid JSON); the last value wins.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -81,13 +81,42 @@ def json_array_to_ndjson(valid_docs: DataFrame) -> DataFrame:
     return array_elements(valid_docs).select("fetch_id", "position", F.to_json("element").alias("line"))
 
 
-def typed_products(json_text: Column) -> Column:
-    """A product object's JSON text to the declared product struct.
+def _json_kind(value: Column) -> Column:
+    """JSON type of a variant value: BIGINT, DECIMAL(..), DOUBLE, STRING, OBJECT<..>, ..."""
+    return F.schema_of_variant(value)
 
-    A missing, null or mistyped field becomes NULL (integers widen to doubles
-    where a double is declared); extra fields are ignored.
+
+def _typed_field(element: Column, path: str, dtype: str) -> Column:
+    """A field of a JSON object, NULL when missing, null or of another JSON type.
+
+    Integers widen to double where a double is declared; text is returned
+    decoded and unchanged.
     """
-    return F.from_json(json_text, schemas.CATALOG_PRODUCT, {"mode": "PERMISSIVE"})
+    value = F.try_variant_get(element, path, "variant")
+    kind = _json_kind(value)
+    if dtype == "string":
+        ok = kind == "STRING"
+    elif dtype == "bigint":
+        ok = kind == "BIGINT"
+    else:
+        ok = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    return F.when(ok, F.try_variant_get(value, "$", dtype))
+
+
+def typed_products(element: Column) -> Column:
+    """A product object (variant) as the declared product struct."""
+    rating = F.try_variant_get(element, "$.rating", "variant")
+    rating_struct = F.when(_json_kind(rating).startswith("OBJECT"), F.struct(
+        _typed_field(rating, "$.rate", "double").alias("rate"),
+        _typed_field(rating, "$.count", "bigint").alias("count")))
+    return F.struct(
+        _typed_field(element, "$.id", "bigint").alias("id"),
+        _typed_field(element, "$.title", "string").alias("title"),
+        _typed_field(element, "$.price", "double").alias("price"),
+        _typed_field(element, "$.description", "string").alias("description"),
+        _typed_field(element, "$.category", "string").alias("category"),
+        _typed_field(element, "$.image", "string").alias("image"),
+        rating_struct.alias("rating"))
 
 
 def _is_object(element: Column) -> Column:
@@ -99,7 +128,7 @@ def decode_responses(fetches: DataFrame) -> DataFrame:
     valid, _ = split_documents(fetches)
     elements = array_elements(valid).where(_is_object(F.col("element")))
     return elements.select("fetch_id", "url", "fetched_at", "position",
-                           typed_products(F.to_json("element")).alias("p")).select(
+                           typed_products(F.col("element")).alias("p")).select(
         "fetch_id", "url", "fetched_at", "position", *[f"p.{f}" for f in schemas.PRODUCT_FIELDS])
 
 
@@ -108,7 +137,7 @@ def read_snapshots(lines: DataFrame) -> DataFrame:
     distinct = lines.dropDuplicates(["snapshot", "line_no"])
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     objects = distinct.where(_complete_json(text) & text.startswith("{"))
-    return objects.select("snapshot", "line_no", typed_products(text).alias("p")).select(
+    return objects.select("snapshot", "line_no", typed_products(F.parse_json(text)).alias("p")).select(
         "snapshot", "line_no", *[f"p.{f}" for f in schemas.PRODUCT_FIELDS])
 
 
@@ -167,3 +196,53 @@ def ingest(fetches: DataFrame, root: str, run_ts) -> DataFrame:
     spark = fetches.sparkSession
     return spark.createDataFrame([(r["outcome"], r["documents"], r["elements"]) for r in rows],
                                  "outcome string, documents bigint, elements bigint")
+
+
+# Reference SQL (DuckDB) over the raw ``catalog_fetches`` / ``catalog_lines`` tables.
+def _typed_sql(e: str) -> str:
+    """Product fields of JSON object ``e`` with explicit JSON type checks."""
+    def num(path, kinds):
+        return (f"CASE WHEN json_type({e}, '{path}') IN ({kinds}) "
+                f"THEN CAST(json_extract({e}, '{path}') AS {'DOUBLE' if 'DOUBLE' in kinds else 'BIGINT'}) END")
+
+    def text(path):
+        return f"CASE WHEN json_type({e}, '{path}') = 'VARCHAR' THEN json_extract_string({e}, '{path}') END"
+
+    ints, reals = "'UBIGINT', 'BIGINT'", "'UBIGINT', 'BIGINT', 'DOUBLE'"
+    return ", ".join([
+        f"{num('$.id', ints)} AS id", f"{text('$.title')} AS title", f"{num('$.price', reals)} AS price",
+        f"{text('$.description')} AS description", f"{text('$.category')} AS category",
+        f"{text('$.image')} AS image",
+        f"CASE WHEN json_type({e}, '$.rating') = 'OBJECT' THEN struct_pack(rate := {num('$.rating.rate', reals)}, "
+        f"count := {num('$.rating.count', ints)}) END AS rating",
+    ])
+
+
+CLASSIFIED_DOCUMENTS_CTE = """
+fetch_rows AS (SELECT DISTINCT ON (fetch_id) * FROM catalog_fetches ORDER BY fetch_id),
+classified AS (
+  SELECT *, CASE WHEN outcome = 'valid' THEN json_array_length(body) END AS element_count FROM (
+    SELECT *, CASE WHEN status >= 400 THEN 'http_error'
+                   WHEN NOT coalesce(json_valid(body), false) THEN 'malformed'
+                   WHEN json_type(body) <> 'ARRAY' THEN 'not_array' ELSE 'valid' END AS outcome
+    FROM fetch_rows)),
+elements AS (
+  SELECT fetch_id, url, fetched_at, i + 1 AS position, json_extract(body, '$[' || i || ']') AS e
+  FROM (SELECT *, unnest(range(CAST(element_count AS BIGINT))) AS i FROM classified WHERE outcome = 'valid')),
+decoded AS (
+  SELECT fetch_id, url, fetched_at, CAST(position AS BIGINT) AS position, """ + _typed_sql("e") + """
+  FROM elements WHERE json_type(e) = 'OBJECT')
+"""
+
+SPLIT_CATALOG_DOCUMENTS_SQL = "WITH " + CLASSIFIED_DOCUMENTS_CTE + """
+SELECT fetch_id, url, status, outcome, CAST(element_count AS BIGINT) AS element_count FROM classified
+"""
+
+DECODE_CATALOG_RESPONSES_SQL = "WITH " + CLASSIFIED_DOCUMENTS_CTE + "SELECT * FROM decoded"
+
+READ_CATALOG_SNAPSHOTS_SQL = """
+WITH lines AS (SELECT DISTINCT ON (snapshot, line_no) snapshot, line_no, trim(line, ' \t\n\r') AS t
+               FROM catalog_lines ORDER BY snapshot, line_no)
+SELECT snapshot, line_no, """ + _typed_sql("t") + """
+FROM lines WHERE coalesce(json_valid(t), false) AND json_type(t) = 'OBJECT'
+"""
