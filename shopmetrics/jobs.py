@@ -19,6 +19,8 @@ from shopmetrics.plans import models as ml
 from shopmetrics.session import scratch_path, table_path
 from shopmetrics.sources import catalog as catalog_src
 from shopmetrics.sources import export as export_src
+from shopmetrics.sources import tables
+from shopmetrics.streaming import catalog as catalog_stream
 
 # Reporting date of the scheduled reports.
 AS_OF = _dt.date(2026, 3, 1)
@@ -42,8 +44,12 @@ def current_visits(spark, data_dir):
     return export_src.current_visit_summary(read_export(spark, data_dir))
 
 
-def quarantine_invalid_visits(spark, data_dir):
-    return export_src.quarantine_invalid_visits(export_src.current_visits(read_export(spark, data_dir)))
+def quarantine_invalid_visits(spark, data_dir, root=None):
+    """Write the quarantined visits to their own table and return it as stored."""
+    root = root or scratch_path(spark, "quarantine")
+    bad = export_src.quarantine_invalid_visits(export_src.current_visits(read_export(spark, data_dir)))
+    tables.replace_table(bad, root, "quarantine_invalid_visits")
+    return tables.read_table(spark, root, "quarantine_invalid_visits")
 
 
 # --- star tables -------------------------------------------------------------
@@ -284,7 +290,20 @@ def ingest_catalog(spark, data_dir, root=None, run_ts=CATALOG_RUN_TS):
     return catalog_src.ingest(read_fetches(spark, data_dir), root, run_ts)
 
 
-def catalog_latest_products(spark, data_dir):
+def catalog_latest_products(spark, data_dir, root=None):
+    """Upsert all responses into the product state table under ``root`` and return the state.
+
+    Responses already merged into that state (by fetch id) are skipped, so a
+    rerun over the same input leaves the state unchanged.
+    """
+    root = root or scratch_path(spark, "catalog-state")
+    state = catalog_stream.CatalogStreamJob(root)
+    state(read_fetches(spark, data_dir), state.next_batch(spark))
+    return catalog_stream.final_product_state(spark, state)
+
+
+def catalog_current_state(spark, data_dir):
+    """The same product state computed directly, without a stored table."""
     fetches = read_fetches(spark, data_dir)
     valid, _ = catalog_src.split_documents(fetches)
     sightings = catalog_plans.product_sightings(catalog_src.decode_responses(fetches))
@@ -296,7 +315,7 @@ def catalog_price_history(spark, data_dir):
 
 
 def catalog_category_summary(spark, data_dir):
-    return catalog_plans.category_summary(catalog_latest_products(spark, data_dir))
+    return catalog_plans.category_summary(catalog_current_state(spark, data_dir))
 
 
 def catalog_quality_report(spark, data_dir):

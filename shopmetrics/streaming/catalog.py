@@ -60,6 +60,13 @@ class CatalogStreamJob:
         self.sightings = f"{base}/sightings"
         self.stores = f"{base}/stores"
 
+    def next_batch(self, spark: SparkSession) -> int:
+        """Number for a batch applied outside a stream: one past the newest stored."""
+        if not tables.path_exists(spark, self.documents):
+            return 0
+        top = spark.read.parquet(self.documents).agg(F.max("epoch")).first()[0]
+        return 0 if top is None else top + 1
+
     def _write(self, df: DataFrame, path: str, epoch: int) -> None:
         tables.replace_partitions(df.withColumn("epoch", F.lit(epoch).cast("long")), path, ["epoch"])
 

@@ -86,3 +86,17 @@ def test_ingest_fails_without_valid_documents(spark):
     with pytest.raises(catalog.NothingValidError):
         catalog.ingest(df, root, dt.datetime(2026, 3, 1))
     assert not os.path.exists(root.replace("file:", ""))
+
+
+def test_product_state_upsert_is_incremental_and_idempotent(spark, data_root):
+    from shopmetrics.streaming import catalog as state_tables
+
+    data_dir = os.path.join(data_root, "sf0.1")
+    fetches = jobs.read_fetches(spark, data_dir)
+    cut = dt.datetime(2025, 8, 1)
+    root = scratch_path(spark, "state")
+    state = state_tables.CatalogStreamJob(root)
+    state(fetches.where(F.col("fetched_at") < cut), state.next_batch(spark))
+    state(fetches.where(F.col("fetched_at") >= cut), state.next_batch(spark))
+    state(fetches, state.next_batch(spark))
+    assert _rows(state_tables.final_product_state(spark, state)) == _rows(jobs.catalog_current_state(spark, data_dir))
