@@ -11,6 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmetrics import schemas
 from shopmetrics.operators import series, star as star_ops
 from shopmetrics.plans import catalog as catalog_plans
 from shopmetrics.plans import (approx, attribution, churn, customers, engagement, model, paths, products, quality,
@@ -26,16 +27,27 @@ from shopmetrics.streaming import catalog as catalog_stream
 AS_OF = _dt.date(2026, 3, 1)
 
 
-def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_src.read_visit_export(spark, table_path(data_dir, "visit_export"))
+PAGES = schemas.PAGE_HIT_FIELDS
+SHOPPING = schemas.SHOPPING_HIT_FIELDS
 
 
-def load_valid_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_src.valid_visits(export_src.current_visits(read_export(spark, data_dir)))
+def read_export(spark: SparkSession, data_dir: str, hit_fields=None) -> DataFrame:
+    return export_src.read_visit_export(spark, table_path(data_dir, "visit_export"), hit_fields)
+
+
+def load_valid_visits(spark: SparkSession, data_dir: str, hit_fields=None) -> DataFrame:
+    """Current, date-valid visits; ``hit_fields`` limits which hit fields are read."""
+    return export_src.valid_visits(export_src.current_visits(read_export(spark, data_dir, hit_fields)))
 
 
 def load_star(spark: SparkSession, data_dir: str) -> star_ops.Star:
-    return star_ops.build_star(load_valid_visits(spark, data_dir))
+    """The star built lazily from the export, for the reports.
+
+    Each table's scan reads only the hit fields it uses: page fields for
+    the page dimension and pageview fact, shopping fields for the rest.
+    """
+    return star_ops.build_star(load_valid_visits(spark, data_dir, SHOPPING),
+                               load_valid_visits(spark, data_dir, PAGES))
 
 
 # --- export resolution -------------------------------------------------------
@@ -67,11 +79,11 @@ def dim_traffic_source(spark, data_dir):
 
 
 def dim_page(spark, data_dir):
-    return star_ops.dim_page(load_valid_visits(spark, data_dir))
+    return star_ops.dim_page(load_valid_visits(spark, data_dir, PAGES))
 
 
 def dim_product(spark, data_dir):
-    return star_ops.dim_product(load_valid_visits(spark, data_dir))
+    return star_ops.dim_product(load_valid_visits(spark, data_dir, SHOPPING))
 
 
 def fact_sessions(spark, data_dir):
@@ -79,11 +91,11 @@ def fact_sessions(spark, data_dir):
 
 
 def fact_pageviews(spark, data_dir):
-    return star_ops.fact_pageviews(load_valid_visits(spark, data_dir))
+    return star_ops.fact_pageviews(load_valid_visits(spark, data_dir, PAGES))
 
 
 def fact_transactions(spark, data_dir):
-    return star_ops.fact_transactions(load_valid_visits(spark, data_dir))
+    return star_ops.fact_transactions(load_valid_visits(spark, data_dir, SHOPPING))
 
 
 # --- the five reports and their stages ----------------------------------------
@@ -155,15 +167,15 @@ def daily_site_kpis(spark, data_dir):
 
 
 def shopping_funnel(spark, data_dir):
-    return site.shopping_funnel(load_valid_visits(spark, data_dir))
+    return site.shopping_funnel(load_valid_visits(spark, data_dir, SHOPPING))
 
 
 def cart_abandonment(spark, data_dir):
-    return site.cart_abandonment(load_valid_visits(spark, data_dir))
+    return site.cart_abandonment(load_valid_visits(spark, data_dir, SHOPPING))
 
 
 def landing_page_performance(spark, data_dir):
-    return site.landing_page_performance(load_valid_visits(spark, data_dir))
+    return site.landing_page_performance(load_valid_visits(spark, data_dir, PAGES))
 
 
 def exit_page_rates(spark, data_dir):
@@ -175,7 +187,7 @@ def page_section_traffic(spark, data_dir):
 
 
 def site_search_terms(spark, data_dir):
-    return site.site_search_terms(load_valid_visits(spark, data_dir))
+    return site.site_search_terms(load_valid_visits(spark, data_dir, PAGES))
 
 
 def device_geo_mix(spark, data_dir):
@@ -199,13 +211,13 @@ def channel_revenue_share(spark, data_dir):
 
 
 def time_to_purchase(spark, data_dir):
-    return site.time_to_purchase(load_valid_visits(spark, data_dir))
+    return site.time_to_purchase(load_valid_visits(spark, data_dir, SHOPPING))
 
 
 # --- orders, customers, products ---------------------------------------------
 
 def purchase_orders(spark, data_dir):
-    return shopping.purchase_orders(load_valid_visits(spark, data_dir))
+    return shopping.purchase_orders(load_valid_visits(spark, data_dir, SHOPPING))
 
 
 def customer_lifetime_value(spark, data_dir):
@@ -213,7 +225,7 @@ def customer_lifetime_value(spark, data_dir):
 
 
 def category_quarterly_revenue(spark, data_dir):
-    return shopping.category_quarterly_revenue(load_valid_visits(spark, data_dir))
+    return shopping.category_quarterly_revenue(load_valid_visits(spark, data_dir, SHOPPING))
 
 
 def product_view_to_purchase(spark, data_dir):
@@ -221,7 +233,7 @@ def product_view_to_purchase(spark, data_dir):
 
 
 def refund_summary(spark, data_dir):
-    return shopping.refund_summary(load_valid_visits(spark, data_dir))
+    return shopping.refund_summary(load_valid_visits(spark, data_dir, SHOPPING))
 
 
 def cohort_retention(spark, data_dir):
@@ -239,11 +251,11 @@ def basket_pairs(spark, data_dir):
 # --- navigation ----------------------------------------------------------------
 
 def top_navigation_paths(spark, data_dir):
-    return paths.top_navigation_paths(load_valid_visits(spark, data_dir))
+    return paths.top_navigation_paths(load_valid_visits(spark, data_dir, PAGES))
 
 
 def page_rank(spark, data_dir):
-    return paths.page_rank(load_valid_visits(spark, data_dir))
+    return paths.page_rank(load_valid_visits(spark, data_dir, PAGES))
 
 
 # --- product catalogue -------------------------------------------------------
@@ -340,7 +352,7 @@ def publish_reports(spark, data_dir, root=None, as_of=AS_OF):
 # --- data quality ----------------------------------------------------------------
 
 def visit_totals_reconciliation(spark, data_dir):
-    return quality.visit_totals_reconciliation(load_valid_visits(spark, data_dir))
+    return quality.visit_totals_reconciliation(load_valid_visits(spark, data_dir, ("type", "transaction")))
 
 
 def duplicate_fact_ids(spark, data_dir):

@@ -166,9 +166,18 @@ BUILDERS = {
 }
 
 
-def build_star(visits: DataFrame) -> Star:
-    """All eight tables from the valid visits (lazy; nothing runs yet)."""
-    return Star(**{name: build(visits) for name, build in BUILDERS.items()})
+PAGE_TABLES = ("dim_page", "fact_pageviews")
+
+
+def build_star(visits: DataFrame, page_visits: DataFrame | None = None) -> Star:
+    """All eight tables from the valid visits (lazy; nothing runs yet).
+
+    ``page_visits`` (valid visits read with the page fields of hits) feeds
+    the page dimension and pageview fact when ``visits`` was read without them.
+    """
+    source = {name: (page_visits if (page_visits is not None and name in PAGE_TABLES) else visits)
+              for name in BUILDERS}
+    return Star(**{name: build(source[name]) for name, build in BUILDERS.items()})
 
 
 # Reference SQL (DuckDB): the eight star tables as common table expressions

@@ -46,6 +46,23 @@ VISIT_EXPORT = _struct(("fullVisitorId", _S), ("visitId", _L), ("visitNumber", _
                        ("trafficSource", TRAFFIC_SOURCE), ("device", DEVICE), ("geoNetwork", GEO),
                        ("hits", T.ArrayType(HIT, True)), ("export_ts", T.TimestampNTZType()))
 
+# Hit fields by use.  Reading only one group keeps the other leaves (page
+# texts with long query strings, product arrays) out of the scan and the
+# de-duplication shuffle; Spark does not prune inside ``hits`` on its own once
+# the rows pass the version-resolution window.
+PAGE_HIT_FIELDS = ("hitNumber", "time", "type", "isEntrance", "isExit", "page")
+SHOPPING_HIT_FIELDS = ("hitNumber", "time", "eCommerceAction", "transaction", "product")
+
+
+def visit_export_schema(hit_fields=None) -> T.StructType:
+    """The export schema, with ``hits`` narrowed to ``hit_fields`` when given."""
+    if hit_fields is None:
+        return VISIT_EXPORT
+    wanted = set(hit_fields)
+    hit = T.StructType([f for f in HIT.fields if f.name in wanted])
+    return T.StructType([T.StructField("hits", T.ArrayType(hit, True), True) if f.name == "hits" else f
+                         for f in VISIT_EXPORT.fields])
+
 # One product object of the store API.
 CATALOG_PRODUCT = _struct(("id", _L), ("title", _S), ("price", _D), ("description", _S),
                           ("category", _S), ("image", _S),

@@ -16,10 +16,14 @@ from shopmetrics.functions.columns import parse_visit_date, visit_date_is_valid
 VISIT_KEY = ["fullVisitorId", "visitId"]
 
 
-def read_visit_export(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Scan all shards of the export with the declared nested schema."""
+def read_visit_export(spark: SparkSession, path: str | list[str], hit_fields=None) -> DataFrame:
+    """Scan all shards of the export with the declared nested schema.
+
+    ``hit_fields`` narrows each hit to those fields (see ``schemas``), so
+    the Parquet reader skips the other nested columns.
+    """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.schema(schemas.VISIT_EXPORT).parquet(*paths)
+    return spark.read.schema(schemas.visit_export_schema(hit_fields)).parquet(*paths)
 
 
 def current_visits(export: DataFrame) -> DataFrame:
