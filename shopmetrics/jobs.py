@@ -382,6 +382,10 @@ def approx_engagement_segments(spark, data_dir):
     return approx.approx_engagement_segments(engagement.user_engagement(load_star(spark, data_dir), AS_OF))
 
 
+def monthly_visitor_sketches(spark, data_dir):
+    return approx.monthly_visitor_sketches(load_valid_visits(spark, data_dir))
+
+
 def session_sample(spark, data_dir):
     return sample.session_sample(load_valid_visits(spark, data_dir))
 
@@ -411,3 +415,9 @@ def product_recommendations(spark, data_dir):
 
 def revenue_forecast(spark, data_dir):
     return ml.revenue_forecast(load_valid_visits(spark, data_dir), AS_OF)
+
+
+def catalog_snapshot_diff(spark, data_dir):
+    fetches = read_fetches(spark, data_dir)
+    valid, _ = catalog_src.split_documents(fetches)
+    return catalog_plans.snapshot_diff(catalog_src.decode_responses(fetches), valid)

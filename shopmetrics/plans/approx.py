@@ -30,9 +30,11 @@ def monthly_visitor_sketches(visits: DataFrame) -> DataFrame:
     ``hll_union_agg`` over these gives distinct visitors over any set of
     months or media without rescanning visits.
     """
-    return visits.groupBy(year_month("date_id").alias("year_month"),
-                          F.col("trafficSource.medium").alias("medium")).agg(
+    g = visits.groupBy(year_month("date_id").alias("year_month"),
+                       F.col("trafficSource.medium").alias("medium")).agg(
         F.hll_sketch_agg("fullVisitorId").alias("visitor_sketch"))
+    return g.select("year_month", "medium", "visitor_sketch",
+                    F.hll_sketch_estimate("visitor_sketch").alias("approx_users"))
 
 
 def approx_duration_percentiles(visits: DataFrame, accuracy: int = 10000) -> DataFrame:

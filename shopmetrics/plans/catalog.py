@@ -179,3 +179,36 @@ SELECT url, rule, violations, products FROM (
 UNPIVOT (violations FOR rule IN (null_id, null_price, negative_price, missing_rating, rate_out_of_range,
                                  untrimmed_title, null_category))
 """)
+
+
+def snapshot_diff(decoded: DataFrame, valid_docs: DataFrame) -> DataFrame:
+    """Per store and valid fetch, what changed since the store's previous valid fetch.
+
+    One row per valid fetch that has a predecessor: products listed, and how
+    many ids were added, removed or repriced (price differs, NULL equals
+    NULL).  Fetches of a store are ordered by (fetched_at, fetch_id); the
+    per-store window sees one row per fetch, and the comparison is a full
+    outer join of consecutive fetches' (id, price) sets on (store, pair, id).
+    """
+    w = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")
+    pairs = (valid_docs.select("url", "fetch_id", "fetched_at")
+             .withColumn("previous_fetch_id", F.lag("fetch_id").over(w))
+             .where(F.col("previous_fetch_id").isNotNull()))
+    items = (decoded.where(F.col("id").isNotNull())
+             .groupBy("fetch_id", "id").agg(F.min_by("price", "position").alias("price")))
+    cur = pairs.join(items, "fetch_id").select("url", "fetch_id", "previous_fetch_id", "id",
+                                               F.col("price").alias("price_now"), F.lit(True).alias("now"))
+    prev = pairs.join(items.withColumnRenamed("fetch_id", "previous_fetch_id"), "previous_fetch_id").select(
+        "url", "fetch_id", "previous_fetch_id", "id", F.col("price").alias("price_before"),
+        F.lit(True).alias("before"))
+    both = cur.join(prev, ["url", "fetch_id", "previous_fetch_id", "id"], "full")
+    counts = both.groupBy("url", "fetch_id", "previous_fetch_id").agg(
+        F.count_if(F.col("now")).alias("products"),
+        F.count_if(F.col("now") & F.col("before").isNull()).alias("added"),
+        F.count_if(F.col("before") & F.col("now").isNull()).alias("removed"),
+        F.count_if(F.col("now") & F.col("before") & ~F.col("price_now").eqNullSafe(F.col("price_before")))
+        .alias("repriced"))
+    out = pairs.join(counts, ["url", "fetch_id", "previous_fetch_id"], "left")
+    return out.select("url", "fetch_id", "fetched_at", "previous_fetch_id",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                        for c in ("products", "added", "removed", "repriced")])

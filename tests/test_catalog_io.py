@@ -1,6 +1,7 @@
 """Catalogue lines, snapshots and ingest: round trips and brute-force checks."""
 
 import datetime as dt
+from collections import defaultdict
 import json
 import os
 
@@ -100,3 +101,26 @@ def test_product_state_upsert_is_incremental_and_idempotent(spark, data_root):
     state(fetches.where(F.col("fetched_at") >= cut), state.next_batch(spark))
     state(fetches, state.next_batch(spark))
     assert _rows(state_tables.final_product_state(spark, state)) == _rows(jobs.catalog_current_state(spark, data_dir))
+
+
+def test_snapshot_diff_brute_force(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    valid = jobs.split_catalog_documents(spark, data_dir).where("outcome = 'valid'").collect()
+    fetched = {r.fetch_id: r for r in jobs.read_fetches(spark, data_dir).collect()}
+    prices = defaultdict(dict)
+    for r in jobs.decode_catalog_responses(spark, data_dir).collect():
+        if r.id is not None and r.id not in prices[r.fetch_id]:
+            prices[r.fetch_id][r.id] = r.price
+    by_store = defaultdict(list)
+    for r in valid:
+        by_store[r.url].append((fetched[r.fetch_id].fetched_at, r.fetch_id))
+    expected = {}
+    for url, fetches in by_store.items():
+        fetches.sort()
+        for (_, before), (_, now) in zip(fetches, fetches[1:]):
+            a, b = prices[before], prices[now]
+            expected[now] = (before, len(b), len(set(b) - set(a)), len(set(a) - set(b)),
+                             sum(1 for k in set(a) & set(b) if a[k] != b[k]))
+    got = {r.fetch_id: (r.previous_fetch_id, r.products, r.added, r.removed, r.repriced)
+           for r in jobs.catalog_snapshot_diff(spark, data_dir).collect()}
+    assert got == expected
