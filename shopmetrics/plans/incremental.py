@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions.columns import parse_visit_date, visit_date_is_valid
 from shopmetrics.operators import star as star_ops
-from shopmetrics.plans.model import DIM_TABLES, FACT_TABLES, MODEL_TABLES, QUARANTINE, cluster_by_date
+from shopmetrics.plans.model import DIM_TABLES, FACT_TABLES, MODEL_TABLES, QUARANTINE
 from shopmetrics.sources import tables
 from shopmetrics.streaming import visit_state
 from shopmetrics.streaming.visit_state import PART, day_partitions, partition_day
@@ -61,7 +61,6 @@ class IncrementalStar:
             rows = rows.where(F.col("export_ts") > F.lit(since))
         if until is not None:
             rows = rows.where(F.col("export_ts") <= F.lit(until))
-        rows = rows.checkpoint()
         landed = rows.agg(F.max("export_ts")).first()[0]
         if landed is None:
             return 0
@@ -81,17 +80,18 @@ class IncrementalStar:
                 .withColumn("date_id", parse_visit_date("date")))
 
     def _refresh_days(self, spark: SparkSession, days: list[str]) -> None:
-        valid = self._valid(spark, days).checkpoint()
+        valid = self._valid(spark, days).persist()
         for name in FACT_TABLES:
             fact = star_ops.BUILDERS[name](valid)
             cols = [c for c in fact.columns if c != "date_id"] + ["date_id"]
-            tables.replace_partitions(cluster_by_date(fact.select(*cols)), f"{self.root}/{name}", ["date_id"])
+            tables.replace_partitions(fact.select(*cols), f"{self.root}/{name}", ["date_id"])
         for name in DIM_TABLES:
             if name == "dim_date":
                 fragment = star_ops.dim_date(valid).withColumn("_day", F.col("date_id"))
             else:
                 fragment = star_ops.BUILDERS[name](valid.withColumn("_day", F.col("date_id")), keep=("_day",))
             tables.replace_partitions(fragment, f"{self.fragments}/{name}", ["_day"])
+        valid.unpersist()
 
     def _rebuild_dimensions(self, spark: SparkSession) -> None:
         for name in DIM_TABLES:

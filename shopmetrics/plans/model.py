@@ -86,7 +86,7 @@ def refresh_fact_partitions(export: DataFrame, root: str, start, end) -> DataFra
         fresh = star_ops.BUILDERS[name](in_range)
         # Partition columns go last, as Spark stores them.
         cols = [c for c in fresh.columns if c != "date_id"] + ["date_id"]
-        tables.replace_partitions(cluster_by_date(fresh.select(*cols)), f"{base}/{name}", ["date_id"])
+        tables.replace_partitions(fresh.select(*cols), f"{base}/{name}", ["date_id"])
         counted = (spark.read.parquet(f"{base}/{name}")
                    .where(F.col("date_id").between(F.lit(lo), F.lit(hi)))
                    .groupBy("date_id").agg(F.count(F.lit(1)).alias("row_count"))

@@ -55,12 +55,27 @@ def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     return final
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
+def cluster_for_partitions(df: DataFrame, partition_by: list[str], partitions: int | None = None) -> DataFrame:
+    """Range-partition rows on the partition columns plus the first other column.
+
+    Each task then writes files for a contiguous run of partition values
+    instead of one file per value it happens to hold, and a large partition
+    value still spreads over several tasks.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rest = [c for c in df.columns if c not in partition_by][:1]
+    return df.repartitionByRange(n, *partition_by, *rest)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], cluster: bool = True) -> str:
     """Overwrite only the partitions present in ``df``; other partitions stay.
 
     Uses Spark's dynamic partition overwrite: new files are staged and each
     touched partition is swapped in when the write job commits.
     """
+    if cluster:
+        df = cluster_for_partitions(df, partition_by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     return path

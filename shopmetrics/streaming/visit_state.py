@@ -75,23 +75,33 @@ def _merge(old: DataFrame, new: DataFrame, epoch: int) -> DataFrame:
 
 
 def upsert_visits(batch: DataFrame, state_path: str, epoch: int) -> list[str]:
-    """Merge one micro-batch into the state; returns the partitions rewritten."""
+    """Merge one micro-batch into the state; returns the partitions rewritten.
+
+    The batch summary is reused several times, so it is persisted (the
+    micro-batch itself can be re-read if an executor is lost).  The new
+    partitions are computed from the stored ones and written with dynamic
+    partition overwrite, whose staged files replace each touched partition
+    only when the write commits.
+    """
     spark = batch.sparkSession
-    new = summarise_batch(batch, epoch).checkpoint()
-    if tables.path_exists(spark, state_path):
-        state = spark.read.parquet(state_path)
-        old = state.join(new.select(*VISIT_KEY), VISIT_KEY, "left_semi")
-        touched = new.select(PART).union(old.select(PART)).distinct()
-        merged = _merge(old, new.select(*state.columns), epoch)
-        keep = (state.join(touched, PART, "left_semi")
-                .join(new.select(*VISIT_KEY), VISIT_KEY, "left_anti"))
-        out = keep.unionByName(merged).checkpoint()
-    else:
-        out = new
-        touched = new.select(PART).distinct()
-    parts = [r[PART] for r in touched.collect()]  # one row per touched day
-    cols = [c for c in out.columns if c != PART] + [PART]
-    tables.replace_partitions(out.select(*cols), state_path, [PART])
+    new = summarise_batch(batch, epoch).persist()
+    try:
+        if tables.path_exists(spark, state_path):
+            state = spark.read.parquet(state_path)
+            old = state.join(new.select(*VISIT_KEY), VISIT_KEY, "left_semi")
+            touched = new.select(PART).union(old.select(PART)).distinct()
+            merged = _merge(old, new.select(*state.columns), epoch)
+            keep = (state.join(touched, PART, "left_semi")
+                    .join(new.select(*VISIT_KEY), VISIT_KEY, "left_anti"))
+            out = keep.unionByName(merged)
+        else:
+            out = new
+            touched = new.select(PART).distinct()
+        parts = [r[PART] for r in touched.collect()]  # one row per touched day
+        cols = [c for c in out.columns if c != PART] + [PART]
+        tables.replace_partitions(out.select(*cols), state_path, [PART])
+    finally:
+        new.unpersist()
     return parts
 
 
