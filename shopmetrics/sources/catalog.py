@@ -246,3 +246,37 @@ WITH lines AS (SELECT DISTINCT ON (snapshot, line_no) snapshot, line_no, trim(li
 SELECT snapshot, line_no, """ + _typed_sql("t") + """
 FROM lines WHERE coalesce(json_valid(t), false) AND json_type(t) = 'OBJECT'
 """
+
+
+def read_catalog_files(spark: SparkSession, paths, fmt: str = "ndjson") -> DataFrame:
+    """Scan catalogue files into typed product rows with the declared schema.
+
+    ``fmt='ndjson'`` reads one product per line; ``fmt='array'`` reads files
+    that each hold one JSON array of products (one file is parsed by one
+    task, so parallelism comes from the number of files).
+    """
+    reader = spark.read.schema(schemas.CATALOG_PRODUCT)
+    if fmt == "array":
+        reader = reader.option("multiLine", "true")
+    elif fmt != "ndjson":
+        raise ValueError(f"unknown catalogue format: {fmt}")
+    return reader.json(paths)
+
+
+def documents_from_files(spark: SparkSession, paths) -> DataFrame:
+    """Whole files as response documents (``fetch_id`` numbered per file, ``url`` = file path)."""
+    files = spark.read.text(paths, wholetext=True).select(
+        F.input_file_name().alias("url"), F.col("value").alias("body"))
+    return files.select(F.xxhash64("url").alias("fetch_id"), "url", F.lit(200).alias("status"),
+                        F.lit(None).cast("timestamp_ntz").alias("fetched_at"), "body")
+
+
+def convert_files_to_ndjson(spark: SparkSession, paths, output: str) -> DataFrame:
+    """Turn JSON-array files into NDJSON text under ``output``; returns the rejected files.
+
+    Valid arrays become one line per element (any element schema); files
+    that are not one JSON array are returned with their reason and skipped.
+    """
+    valid, rejects = split_documents(documents_from_files(spark, paths))
+    json_array_to_ndjson(valid).select("line").write.mode("overwrite").text(output)
+    return rejects.select("url", "outcome")

@@ -124,3 +124,25 @@ def test_snapshot_diff_brute_force(spark, data_root):
     got = {r.fetch_id: (r.previous_fetch_id, r.products, r.added, r.removed, r.repriced)
            for r in jobs.catalog_snapshot_diff(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_catalogue_files_as_arrays_and_ndjson(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    decoded = jobs.decode_catalog_responses(spark, data_dir).select(*schemas.PRODUCT_FIELDS)
+    rows = [r.asDict(recursive=True) for r in decoded.collect()]
+    arrays = tmp_path / "arrays"
+    arrays.mkdir()
+    half = len(rows) // 2
+    (arrays / "a.json").write_text(json.dumps(rows[:half], indent=4))
+    (arrays / "b.json").write_text(json.dumps(rows[half:]))
+    # Made-up rejects: a bare object and a truncated array.
+    (arrays / "c.json").write_text('{"id": 1}')
+    (arrays / "d.json").write_text('[{"id": 2')
+    out = str(tmp_path / "ndjson")
+    rejects = {os.path.basename(r.url): r.outcome
+               for r in catalog.convert_files_to_ndjson(spark, str(arrays), out).collect()}
+    assert rejects == {"c.json": "not_array", "d.json": "malformed"}
+    from_ndjson = catalog.read_catalog_files(spark, out, "ndjson")
+    assert _rows(from_ndjson) == _rows(decoded)
+    from_arrays = catalog.read_catalog_files(spark, [str(arrays / "a.json"), str(arrays / "b.json")], "array")
+    assert _rows(from_arrays) == _rows(decoded)

@@ -71,3 +71,18 @@ def test_rounding_halves_away_from_zero_on_binary_values(spark):
 def test_shift_months_clamps_to_month_end():
     assert str(shift_months("2026-03-31", -1)) == "2026-02-28"
     assert str(shift_months("2026-03-01", -13)) == "2025-02-01"
+
+
+def test_period_change_guards(spark):
+    from shopmetrics.operators.series import period_change
+
+    df = spark.createDataFrame([("a", "2025-01", 0.0), ("a", "2025-02", 5.0), ("a", "2025-04", 10.0),
+                                ("b", "2025-01", -2.0), ("b", "2025-02", 1.0)], "k string, m string, v double")
+    pos = {(r.k, r.m): (r.previous_v, r.v_change, r.v_change_pct)
+           for r in period_change(df, ["k"], ["m"], "v").collect()}
+    assert pos[("a", "2025-01")] == (None, None, None)
+    assert pos[("a", "2025-02")] == (0.0, 5.0, None)
+    assert pos[("a", "2025-04")] == (5.0, 5.0, 100.0)
+    assert pos[("b", "2025-02")] == (-2.0, 3.0, None)
+    nz = {(r.k, r.m): r.v_change_pct for r in period_change(df, ["k"], ["m"], "v", guard="nonzero").collect()}
+    assert nz[("b", "2025-02")] == -150.0 and nz[("a", "2025-02")] is None
