@@ -43,8 +43,8 @@ def test_monthly_churn_case(spark):
 
 def test_growth_trend_labels(spark):
     # Quantity goes from 100 in December to the January value, one product per case.
-    cases = {"S1": (100, 126), "S2": (100, 125), "S3": (100, 110), "S4": (100, 90), "S5": (100, 75),
-             "S6": (100, 74), "S7": (0, 5)}
+    cases = {"UP26": (100, 126), "UP25": (100, 125), "UP10": (100, 110), "DOWN10": (100, 90),
+             "DOWN25": (100, 75), "DOWN26": (100, 74), "FROM0": (0, 5)}
     rows = []
     for i, (sku, (dec, jan)) in enumerate(cases.items()):
         for j, (day, qty) in enumerate((("20251215", dec), ("20260115", jan))):
@@ -54,7 +54,7 @@ def test_growth_trend_labels(spark):
     jan = {r.product_id: r for r in out if r.year_month == "2026-01"}
     assert [jan[s].growth_trend for s in cases] == ["Strong Growth", "Moderate Growth", "Moderate Growth", "Stable",
                                                      "Moderate Decline", "Significant Decline", "First Month Data"]
-    assert [s for s in cases if jan[s].fluctuation_status == "Significant Fluctuation"] == ["S1", "S6"]
+    assert [s for s in cases if jan[s].fluctuation_status == "Significant Fluctuation"] == ["UP26", "DOWN26"]
 
 
 def test_conversion_trend_repeats_rows_per_dimension_row(spark):
