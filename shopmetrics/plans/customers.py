@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.columns import as_date, asc_nf, band, growth_pct, shift_months
+from shopmetrics.functions.columns import asc_nf, band, growth_pct, shift_months, year_month
 from shopmetrics.operators.series import monthly_purchases, purchases
 from shopmetrics.operators.star import Star, star_sql
 
 
+def _user_totals(per_user: DataFrame, dim_user: DataFrame, top_n: int) -> DataFrame:
+    users = dim_user.select("user_id", "country", "device_category")
+    grouped = (per_user.join(users, "user_id", "inner")
+               .groupBy("user_id", "country", "device_category")
+               .agg(F.sum("_rev").alias("total_revenue"), F.max("_tx").alias("transaction_count")))
+    return (grouped.orderBy(F.col("total_revenue").desc_nulls_last(),
+                            *asc_nf("user_id", "country", "device_category"))
+            .limit(top_n))
+
+
 def top_customers(star: Star, as_of, top_n: int = 5, months: int = 12) -> DataFrame:
     """Top (user, country, device) groups by purchase revenue since ``as_of - months``.
 
@@ -26,20 +34,28 @@ def top_customers(star: Star, as_of, top_n: int = 5, months: int = 12) -> DataFr
                 .groupBy("user_id")
                 .agg(F.sum("transaction_revenue").alias("_rev"),
                      F.count_distinct("transaction_id").alias("_tx")))
-    users = star.dim_user.select("user_id", "country", "device_category")
-    grouped = (per_user.join(users, "user_id", "inner")
-               .groupBy("user_id", "country", "device_category")
-               .agg(F.sum("_rev").alias("total_revenue"), F.max("_tx").alias("transaction_count")))
-    return (grouped.orderBy(F.col("total_revenue").desc_nulls_last(),
-                            *asc_nf("user_id", "country", "device_category"))
-            .limit(top_n))
+    return _user_totals(per_user, star.dim_user, top_n)
 
 
 def customer_spend_patterns(star: Star, as_of, top_n: int = 5, months: int = 12) -> DataFrame:
-    """Monthly spend, seasonality label and month-over-month change of the top customers."""
+    """Monthly spend, seasonality label and month-over-month change of the top customers.
+
+    Purchases of the year are flattened once into per-(user, month,
+    transaction) totals, which are checkpointed (far fewer rows than product
+    lines); the yearly ranking and the members' months both add them up.
+    """
     since = shift_months(as_of, -months)
-    top = top_customers(star, as_of, top_n, months)
-    monthly = monthly_purchases(star.fact_transactions, "user_id", top, since)
+    per_tx = (purchases(star.fact_transactions, since)
+              .groupBy("user_id", year_month("date_id").alias("year_month"), "transaction_id")
+              .agg(F.sum("transaction_revenue").alias("rev"), F.sum("quantity").alias("qty"))
+              .checkpoint())
+    per_user = per_tx.groupBy("user_id").agg(F.sum("rev").alias("_rev"),
+                                             F.count_distinct("transaction_id").alias("_tx"))
+    top = _user_totals(per_user, star.dim_user, top_n)
+    monthly = (per_tx.join(F.broadcast(top.select("user_id").distinct()), "user_id", "left_semi")
+               .groupBy("user_id", "year_month")
+               .agg(F.sum("rev").alias("monthly_revenue"),
+                    F.count_distinct("transaction_id").alias("transaction_count")))
     joined = monthly.join(F.broadcast(top.select("user_id", "country", "device_category",
                                                  F.col("total_revenue").alias("yearly_revenue"))),
                           "user_id")

@@ -29,7 +29,7 @@ from shopmetrics.operators import star as star_ops
 from shopmetrics.plans.model import DIM_TABLES, FACT_TABLES, MODEL_TABLES, QUARANTINE
 from shopmetrics.sources import tables
 from shopmetrics.streaming import visit_state
-from shopmetrics.streaming.visit_state import PART, day_partitions, partition_day
+from shopmetrics.streaming.visit_state import day_partitions, partition_day
 
 
 class IncrementalStar:

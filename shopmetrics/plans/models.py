@@ -18,8 +18,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.columns import (as_date, local_day_of_week, local_hour, micros,
-                                           month_index, session_id, shift_months, year_month)
+from shopmetrics.functions.columns import (as_date, local_day_of_week, local_hour, month_index, session_id,
+                                           shift_months)
 from shopmetrics.operators.sequence import hour_bucket, with_previous_and_running
 from shopmetrics.operators.tiles import global_rank
 from shopmetrics.plans.site import REPORTING_OFFSET_HOURS
