@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 __all__ = [
-    "MICROS", "session_id", "traffic_source_id", "micros", "micros_sum", "parse_visit_date",
+    "MICROS", "exact_avg", "exact_sum", "session_id", "traffic_source_id", "micros", "micros_sum", "parse_visit_date",
     "visit_date_is_valid", "year_month", "month_index", "quarter_label", "round_half_away",
     "page_section", "md5_hex", "growth_pct", "band", "shift_months", "as_date",
     "epoch_millis_ntz", "epoch_seconds_ntz", "local_day_of_week", "local_hour", "asc_nf",
@@ -55,6 +55,22 @@ def micros_sum(col, zero_when_empty: bool = False) -> Column:
     return total / F.lit(float(MICROS))
 
 
+def exact_sum(col, scale: int = 6) -> Column:
+    """Sum of a double column in decimal arithmetic, returned as double.
+
+    Money in currency units has at most six decimals (whole micros), so the
+    decimal sum is exact; unlike a sum of doubles it does not depend on the
+    order in which partitions are added, so results do not change with
+    partitioning.
+    """
+    return F.sum(_c(col).cast(f"decimal(38,{scale})")).cast("double")
+
+
+def exact_avg(col, scale: int = 12) -> Column:
+    """Mean of a double column in decimal arithmetic, independent of summation order."""
+    return F.avg(_c(col).cast(f"decimal(38,{scale})")).cast("double")
+
+
 def visit_date_is_valid(date="date") -> Column:
     """True when the text is eight digits naming a real calendar day."""
     d = _c(date)

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.columns import growth_pct, year_month
+from shopmetrics.functions.columns import exact_sum, growth_pct, year_month
 from shopmetrics.operators.star import PURCHASE
 
 
@@ -33,7 +33,7 @@ def monthly_purchases(fact_transactions: DataFrame, key: str, members: DataFrame
     return (purchases(fact_transactions, since)
             .join(F.broadcast(chosen), key, "left_semi")
             .groupBy(key, year_month("date_id").alias("year_month"))
-            .agg(F.sum("transaction_revenue").alias("monthly_revenue"),
+            .agg(exact_sum("transaction_revenue").alias("monthly_revenue"),
                  F.sum("quantity").alias("monthly_quantity"),
                  F.count_distinct("transaction_id").alias("transaction_count")))
 
@@ -57,7 +57,7 @@ def product_period_change(fact_transactions: DataFrame) -> DataFrame:
     """Month-over-month change of units sold for every product, over all dates."""
     monthly = (purchases(fact_transactions).where(F.col("product_id").isNotNull())
                .groupBy("product_id", year_month("date_id").alias("year_month"))
-               .agg(F.sum("quantity").alias("quantity"), F.sum("product_revenue").alias("revenue")))
+               .agg(F.sum("quantity").alias("quantity"), exact_sum("product_revenue").alias("revenue")))
     w = Window.partitionBy("product_id").orderBy("year_month")
     out = (monthly.withColumn("previous_month", F.lag("year_month").over(w))
            .withColumn("previous_quantity", F.lag("quantity").over(w)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmetrics import schemas
+from shopmetrics.functions.columns import exact_avg
 
 STATE_KEY = ["url", "id"]
 _FIELDS = schemas.PRODUCT_FIELDS[1:]  # product fields other than id
@@ -88,7 +89,7 @@ def category_summary(latest: DataFrame) -> DataFrame:
     return listed.groupBy("url", "category").agg(
         F.count(F.lit(1)).alias("products"), F.count("price").alias("priced"),
         F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-        F.avg("price").alias("avg_price"), F.avg("rating.rate").alias("avg_rate"),
+        exact_avg("price").alias("avg_price"), exact_avg("rating.rate").alias("avg_rate"),
         F.sum("rating.count").alias("total_ratings"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.columns import asc_nf, band, growth_pct, shift_months, year_month
+from shopmetrics.functions.columns import asc_nf, band, exact_sum, growth_pct, shift_months, year_month
 from shopmetrics.operators.series import monthly_purchases, purchases
 from shopmetrics.operators.star import Star, star_sql
 
@@ -14,7 +14,7 @@ def _user_totals(per_user: DataFrame, dim_user: DataFrame, top_n: int) -> DataFr
     users = dim_user.select("user_id", "country", "device_category")
     grouped = (per_user.join(users, "user_id", "inner")
                .groupBy("user_id", "country", "device_category")
-               .agg(F.sum("_rev").alias("total_revenue"), F.max("_tx").alias("transaction_count")))
+               .agg(exact_sum("_rev").alias("total_revenue"), F.max("_tx").alias("transaction_count")))
     return (grouped.orderBy(F.col("total_revenue").desc_nulls_last(),
                             *asc_nf("user_id", "country", "device_category"))
             .limit(top_n))
@@ -32,7 +32,7 @@ def top_customers(star: Star, as_of, top_n: int = 5, months: int = 12) -> DataFr
     since = shift_months(as_of, -months)
     per_user = (purchases(star.fact_transactions, since)
                 .groupBy("user_id")
-                .agg(F.sum("transaction_revenue").alias("_rev"),
+                .agg(exact_sum("transaction_revenue").alias("_rev"),
                      F.count_distinct("transaction_id").alias("_tx")))
     return _user_totals(per_user, star.dim_user, top_n)
 
@@ -47,14 +47,14 @@ def customer_spend_patterns(star: Star, as_of, top_n: int = 5, months: int = 12)
     since = shift_months(as_of, -months)
     per_tx = (purchases(star.fact_transactions, since)
               .groupBy("user_id", year_month("date_id").alias("year_month"), "transaction_id")
-              .agg(F.sum("transaction_revenue").alias("rev"), F.sum("quantity").alias("qty"))
+              .agg(exact_sum("transaction_revenue").alias("rev"), F.sum("quantity").alias("qty"))
               .checkpoint())
-    per_user = per_tx.groupBy("user_id").agg(F.sum("rev").alias("_rev"),
+    per_user = per_tx.groupBy("user_id").agg(exact_sum("rev").alias("_rev"),
                                              F.count_distinct("transaction_id").alias("_tx"))
     top = _user_totals(per_user, star.dim_user, top_n)
     monthly = (per_tx.join(F.broadcast(top.select("user_id").distinct()), "user_id", "left_semi")
                .groupBy("user_id", "year_month")
-               .agg(F.sum("rev").alias("monthly_revenue"),
+               .agg(exact_sum("rev").alias("monthly_revenue"),
                     F.count_distinct("transaction_id").alias("transaction_count")))
     joined = monthly.join(F.broadcast(top.select("user_id", "country", "device_category",
                                                  F.col("total_revenue").alias("yearly_revenue"))),

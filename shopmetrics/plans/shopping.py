@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.columns import (MICROS, as_date, epoch_millis_ntz, micros, month_index,
+from shopmetrics.functions.columns import (MICROS, as_date, epoch_millis_ntz, exact_sum, micros, month_index,
                                            quarter_label, session_id, year_month)
 from shopmetrics.operators.series import purchases
 from shopmetrics.operators.star import PURCHASE, product_lines
@@ -57,7 +57,7 @@ def purchase_orders(visits: DataFrame) -> DataFrame:
 def customer_lifetime_value(orders: DataFrame) -> DataFrame:
     """Per buying user: orders, revenue, mean order, first and last order, span and units."""
     g = orders.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"),
+        F.count(F.lit(1)).alias("orders"), exact_sum("revenue").alias("revenue"),
         F.min("date_id").alias("first_order_date"), F.max("date_id").alias("last_order_date"),
         F.sum("units").alias("units"))
     return g.select("user_id", "orders", "revenue",
@@ -128,7 +128,7 @@ def rfm_scores(fact_transactions: DataFrame, as_of) -> DataFrame:
     per_user = purchases(fact_transactions).groupBy("user_id").agg(
         F.datediff(F.lit(as_of_d), F.max("date_id")).alias("recency_days"),
         F.count_distinct("transaction_id").alias("frequency"),
-        F.sum("product_revenue").alias("monetary"))
+        exact_sum("product_revenue").alias("monetary"))
     user = F.col("user_id").asc()
     scored = ntile_all(per_user, 5, [F.col("recency_days").desc_nulls_last(), user], "r_score")
     scored = ntile_all(scored, 5, [F.col("frequency").asc_nulls_first(), user], "f_score")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.columns import band, growth_pct, round_half_away, shift_months, year_month
+from shopmetrics.functions.columns import band, exact_sum, growth_pct, round_half_away, shift_months, year_month
 from shopmetrics.operators.star import Star, star_sql
 
 
@@ -20,7 +20,7 @@ def monthly_conversion(star: Star, as_of, months: int = 6) -> DataFrame:
                .agg(F.count_distinct("session_id").alias("sessions"),
                     F.count_distinct(F.when(F.col("transactions") > 0, F.col("session_id")))
                     .alias("converting_sessions"),
-                    F.sum("transaction_revenue").alias("revenue")))
+                    exact_sum("transaction_revenue").alias("revenue")))
     return grouped.select(
         "traffic_source_id", "year_month", "sessions", "converting_sessions", "revenue",
         F.try_divide(F.col("converting_sessions"), F.col("sessions")).alias("conversion_rate"),
