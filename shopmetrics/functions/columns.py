@@ -14,7 +14,7 @@ __all__ = [
     "MICROS", "exact_avg", "exact_sum", "session_id", "traffic_source_id", "micros", "micros_sum", "parse_visit_date",
     "visit_date_is_valid", "year_month", "month_index", "quarter_label", "round_half_away",
     "page_section", "md5_hex", "growth_pct", "band", "shift_months", "as_date",
-    "epoch_millis_ntz", "epoch_seconds_ntz", "local_day_of_week", "local_hour", "asc_nf",
+    "epoch_millis_ntz", "epoch_seconds_ntz", "ntz_lit", "local_day_of_week", "local_hour", "asc_nf",
 ]
 
 # Money in the export is in micros: 1,000,000 = one currency unit.
@@ -165,8 +165,17 @@ def shift_months(day, months: int) -> _dt.date:
     return _dt.date(year, month, min(d.day, last))
 
 
+def ntz_lit(value: _dt.datetime) -> Column:
+    """A zone-free timestamp literal with the wall-clock time of ``value``.
+
+    Built from text: a Python ``datetime`` literal would be read in the
+    Python process's zone and cast in the session's.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _epoch_ntz() -> Column:
-    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return ntz_lit(_dt.datetime(1970, 1, 1))
 
 
 def epoch_millis_ntz(ms) -> Column:

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.columns import parse_visit_date, visit_date_is_valid
+from shopmetrics.functions.columns import ntz_lit, parse_visit_date, visit_date_is_valid
 from shopmetrics.operators import star as star_ops
 from shopmetrics.plans.model import DIM_TABLES, FACT_TABLES, MODEL_TABLES, QUARANTINE
 from shopmetrics.sources import tables
@@ -58,9 +58,9 @@ class IncrementalStar:
         batch_no += 1
         rows = export
         if since is not None:
-            rows = rows.where(F.col("export_ts") > F.lit(since))
+            rows = rows.where(F.col("export_ts") > ntz_lit(since))
         if until is not None:
-            rows = rows.where(F.col("export_ts") <= F.lit(until))
+            rows = rows.where(F.col("export_ts") <= ntz_lit(until))
         landed = rows.agg(F.max("export_ts")).first()[0]
         if landed is None:
             return 0

@@ -48,3 +48,17 @@ def test_distributed_ntile_property(spark, values, k, parts):
     got = dict(ntile_all(df, k, order, "t", partitions=parts).select("user_id", "t").collect())
     exp = dict(df.select("user_id", F.ntile(k).over(Window.orderBy(*order))).collect())
     assert got == exp
+
+
+@pytest.mark.parametrize("name", ["purchase_orders", "weekday_hour_traffic", "export_landing_audit",
+                                  "daily_site_kpis", "catalog_price_history"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(sorted(map(tuple, getattr(jobs, name)(spark, sf001).collect()), key=str))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
