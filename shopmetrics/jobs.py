@@ -40,14 +40,16 @@ def load_valid_visits(spark: SparkSession, data_dir: str, hit_fields=None) -> Da
     return export_src.valid_visits(export_src.current_visits(read_export(spark, data_dir, hit_fields)))
 
 
-def load_star(spark: SparkSession, data_dir: str) -> star_ops.Star:
-    """The star built lazily from the export, for the reports.
+def load_star(spark: SparkSession, data_dir: str) -> star_ops.LazyStar:
+    """The star built from the export on first use of each table, for the reports.
 
-    Each table's scan reads only the hit fields it uses: page fields for
-    the page dimension and pageview fact, shopping fields for the rest.
+    Each table's scan reads only the hit fields it uses: none for the
+    visit-level tables (resolved once and shared), page fields for the page
+    dimension and pageview fact, shopping fields for the rest.
     """
-    return star_ops.build_star(load_valid_visits(spark, data_dir, SHOPPING),
-                               load_valid_visits(spark, data_dir, PAGES))
+    return star_ops.LazyStar(lambda: load_valid_visits(spark, data_dir).drop("hits"),
+                             lambda: load_valid_visits(spark, data_dir, SHOPPING),
+                             lambda: load_valid_visits(spark, data_dir, PAGES))
 
 
 # --- export resolution -------------------------------------------------------

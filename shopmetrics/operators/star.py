@@ -274,3 +274,42 @@ DIM_PRODUCT_SQL = star_sql("SELECT * FROM dim_product")
 FACT_SESSIONS_SQL = star_sql("SELECT * FROM fact_sessions")
 FACT_PAGEVIEWS_SQL = star_sql("SELECT * FROM fact_pageviews")
 FACT_TRANSACTIONS_SQL = star_sql("SELECT * FROM fact_transactions")
+
+
+VISIT_TABLES = ("dim_date", "dim_user", "dim_traffic_source", "fact_sessions")
+
+
+class LazyStar:
+    """Star tables built on first use from three sources of valid visits.
+
+    ``visit_level`` (no hits) feeds the dimensions and the session fact,
+    ``shopping`` the product dimension and transaction fact, ``pages`` the
+    page dimension and pageview fact.  The visit-level source is resolved
+    once and checkpointed when a visit-level table is first used, so a report
+    needing sessions and both dimensions resolves visit versions once.
+    """
+
+    def __init__(self, visit_level, shopping, pages):
+        self._sources = {"visit": visit_level, "shopping": shopping, "pages": pages}
+        self._frames = {}
+        self._tables = {}
+
+    def _source(self, kind: str) -> DataFrame:
+        if kind not in self._frames:
+            frame = self._sources[kind]()
+            self._frames[kind] = frame.checkpoint() if kind == "visit" else frame
+        return self._frames[kind]
+
+    def _table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            kind = "visit" if name in VISIT_TABLES else ("pages" if name in PAGE_TABLES else "shopping")
+            self._tables[name] = BUILDERS[name](self._source(kind))
+        return self._tables[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in BUILDERS:
+            return self._table(name)
+        raise AttributeError(name)
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self._table(name) for name in BUILDERS}
