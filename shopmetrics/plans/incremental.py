@@ -21,17 +21,35 @@ recomputations.  No batch is lost or applied twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmetrics import schemas
 from shopmetrics.functions.columns import ntz_lit, parse_visit_date, visit_date_is_valid
 from shopmetrics.operators import star as star_ops
 from shopmetrics.plans.model import DIM_TABLES, FACT_TABLES, MODEL_TABLES, QUARANTINE
+from shopmetrics.sources import export as export_src
 from shopmetrics.sources import tables
 from shopmetrics.streaming import visit_state
 from shopmetrics.streaming.visit_state import day_partitions, partition_day
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None when it does not exist or holds no data file yet."""
+    if not tables.path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _no_visits(spark: SparkSession) -> DataFrame:
+    empty = spark.createDataFrame([], schemas.VISIT_EXPORT)
+    return export_src.valid_visits(export_src.current_visits(empty))
+
+
 class IncrementalStar:
     """Star tables under ``root`` refreshed batch by batch from the export."""
 
@@ -81,24 +99,31 @@ class IncrementalStar:
 
     def _refresh_days(self, spark: SparkSession, days: list[str]) -> None:
         valid = self._valid(spark, days).persist()
+        present = {str(r["date_id"]) for r in valid.select("date_id").distinct().collect()}
+        # Days whose visits all moved elsewhere (restated dates) lose their rows.
+        emptied = [f"{d[:4]}-{d[4:6]}-{d[6:]}" for d in days if f"{d[:4]}-{d[4:6]}-{d[6:]}" not in present]
         for name in FACT_TABLES:
             fact = star_ops.BUILDERS[name](valid)
             cols = [c for c in fact.columns if c != "date_id"] + ["date_id"]
             tables.replace_partitions(fact.select(*cols), f"{self.root}/{name}", ["date_id"])
+            tables.retire_partitions(spark, f"{self.root}/{name}", "date_id", emptied)
         for name in DIM_TABLES:
             if name == "dim_date":
                 fragment = star_ops.dim_date(valid).withColumn("_day", F.col("date_id"))
             else:
                 fragment = star_ops.BUILDERS[name](valid.withColumn("_day", F.col("date_id")), keep=("_day",))
             tables.replace_partitions(fragment, f"{self.fragments}/{name}", ["_day"])
+            tables.retire_partitions(spark, f"{self.fragments}/{name}", "_day", emptied)
         valid.unpersist()
 
     def _rebuild_dimensions(self, spark: SparkSession) -> None:
         for name in DIM_TABLES:
-            path = f"{self.fragments}/{name}"
-            if not tables.path_exists(spark, path):
-                continue
-            dim = spark.read.parquet(path).drop("_day").distinct()
+            fragments = _read_or_none(spark, f"{self.fragments}/{name}")
+            if fragments is None:
+                # No day has rows for this dimension yet: an empty table with its columns.
+                dim = star_ops.BUILDERS[name](_no_visits(spark))
+            else:
+                dim = fragments.drop("_day").distinct()
             tables.replace_table(dim, self.root, name)
 
     def _rebuild_quarantine(self, spark: SparkSession) -> None:
@@ -111,7 +136,6 @@ class IncrementalStar:
     def summary(self, spark: SparkSession) -> DataFrame:
         counts = []
         for name in MODEL_TABLES:
-            path = f"{self.root}/{name}"
-            n = spark.read.parquet(path).count() if tables.path_exists(spark, path) else 0
-            counts.append((name, n))
+            table = _read_or_none(spark, f"{self.root}/{name}")
+            counts.append((name, 0 if table is None else table.count()))
         return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -30,6 +30,11 @@ def _mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def _has_data_files(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return any(st.getPath().getName().startswith("part-") for st in fs.listStatus(p))
+
+
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
@@ -47,6 +52,9 @@ def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
+    if not partition_by and not _has_data_files(spark, staging):
+        # No rows were written: leave one empty file so the table keeps its schema.
+        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(staging)
     final = f"{base}/{name}"
     if path_exists(spark, final):
         _mkdirs(spark, f"{base}/_replaced")
@@ -81,5 +89,26 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], cluste
     return path
 
 
+def retire_partitions(spark: SparkSession, path: str, column: str, values) -> list[str]:
+    """Move partitions that should now be empty out of a table (into ``_retired/`` beside it).
+
+    Dynamic partition overwrite cannot write an empty partition, so a
+    partition whose last rows moved elsewhere is moved aside instead; like a
+    replaced table, it is kept, not deleted.
+    """
+    base = path.rstrip("/")
+    parent, name = base.rsplit("/", 1)
+    run = uuid.uuid4().hex[:12]
+    moved = []
+    for value in values:
+        part = f"{base}/{column}={value}"
+        if path_exists(spark, part):
+            target = f"{parent}/_retired/{name}"
+            _mkdirs(spark, target)
+            _rename(spark, part, f"{target}/{column}={value}-{run}")
+            moved.append(str(value))
+    return moved
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}")

@@ -99,7 +99,12 @@ def upsert_visits(batch: DataFrame, state_path: str, epoch: int) -> list[str]:
             touched = new.select(PART).distinct()
         parts = [r[PART] for r in touched.collect()]  # one row per touched day
         cols = [c for c in out.columns if c != PART] + [PART]
-        tables.replace_partitions(out.select(*cols), state_path, [PART])
+        out = out.select(*cols).persist()
+        kept = {r[PART] for r in out.select(PART).distinct().collect()}
+        tables.replace_partitions(out, state_path, [PART])
+        # A restatement can move a day's only visit to another day.
+        tables.retire_partitions(spark, state_path, PART, [p for p in parts if p not in kept])
+        out.unpersist()
     finally:
         new.unpersist()
     return parts

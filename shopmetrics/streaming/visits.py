@@ -29,6 +29,16 @@ def read_landing_stream(spark: SparkSession, folder: str, files_per_batch: int |
     return reader.parquet(folder)
 
 
+def _iso(day: str) -> str:
+    return f"{day[:4]}-{day[4:6]}-{day[6:]}"
+
+
+def _retire_missing(spark: SparkSession, path: str, column: str, wanted: list[str], present: set) -> None:
+    """Move aside output partitions of recomputed days that now have no rows."""
+    if tables.path_exists(spark, path):
+        tables.retire_partitions(spark, path, column, [d for d in wanted if d not in present])
+
+
 def _valid(state: DataFrame) -> DataFrame:
     return state.where(F.col("date").rlike("^[0-9]{8}$")).withColumn("date_id", parse_visit_date("date")) \
         .where(F.col("date_id").isNotNull())
@@ -40,9 +50,12 @@ def refresh_daily_kpis(spark: SparkSession, state_path: str, parts: list[str], o
     if not days:
         return
     visits = _valid(visit_state.read_state(spark, state_path, day_partitions(days)))
-    kpis = site.daily_site_kpis(visits)
+    kpis = site.daily_site_kpis(visits).persist()
     tables.replace_partitions(kpis.select(*[c for c in kpis.columns if c != "date_id"], "date_id"),
                               out_path, ["date_id"])
+    _retire_missing(spark, out_path, "date_id", [_iso(d) for d in days],
+                    {str(r["date_id"]) for r in kpis.select("date_id").collect()})
+    kpis.unpersist()
 
 
 def hourly_channel_traffic(visits: DataFrame) -> DataFrame:
@@ -70,8 +83,11 @@ def refresh_hourly_traffic(spark: SparkSession, state_path: str, parts: list[str
     utc_day = F.to_date(epoch_seconds_ntz("visitStartTime"))
     wanted = [F.to_date(F.lit(d), "yyyyMMdd") for d in utc_days]
     visits = visits.where(utc_day.isin(*wanted))
-    hourly = hourly_channel_traffic(visits).withColumn("utc_date", F.to_date("hour_start"))
+    hourly = hourly_channel_traffic(visits).withColumn("utc_date", F.to_date("hour_start")).persist()
     tables.replace_partitions(hourly, out_path, ["utc_date"])
+    _retire_missing(spark, out_path, "utc_date", [_iso(d) for d in utc_days],
+                    {str(r["utc_date"]) for r in hourly.select("utc_date").distinct().collect()})
+    hourly.unpersist()
 
 
 class VisitStreamJob:

@@ -22,7 +22,8 @@ def visit(visitor, visit_id, date, hits=None, transactions=None, revenue=None, p
           time_on_site=None, source="google", medium="organic", campaign=None, device="desktop",
           country="Japan", browser="Chrome", city="Tokyo", export_ts=None, visit_number=1, new=None,
           bounces=None, start=None):
-    start = start if start is not None else int(dt.datetime.strptime(date, "%Y%m%d").timestamp()) + 36000
+    if start is None:
+        start = int(dt.datetime.strptime(date, "%Y%m%d").timestamp()) + 36000 if date else 0
     totals = (1, len(hits or []) or None, pageviews, bounces, time_on_site, transactions, revenue, new)
     traffic = (source, medium, campaign, None, None, (None,), None)
     return (visitor, visit_id, visit_number, start, date, totals, traffic,
