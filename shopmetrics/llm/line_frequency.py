@@ -86,11 +86,13 @@ def quality_rules(docs: DataFrame, text: str = "text", key: str = "doc_id", host
                        lambda x: F.array_contains("_boilerplate", F.xxhash64(normalised(x))))
     return (
         word_statistics(docs.withColumn("_document", document), text)
+        # A filter on `kept` stops at this column; below it, Spark would work out the statistics once for every use.
+        .withColumn("_row", F.monotonically_increasing_id())
         .join(held, "_document", "left")
         .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
         .withColumn("clean_text", F.when(F.col("_boilerplate").isNull(), F.col(text)).otherwise(cleaned))
         .withColumn("n_left_words", F.when(F.col("_boilerplate").isNull(), F.col("n_words"))
                     .otherwise(F.col("n_words") - F.size(words_of(F.array_join(removed, "\n")))))
-        .withColumn("kept", ~F.col("base_failed") & (100 * F.col("n_left_words") >= min_left_percent * F.col("n_words")))
-        .drop("_document", "_boilerplate")
+        .withColumn("kept", (F.col("_row") >= 0) & ~F.col("base_failed") & (100 * F.col("n_left_words") >= min_left_percent * F.col("n_words")))
+        .drop("_document", "_boilerplate", "_row")
     )

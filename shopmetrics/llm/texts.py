@@ -35,7 +35,7 @@ def map_texts(df: DataFrame, text: str, keep: Sequence[str], added: str, start:
 
 
 def mix(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit keys evenly (the splitmix64 finaliser)."""
+    """Spread an array of 64-bit keys evenly (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
