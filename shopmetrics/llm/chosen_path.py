@@ -25,22 +25,22 @@ from shopmetrics.session import ensure_checkpoint_dir, scratch_path
 
 #: Minwise tokens of a document, and the trees. At a similarity of 0.75 a pair stays together in a node's
 #: children with a probability of 0.8, so ten trees miss it once in 10 million times at one level of branching.
-TOKENS, TREES = 128, 10
+TOKENS, TREES = 256, 10
 #: A node with more members branches again.
 SMALL_NODE = 2000
 #: In a node's first pass, members are compared with so many leaders.
 LEADERS = 64
-#: Sketches estimate a similarity of 0.75 with a standard deviation of 0.04; candidates lie within four of them.
-MARGIN = 0.16
+#: Sketches estimate a similarity of 0.75 with a standard deviation of 0.027; candidates lie within four of them.
+MARGIN = 0.108
 
 
-def chosen(node: np.ndarray | int, tokens: np.ndarray) -> np.ndarray:
+def chosen(node: int, tokens: np.ndarray) -> np.ndarray:
     """The child nodes that members of `node` go to: by one token each, and in a third of the nodes by a second."""
-    seed = mix(np.atleast_1d(np.asarray(node, np.uint64)))
+    seed = mix(np.array([node], np.uint64))
     children = []
     for turn in range(2 if int(seed[0] % np.uint64(3)) == 0 else 1):
         which = int((seed[0] >> np.uint64(8 + 16 * turn)) % np.uint64(TOKENS))
-        children.append(mix(seed ^ mix(tokens[..., which].astype(np.uint64) + np.uint64(which << 40))))
+        children.append(mix(seed ^ mix(tokens[..., which].astype(np.uint64) + np.array([which << 40], np.uint64))))
     return np.stack(children, -1)
 
 
@@ -62,7 +62,7 @@ def describe(docs: DataFrame, text: str, key: str) -> DataFrame:
                 minima = one_permutation_minima(own, TOKENS)
                 digests.append(xxhash.xxh3_128_digest(own.tobytes()))
                 sketches.append((mix(minima) & np.uint64(0xFFFF)).astype("<u2").tobytes())
-                nodes.append(np.concatenate([chosen(root, minima).ravel() for root in roots]).astype(np.int64))
+                nodes.append(np.concatenate([chosen(int(root), minima).ravel() for root in roots]).astype(np.int64))
             return (sizes, pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()),
                     pa.array(nodes, pa.list_(pa.int64())))
 
@@ -148,7 +148,7 @@ def exhaustively(least: float, width: int):
         part = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
         node = part.column("node")[0].as_py()
         ids, own, sketches = part.column("id").to_numpy(), part.column("component").to_numpy(), sketches_of(part)
-        found = []
+        found, more = [], False
         for at in range(0, len(ids), 32):
             alike = (sketches[at : at + 32, None] == sketches[None]).mean(2)
             x, y = np.nonzero((alike >= least - MARGIN) & (own[at : at + 32, None] != own[None]))
@@ -156,8 +156,9 @@ def exhaustively(least: float, width: int):
             x, y = x[order], y[order]
             fresh = np.flatnonzero(np.diff(x, prepend=-1).astype(bool) | (np.diff(own[y], prepend=0) != 0))
             rank = np.arange(len(x)) - np.repeat(fresh, np.diff([*fresh, len(x)]))
+            more |= bool((rank >= width).any())
             found += [(node, min(p), max(p)) for p in zip(ids[at + x[rank < width]].tolist(), ids[y[rank < width]].tolist())]
-        return sorted(set(found))
+        return [*set(found), *[(node, 1, 0)] * more]
 
     def run(batches):
         held = []
@@ -245,11 +246,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", pe
         found = stored(sorted_nodes(own.join(mixed, "node")).mapInArrow(exhaustively(least, width), "node long, a long, b long"), "pairs")
         fresh = stored(found.where("a < b").select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
         children = found.where("a = b").select("node", F.col("a").alias("id"))
-        if fresh.isEmpty() and children.isEmpty():
+        if fresh.isEmpty() and found.where("a >= b").isEmpty():
             break
         links = stored(links.union(confirmed(fresh, texts, percent)), "links")
-        again = members.join(found.where("a < b").select("node").distinct(), "node", "left_semi").select("node", "id")
-        members, tested, width = stored(again.union(children), "nodes"), tested.union(fresh), width * 4
+        again = members.join(found.where("a > b").select("node"), "node", "left_semi").select("node", "id")
+        members, tested, width = stored(again.union(children), "nodes"), tested.union(fresh), width * SMALL_NODE
 
     merged = classes.withColumnRenamed("id", "class").join(labels.withColumnRenamed("id", "class"), "class", "left")
     merged = merged.select("digest", F.coalesce("component", "class").alias("_component"))
