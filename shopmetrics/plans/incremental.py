@@ -59,12 +59,13 @@ class IncrementalStar:
         self.progress = f"{self.root}/_state/progress"
         self.fragments = f"{self.root}/_state/dim_fragments"
 
-    def last_progress(self, spark: SparkSession) -> tuple[int, object]:
-        """(last batch number, last processed landing time); (0, None) before the first."""
+    def last_progress(self, spark: SparkSession) -> tuple[int, object, int]:
+        """(last batch number, last processed landing time, rows seen of that time); (0, None, 0) before the first."""
         if not tables.path_exists(spark, self.progress):
-            return 0, None
-        row = spark.read.parquet(self.progress).orderBy(F.col("batch").desc()).first()
-        return (row["batch"], row["landed_until"]) if row else (0, None)
+            return 0, None, 0
+        stored = spark.read.schema("landed_until timestamp_ntz, last_rows long, batch long").parquet(self.progress)
+        row = stored.orderBy(F.col("batch").desc()).first()
+        return (row["batch"], row["landed_until"], row["last_rows"] or 0) if row else (0, None, 0)
 
     def refresh(self, export: DataFrame, until=None) -> int:
         """Process rows landed after the last run (and at or before ``until``).
@@ -72,23 +73,27 @@ class IncrementalStar:
         Returns the number of the batch processed (0 when nothing new landed).
         """
         spark = export.sparkSession
-        batch_no, since = self.last_progress(spark)
+        batch_no, since, seen = self.last_progress(spark)
         batch_no += 1
         rows = export
         if since is not None:
-            rows = rows.where(F.col("export_ts") > ntz_lit(since))
+            # Rows of the last landing time can still arrive; those seen before change nothing when merged again.
+            rows = rows.where(F.col("export_ts") >= ntz_lit(since))
         if until is not None:
             rows = rows.where(F.col("export_ts") <= ntz_lit(until))
         landed = rows.agg(F.max("export_ts")).first()[0]
         if landed is None:
             return 0
+        last_rows = rows.where(F.col("export_ts") == ntz_lit(landed)).count()
+        if landed == since and last_rows == seen:
+            return 0
         parts = visit_state.upsert_visits(rows, self.state, batch_no)
         days = [d for d in map(partition_day, parts) if d]
         if days:
             self._refresh_days(spark, days)
         self._rebuild_dimensions(spark)
         self._rebuild_quarantine(spark)
-        record = spark.createDataFrame([(batch_no, landed)], "batch long, landed_until timestamp_ntz")
+        record = spark.createDataFrame([(batch_no, landed, last_rows)], "batch long, landed_until timestamp_ntz, last_rows long")
         tables.replace_partitions(record, self.progress, ["batch"])
         return batch_no
 

@@ -8,6 +8,7 @@ applied on the cluster.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -162,10 +163,13 @@ def product_recommendations(fact_transactions: DataFrame, top_n: int = 10, seed:
     als = ALS(userCol="u", itemCol="i", ratingCol="strength", implicitPrefs=True, rank=16, maxIter=10,
               regParam=0.1, alpha=10.0, seed=seed, coldStartStrategy="drop")
     model = als.fit(data)
-    buyers = (fact_transactions.where(F.col("action_type") == "6").select("user_id").distinct()
-              .join(users, "user_id").select("u"))
-    bought = (fact_transactions.where(F.col("action_type") == "6").select("user_id", "product_id").distinct())
-    recs = model.recommendForUserSubset(buyers, top_n + 20)
+    bought = fact_transactions.where(F.col("action_type") == "6").select("user_id", "product_id").distinct()
+    # Buyers of up to 1, 2, 4, ... products: so many of a buyer's candidates can be products already bought.
+    buyers = (bought.groupBy("user_id").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("size"))
+              .join(users, "user_id").select("u", "size").checkpoint())
+    sizes = sorted(r["size"] for r in buyers.select("size").distinct().collect())
+    recs = reduce(DataFrame.union, [model.recommendForUserSubset(buyers.where(F.col("size") == size), top_n + 2 ** size)
+                                    for size in sizes or [0]])
     flat = recs.select("u", F.posexplode("recommendations").alias("pos", "r")).select(
         "u", F.col("r.i").alias("i"), F.col("r.rating").alias("score"))
     named = flat.join(users.select("u", "user_id"), "u").join(items.select("i", "product_id"), "i")
@@ -175,16 +179,18 @@ def product_recommendations(fact_transactions: DataFrame, top_n: int = 10, seed:
             .select("user_id", "rank", "product_id", "score"))
 
 
-def revenue_forecast(visits: DataFrame, as_of, history_months: int = 12) -> DataFrame:
+def revenue_forecast(visits: DataFrame, as_of) -> DataFrame:
     """Next month's revenue per traffic medium by a least-squares trend on monthly revenue.
 
-    Months with no revenue count as zero.  The fit is closed-form sums per
+    All months before that of ``as_of`` count, from the first one with a visit;
+    months with no revenue count as zero.  The fit is closed-form sums per
     medium, so it runs as one aggregation; the forecast is floored at zero.
     """
-    start = shift_months(as_of, -history_months)
     target = as_date(as_of).replace(day=1)
-    monthly = (visits.where((F.col("date_id") >= F.lit(start)) & (F.col("date_id") < F.lit(target)))
-               .groupBy(F.col("trafficSource.medium").alias("medium"), month_index("date_id").alias("m"))
+    past = visits.where(F.col("date_id") < F.lit(target))
+    start = past.agg(F.min("date_id")).first()[0] or target
+    history_months = max(1, (target.year - start.year) * 12 + target.month - start.month)
+    monthly = (past.groupBy(F.col("trafficSource.medium").alias("medium"), month_index("date_id").alias("m"))
                .agg((F.coalesce(F.sum("totals.transactionRevenue"), F.lit(0)) / 1e6).alias("revenue")))
     first = month_index(F.lit(start))
     x = (F.col("m") - first).cast("double")
@@ -194,7 +200,7 @@ def revenue_forecast(visits: DataFrame, as_of, history_months: int = 12) -> Data
     sxx = (n - 1) * n * (2 * n - 1) / 6
     g = monthly.groupBy("medium").agg(F.sum("revenue").alias("sy"), F.sum(x * F.col("revenue")).alias("sxy"),
                                       F.max(F.when(x == n - 1, F.col("revenue"))).alias("last"))
-    slope = (n * F.col("sxy") - sx * F.col("sy")) / (n * sxx - sx * sx)
+    slope = (n * F.col("sxy") - sx * F.col("sy")) / max(n * sxx - sx * sx, 1.0)
     intercept = (F.col("sy") - slope * sx) / n
     return g.select("medium", F.lit(target.strftime("%Y-%m")).alias("forecast_month"),
                     F.greatest(F.lit(0.0), intercept + slope * n).alias("forecast_revenue"),

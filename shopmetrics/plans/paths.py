@@ -50,6 +50,8 @@ def page_rank(visits: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
               max_iterations: int = 1000, checkpoint_every: int = 10) -> DataFrame:
     """PageRank of the navigation graph by power iteration until the L1 change < tolerance.
 
+    Raises an error when ``max_iterations`` don't suffice.
+
     rank(b) = (1 - d)/N + d * (sum_a rank(a) * w(a,b)/out(a) + dangling/N), where
     dangling is the total rank of pages without out-links.  Each iteration is
     one join of the ranks with the normalised edges (plus one self row per
@@ -98,6 +100,8 @@ def page_rank(visits: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
         dangling = stats["dm"] or 0.0
         if stats["delta"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"page ranks still change by {stats['delta']:g} after {max_iterations} iterations")
     return (ranks.join(info, "node")
             .select(F.col("node").alias("page_path"), "rank", "in_links", "out_links"))
 

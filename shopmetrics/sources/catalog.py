@@ -29,14 +29,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def _complete_json(text: Column) -> Column:
     """True when the text is one complete JSON value.
 
-    ``try_parse_json`` stops after the first value, so a container must also
-    end with its closing bracket once surrounding white space is removed.
+    ``try_parse_json`` stops after the first value.  Only a single value is
+    still valid JSON both inside an array and as the value of an object.
     """
-    body = F.regexp_replace(text, r"^\s+|\s+$", "")
-    first, last = F.substring(body, 1, 1), F.substring(body, -1, 1)
-    closed = (F.when(first == "[", last == "]").when(first == "{", last == "}")
-              .otherwise(~body.rlike(r"\s")))
-    return F.coalesce(F.try_parse_json(text).isNotNull() & closed, F.lit(False))
+    inside = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"v":', "}"))]
+    return F.coalesce(inside[0] & inside[1], F.lit(False))
 
 
 def classify_documents(fetches: DataFrame) -> DataFrame:

@@ -214,19 +214,20 @@ def test_recommendations_skip_bought_products(spark, small):
     recs = jobs.product_recommendations(spark, small)
     bought = jobs.fact_transactions(spark, small).where("action_type = '6'").select("user_id", "product_id").distinct()
     assert recs.join(bought, ["user_id", "product_id"]).count() == 0
-    assert recs.groupBy("user_id").count().where("count > 10").count() == 0
+    assert recs.groupBy("user_id").count().where("count <> 10").count() == 0
+    assert recs.select("user_id").distinct().count() == bought.select("user_id").distinct().count()
 
 
 def test_revenue_forecast_matches_least_squares(spark, small):
     got = {r.medium: r for r in jobs.revenue_forecast(spark, small).collect()}
-    visits = jobs.load_valid_visits(spark, small).where((F.col("date_id") >= "2025-03-01") & (F.col("date_id") < "2026-03-01"))
-    series = defaultdict(lambda: np.zeros(12))
+    visits = jobs.load_valid_visits(spark, small).where(F.col("date_id") < "2026-03-01")
+    series = defaultdict(lambda: np.zeros(14))
     for r in visits.select("trafficSource.medium", "date_id", "totals.transactionRevenue").collect():
-        k = (r.date_id.year - 2025) * 12 + r.date_id.month - 3
+        k = (r.date_id.year - 2025) * 12 + r.date_id.month - 1
         series[r.medium][k] += (r.transactionRevenue or 0) / 1e6
     for medium, ys in series.items():
-        slope, intercept = np.polyfit(np.arange(12), ys, 1)
-        assert got[medium].forecast_revenue == pytest.approx(max(0.0, intercept + slope * 12), abs=1e-6)
+        slope, intercept = np.polyfit(np.arange(14), ys, 1)
+        assert got[medium].forecast_revenue == pytest.approx(max(0.0, intercept + slope * 14), abs=1e-6)
 
 
 def test_churn_risk_and_clusters_cover_their_users(spark, small):
