@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 RUN_OF_SPACE = re.compile(r"\s ")
 PIECE_START = re.compile(r"(?<=\S) ")
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Letters, and then signs other than an apostrophe, which the split pattern takes as one match.
+LETTERS_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
 
 
 def byte_characters() -> list[str]:
@@ -33,27 +35,31 @@ class PieceIds(dict):
     A piece ends before a space that follows something other than white space.
     No token and no match of the tokenizer's split pattern crosses such a
     place, so the ids of a text are those of its pieces in order. Pieces of
-    letters alone go straight to the tokenizer's BPE model. `limit` bounds the
-    pieces that are remembered.
+    letters alone go straight to the tokenizer's BPE model; with signs after
+    them, or with capitals where case is ignored, they are put together from the plain word's ids. `limit` bounds the pieces that are remembered.
     """
 
-    def __init__(self, tokenizer: Tokenizer, spaced: bool, lower: bool, limit: int = 400_000):
+    def __init__(self, tokenizer: Tokenizer, spaced: bool, lower: bool, limit: int = 600_000):
         super().__init__()
         self.tokenizer, self.limit = tokenizer, limit
         self.model, self.spaced, self.lower = tokenizer.model, " " if spaced else "", lower
-        self.marks = {mark: self.encode(mark) for mark in ",."}
+        self.signs = lru_cache(maxsize=10_000)(self.encode)
 
     def encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, piece: str) -> bytes:
-        if LETTERS.fullmatch(piece):
-            text = self.spaced + (piece.lower() if self.lower else piece)
-            tokens = self.model.tokenize(text.encode().decode("latin-1").translate(BYTE_CHARACTERS))
-            packed = struct.pack(f"<{len(tokens)}I", *(t.id for t in tokens))
-        elif piece[-1:] in self.marks and LETTERS.fullmatch(piece, 0, len(piece) - 1):
-            packed = self[piece[:-1]] + self.marks[piece[-1]]
+        if both := LETTERS_AND_SIGNS.fullmatch(piece):
+            packed = self[both[1]] + self.signs(both[2])
+        elif "\n" in piece and not self.spaced:
+            return b"".join(map(self.__getitem__, piece.split("\n")))
+        elif LETTERS.fullmatch(piece):
+            if self.lower and piece != (small := piece.lower()):
+                return self[small]
+            text = (self.spaced + piece).encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            tokens = [t.id for t in self.model.tokenize(text)]
+            packed = struct.pack(f"<{len(tokens)}I", *tokens)
         else:
             packed = self.encode(self.spaced + piece)
         if len(self) < self.limit:
