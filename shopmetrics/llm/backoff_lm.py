@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number a task's documents in blocks of about BLOCK_BYTES."""
     block, size = TaskContext.get().partitionId() << 24, 0
     for batch in batches:
-        sizes = size + np.cumsum([0 if x is None else x for x in pa.compute.binary_length(batch.column(2)).to_pylist()])
+        sizes = size + np.cumsum([0 if x is None else x for x in pc.binary_length(batch.column(2)).to_pylist()])
         yield pa.RecordBatch.from_arrays([pa.array((block + sizes // BLOCK_BYTES).astype(np.int64)), *batch.columns],
                                          names=["block", "key", "train", "text"])
         size = int(sizes[-1]) if len(sizes) else size
