@@ -32,6 +32,11 @@ SMALL_NODE = 2000
 LEADERS = 64
 #: Sketches estimate a similarity of 0.75 with a standard deviation of 0.027; candidates lie within four of them.
 MARGIN = 0.108
+#: A small node with more candidate pairs than this for each member compares full sets in one place instead of
+#: sending out pairs, if its members' sets fit there: at most so many shingles together.
+DENSE_PAIRS, DENSE_SHINGLES = 2, 4_000_000
+#: What a row that comes out of a node is.
+PAIR, DENSE, CHILD = range(3)
 
 
 def chosen(node: int, tokens: np.ndarray) -> np.ndarray:
@@ -137,28 +142,31 @@ def with_leaders(least: float):
     return gathered(run, ("a", "b"))
 
 
-def exhaustively(least: float, width: int):
-    """Compare all members of small nodes that belong to different groups; send those of large nodes on.
+def exhaustively(least: float):
+    """Compare all members of small nodes that belong to different components; send those of large nodes on.
 
-    Each member gives its `width` likeliest partners in each other group, so
-    that alike groups don't give all their pairs. A later pass with a greater
-    width takes up the rest.
+    Yields (step, node, a, b): `PAIR` for a and b that look alike; `DENSE` for a
+    member a of component b, in a node with more such pairs than `DENSE_PAIRS` for each
+    member, whose full sets are to be compared in one place; `CHILD` for a
+    member a that goes on to `node`.
     """
     def small(parts: list[pa.RecordBatch]) -> list[tuple]:
         part = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
-        node = part.column("node")[0].as_py()
-        ids, own, sketches = part.column("id").to_numpy(), part.column("component").to_numpy(), sketches_of(part)
-        found, more = [], False
+        node, sketches = part.column("node")[0].as_py(), sketches_of(part)
+        ids, own, sizes = (part.column(c).to_numpy() for c in ("id", "component", "n_shingles"))
+        found, count, dense = [], 0, np.zeros(len(ids), bool)
+        in_one_place = sizes.sum() <= DENSE_SHINGLES
         for at in range(0, len(ids), 32):
-            alike = (sketches[at : at + 32, None] == sketches[None]).mean(2)
-            x, y = np.nonzero((alike >= least - MARGIN) & (own[at : at + 32, None] != own[None]))
-            order = np.lexsort((-alike[x, y], own[y], x))
-            x, y = x[order], y[order]
-            fresh = np.flatnonzero(np.diff(x, prepend=-1).astype(bool) | (np.diff(own[y], prepend=0) != 0))
-            rank = np.arange(len(x)) - np.repeat(fresh, np.diff([*fresh, len(x)]))
-            more |= bool((rank >= width).any())
-            found += [(node, min(p), max(p)) for p in zip(ids[at + x[rank < width]].tolist(), ids[y[rank < width]].tolist())]
-        return [*set(found), *[(node, 1, 0)] * more]
+            alike = (sketches[at : at + 32, None] == sketches[None, at:]).mean(2) >= least - MARGIN
+            x, y = np.nonzero(alike & (own[at : at + 32, None] != own[None, at:]))
+            x, y = at + x[x < y], at + y[x < y]
+            dense[x] = dense[y] = True
+            count += len(x)
+            if count <= DENSE_PAIRS * len(ids) or not in_one_place:
+                found.append((ids[x], ids[y]))
+        if count > DENSE_PAIRS * len(ids) and in_one_place:
+            return [(DENSE, node, a, b) for a, b in zip(ids[dense].tolist(), own[dense].tolist())]
+        return [(PAIR, node, a, b) for x, y in found for a, b in zip(x.tolist(), y.tolist())]
 
     def run(batches):
         held = []
@@ -171,11 +179,51 @@ def exhaustively(least: float, width: int):
                 continue
             node, ids = part.column("node")[0].as_py(), part.column("id").to_pylist()
             children = chosen(node % (1 << 64), sketches_of(part)).astype(np.int64)
-            yield [(child, i, i) for i, own in zip(ids, children.tolist()) for child in own]
+            yield [(CHILD, child, i, i) for i, own in zip(ids, children.tolist()) for child in own]
         if held:
             yield small(held)
 
-    return gathered(run, ("node", "a", "b"))
+    return gathered(run, ("step", "node", "a", "b"))
+
+
+def linked_in_nodes(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the components of dense nodes, from all pairs of full shingle sets.
+
+    `members` has node, id and component. A node gives fewer links than it has
+    members: pairs that earlier links have already joined need none.
+    """
+    def links(ids: list[int], own: list[int], sets: list[np.ndarray]) -> list[tuple]:
+        sizes, own, found = np.array([len(s) for s in sets]), np.array(own), []
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        marked = np.zeros(len(values), bool)
+        for i in range(len(ids) - 1):
+            if (own[i + 1 :] == own[i]).all():
+                continue
+            mine = codes[starts[i] : starts[i] + sizes[i]]
+            marked[mine] = True
+            common = np.add.reduceat(marked[codes[starts[i + 1] :]], starts[i + 1 :] - starts[i + 1], dtype=np.int64)
+            marked[mine] = False
+            for j in i + 1 + np.flatnonzero(100 * common >= percent * (sizes[i] + sizes[i + 1 :] - common)):
+                if own[j] != own[i]:
+                    found.append((ids[i], ids[j]))
+                    own[own == own[j]] = own[i]
+        return found
+
+    def run(batches):
+        known, ids, own, sets = WordHashes(), [], [], []
+        for begins, part in groups(batches, "node"):
+            if begins and ids:
+                yield links(ids, own, sets)
+                ids, own, sets = [], [], []
+            for i, component, text in zip(*(part.column(c).to_pylist() for c in ("id", "component", "text"))):
+                if len(members_set := shingles(known.of(text.encode() if text else b""))):
+                    ids.append(i), own.append(component), sets.append(members_set)
+        if ids:
+            yield links(ids, own, sets)
+
+    sent = members.join(texts, "id").repartition("node").sortWithinPartitions("node", "id").select("node", "id", "component", "text")
+    return sent.mapInArrow(gathered(run, ("a", "b")), "a long, b long").distinct()
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -229,7 +277,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", pe
     members = first.select(F.explode("nodes").alias("node"), "id").distinct()
     shared = lambda df: df.join(df.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node")
     members = stored(shared(members), "nodes")
-    sketches = sets.where("sketch is not null").select("id", "sketch").dropDuplicates(["id"])
+    sketches = sets.where("sketch is not null").select("id", "sketch", "n_shingles").dropDuplicates(["id"])
     texts = docs.select(docs[key].alias("id"), docs[text].alias("text"))
 
     def sorted_nodes(nodes: DataFrame) -> DataFrame:
@@ -237,20 +285,22 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", pe
 
     tested = stored(sorted_nodes(members).mapInArrow(with_leaders(least), "a long, b long").distinct(), "pairs")
     links = stored(confirmed(tested, texts, percent), "links")
-    width = 1
     while True:
         labels = contract(links)
-        own = members.select("node", "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        own = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
         mixed = own.groupBy("node").agg(F.count("*").alias("size"), F.min("component").alias("low"),
                                         F.max("component").alias("high")).where("low < high").select("node", "size")
-        found = stored(sorted_nodes(own.join(mixed, "node")).mapInArrow(exhaustively(least, width), "node long, a long, b long"), "pairs")
-        fresh = stored(found.where("a < b").select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
-        children = found.where("a = b").select("node", F.col("a").alias("id"))
-        if fresh.isEmpty() and found.where("a >= b").isEmpty():
+        found = stored(sorted_nodes(own.select("node", "id", "component").join(mixed, "node"))
+                       .mapInArrow(exhaustively(least), "step long, node long, a long, b long"), "candidates")
+        fresh = found.where(F.col("step") == PAIR).select("a", "b").distinct().join(tested, ["a", "b"], "left_anti")
+        dense = found.where(F.col("step") == DENSE).select("node", F.col("a").alias("id"), F.col("b").alias("component"))
+        more = stored(confirmed(fresh, texts, percent).union(linked_in_nodes(dense, texts, percent)), "links")
+        links, tested = links.union(more), tested.union(fresh)
+        children = found.where(F.col("step") == CHILD).select("node", F.col("a").alias("id")).distinct()
+        if children.isEmpty():
             break
-        links = stored(links.union(confirmed(fresh, texts, percent)), "links")
-        again = members.join(found.where("a > b").select("node"), "node", "left_semi").select("node", "id")
-        members, tested, width = stored(again.union(children), "nodes"), tested.union(fresh), width * SMALL_NODE
+        members = stored(shared(children), "nodes")
+    labels = contract(links)
 
     merged = classes.withColumnRenamed("id", "class").join(labels.withColumnRenamed("id", "class"), "class", "left")
     merged = merged.select("digest", F.coalesce("component", "class").alias("_component"))

@@ -43,6 +43,21 @@ def test_near_duplicates_equal_brute_force(documents):
         i: (len(own[i]), group[i], group[i] == i) for i in range(len(texts))}
 
 
+def test_dense_nodes_equal_brute_force(documents, monkeypatch):
+    """Many texts that are nearly, but not quite, alike enough: full sets are compared in one place."""
+    monkeypatch.setattr(chosen_path, "DENSE_PAIRS", 0)
+    first = prose(200)
+    texts = [edited(first, 4 + k % 4) for k in range(60)]
+    own, group = [sets(t) for t in texts], list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if 100 * len(own[i] & own[j]) >= 75 * len(own[i] | own[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 1
+    assert {r.doc_id: r.component_id for r in chosen_path.near_duplicates(documents(texts)).collect()} == dict(enumerate(group))
+
+
 def test_large_nodes_branch(documents, monkeypatch):
     monkeypatch.setattr(chosen_path, "LEADERS", 1)
     texts = [prose(60) + " " + " ".join(["shared"] * 30) for _ in range(20)]
