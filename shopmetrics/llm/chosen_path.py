@@ -11,6 +11,7 @@ hardly a similar pair that shares no small node.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -148,7 +149,7 @@ def exhaustively(least: float):
     Yields (step, node, a, b): `PAIR` for a and b that look alike; `DENSE` for a
     member a of component b, in a node with more such pairs than `DENSE_PAIRS` for each
     member, whose full sets are to be compared in one place; `CHILD` for a
-    member a that goes on to `node`.
+    member a of component b that goes on to `node`.
     """
     def small(parts: list[pa.RecordBatch]) -> list[tuple]:
         part = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
@@ -177,9 +178,9 @@ def exhaustively(least: float):
             if part.column("size")[0].as_py() <= SMALL_NODE:
                 held.append(part)
                 continue
-            node, ids = part.column("node")[0].as_py(), part.column("id").to_pylist()
-            children = chosen(node % (1 << 64), sketches_of(part)).astype(np.int64)
-            yield [(CHILD, child, i, i) for i, own in zip(ids, children.tolist()) for child in own]
+            node, ids, own = (part.column(c).to_pylist() for c in ("node", "id", "component"))
+            children = chosen(node[0] % (1 << 64), sketches_of(part)).astype(np.int64)
+            yield [(CHILD, child, i, component) for i, component, to in zip(ids, own, children.tolist()) for child in to]
         if held:
             yield small(held)
 
@@ -285,25 +286,26 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", pe
 
     tested = stored(sorted_nodes(members).mapInArrow(with_leaders(least), "a long, b long").distinct(), "pairs")
     links = stored(confirmed(tested, texts, percent), "links")
-    while True:
-        labels = contract(links)
-        own = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    labels = contract(links)
+    own = members.join(labels, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
+    levels = []
+    while not levels or not own.isEmpty():
         mixed = own.groupBy("node").agg(F.count("*").alias("size"), F.min("component").alias("low"),
                                         F.max("component").alias("high")).where("low < high").select("node", "size")
-        found = stored(sorted_nodes(own.select("node", "id", "component").join(mixed, "node"))
-                       .mapInArrow(exhaustively(least), "step long, node long, a long, b long"), "candidates")
-        fresh = found.where(F.col("step") == PAIR).select("a", "b").distinct().join(tested, ["a", "b"], "left_anti")
-        dense = found.where(F.col("step") == DENSE).select("node", F.col("a").alias("id"), F.col("b").alias("component"))
-        more = stored(confirmed(fresh, texts, percent).union(linked_in_nodes(dense, texts, percent)), "links")
-        links, tested = links.union(more), tested.union(fresh)
-        children = found.where(F.col("step") == CHILD).select("node", F.col("a").alias("id")).distinct()
-        if children.isEmpty():
-            break
-        members = stored(shared(children), "nodes")
-    labels = contract(links)
+        levels.append(stored(sorted_nodes(own.join(mixed, "node"))
+                             .mapInArrow(exhaustively(least), "step long, node long, a long, b long"), "candidates"))
+        own = levels[-1].where(F.col("step") == CHILD).select("node", F.col("a").alias("id"), F.col("b").alias("component")).distinct()
+    found = reduce(DataFrame.union, levels)
+    pairs = found.where(F.col("step") == PAIR).select("a", "b").distinct().join(tested, ["a", "b"], "left_anti")
+    dense = found.where(F.col("step") == DENSE).select("node", F.col("a").alias("id"), F.col("b").alias("component"))
+    more = stored(confirmed(pairs, texts, percent).union(linked_in_nodes(dense, texts, percent)), "links")
+    for end in ("a", "b"):  # These links join whole components.
+        more = more.join(labels.select(F.col("id").alias(end), "component"), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    joined = contract(more).select(F.col("id").alias("component"), F.col("component").alias("_joined"))
 
     merged = classes.withColumnRenamed("id", "class").join(labels.withColumnRenamed("id", "class"), "class", "left")
-    merged = merged.select("digest", F.coalesce("component", "class").alias("_component"))
+    merged = merged.withColumn("component", F.coalesce("component", "class")).join(joined, "component", "left")
+    merged = merged.select("digest", F.coalesce("_joined", "component").alias("_component"))
     out = sets.select("id", "n_shingles", "digest").join(merged, "digest", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("_component", "id"))
     return out.select(F.col("id").alias(key), "n_shingles", component.alias("component_id"),
