@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,13 @@ from pyspark.sql.types import StructType
 from shopmetrics.llm.texts import WordHashes, mix, shingles
 
 
+@lru_cache(maxsize=256)
+def donors(bins: int, turn: int, length: int = 16) -> np.ndarray:
+    """For each bin (a column), the next `length` bins of the random sequence that an empty one is filled from."""
+    tries = np.arange(turn * length + 1, (turn + 1) * length + 1, dtype=np.uint64)[:, None]
+    return (mix(np.arange(bins, dtype=np.uint64) * np.uint64(bins) + (tries << np.uint64(32))) % np.uint64(bins)).astype(np.int64)
+
+
 def one_permutation_minima(hashes: np.ndarray, bins: int) -> np.ndarray:
     """The smallest hash in each of `bins` equal parts of the hash space (`hashes`: sorted, not empty).
 
@@ -23,13 +31,14 @@ def one_permutation_minima(hashes: np.ndarray, bins: int) -> np.ndarray:
     first = np.flatnonzero(np.diff(part, prepend=-1))
     minima, filled = np.zeros(bins, np.uint64), np.zeros(bins, bool)
     minima[part[first]], filled[part[first]] = hashes[first], True
-    empty, tries = np.flatnonzero(~filled), 0
+    empty, turn = np.flatnonzero(~filled), 0
     while len(empty):
-        tries += 1
-        source = (mix(empty.astype(np.uint64) * np.uint64(bins) + np.uint64(tries << 32)) % np.uint64(bins)).astype(np.int64)
-        found = filled[source]
-        minima[empty[found]] = minima[source[found]]
-        empty = empty[~found]
+        sources = donors(bins, turn)[:, empty]
+        hits = filled[sources]
+        which = hits.argmax(0)
+        found = hits[which, np.arange(len(empty))]
+        minima[empty[found]] = minima[sources[which, np.arange(len(empty))][found]]
+        empty, turn = empty[~found], turn + 1
     return minima
 
 
