@@ -69,17 +69,18 @@ def fingerprint_columns(df: DataFrame, texts: Sequence[str], keep: Sequence[str]
     """Columns `keep`, `<text>_fingerprint` for each of the text columns, and `<text>_likeness` to the first one's.
 
     Texts are compared by their distinct runs of `words` lower-cased words (a
-    shorter text is one run). Each run is hashed once. Null counts as empty and
+    shorter text is one run). A text that a batch holds more than once is worked out once. Null counts as empty and
     has the fingerprint ""; equal texts have equal fingerprints; repeated rows stay.
     """
-    made = [f"{t}_fingerprint string" for t in texts] + [f"{t}_likeness double" for t in texts[1:]]
-    schema = StructType([df.schema[c] for c in keep] + StructType.fromDDL(", ".join(made)).fields)
+    added = [f"{t}_fingerprint string" for t in texts] + [f"{t}_likeness double" for t in texts[1:]]
+    schema = StructType([df.schema[c] for c in keep] + StructType.fromDDL(", ".join(added)).fields)
 
     def run(batches):
         known = WordHashes()
         for batch in batches:
-            own = [[fingerprint(shingles(known.of(v), words), bins, bits)
-                    for v in batch.column(len(keep) + i).cast(pa.binary()).to_pylist()] for i in range(len(texts))]
+            values = [batch.column(len(keep) + i).cast(pa.binary()).to_pylist() for i in range(len(texts))]
+            made = {v: fingerprint(shingles(known.of(v), words), bins, bits) for v in {v for column in values for v in column}}
+            own = [[made[v] for v in column] for column in values]
             near = [[likeness(a, b, bits) for a, b in zip(own[0], other, strict=True)] for other in own[1:]]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[: len(keep)], *(pa.array(x, pa.string()) for x in own), *(pa.array(x, pa.float64()) for x in near)],
