@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import struct
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -79,10 +77,10 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 1, text: str = "tex
 
     def start():
         memo = piece_ids(definition.value, False, True)
-        end = struct.pack("<I", end_id)
 
         def work(values):
-            ids = [np.frombuffer(memo.of((v or b"").decode()) + end, "<u4") for v in values]
+            every, bounds = memo.of_all(values)
+            ids = [np.append(every[a:b], np.uint32(end_id)) for a, b in zip(bounds, bounds[1:])]
             narrow = [i.astype("<u2" if i.max() < 1 << 16 else "<u4").tobytes() for i in ids]
             return narrow, [len(i) for i in ids], curve_places(ids) if ids else []
 

@@ -70,12 +70,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", key:
     def start():
         memo = piece_ids(definition.value, True, False)
 
-        def count(value: bytes | None) -> int:
-            chars = (value or b"").decode()
-            if len(chars) <= chunk_chars:
-                return len(memo.of(chars)) // 4
-            return spliced_count(memo.tokenizer, chars, chunk_chars, overlap)
-
-        return lambda values: ([len(v or b"") for v in values], [count(v) for v in values])
+        def work(values):
+            long = [i for i, v in enumerate(values) if v and len(v) > chunk_chars and len(v.decode()) > chunk_chars]
+            short = dict(enumerate(values)) | dict.fromkeys(long)
+            counts = np.diff(memo.of_all(list(short.values()))[1])
+            for i in long:
+                counts[i] = spliced_count(memo.tokenizer, values[i].decode(), chunk_chars, overlap)
+            return [len(v or b"") for v in values], counts
+
+        return work
 
     return map_texts(docs, text, [key], "n_bytes long, n_tokens long", start)
