@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m shopmetrics <job> <data_dir> [--output PATH] [--format parquet|json|csv] [--show N]
+                          [--as-of YYYY-MM-DD|today]
 
 ``<job>`` is a function of ``shopmetrics.jobs`` (e.g. ``monthly_churn``);
 ``<data_dir>`` holds the input tables.  With ``--output`` the result is
@@ -10,6 +11,7 @@ written there (replacing it); otherwise the first rows are printed.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from shopmetrics import jobs
@@ -35,9 +37,15 @@ def main(argv=None) -> None:
     parser.add_argument("--output")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--as-of", help="reporting date (YYYY-MM-DD, or today) of a job that has one",
+                        type=lambda day: dt.date.today() if day == "today" else dt.date.fromisoformat(day))
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    dated = {"as_of": args.as_of} if args.as_of else {}
+    if dated and "as_of" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} has no reporting date")
     spark = build_session()
-    df = getattr(jobs, args.job)(spark, args.data_dir)
+    df = job(spark, args.data_dir, **dated)
     if args.output:
         writer = df.write.mode("overwrite")
         if args.format == "csv":

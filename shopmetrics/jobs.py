@@ -1,8 +1,8 @@
 """Runnable jobs: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds the input tables as ``<name>.parquet`` (``visit_export``,
-``catalog_fetches``, ``catalog_lines``).  Reports use the fixed reporting date
-``AS_OF``; the functions in ``shopmetrics.plans`` take any date.
+``catalog_fetches``, ``catalog_lines``).  Reports take their
+reporting date as ``as_of``, by default ``AS_OF``.
 """
 
 from __future__ import annotations
@@ -102,64 +102,64 @@ def fact_transactions(spark, data_dir):
 
 # --- the five reports and their stages ----------------------------------------
 
-def customer_spend_patterns(spark, data_dir):
-    return customers.customer_spend_patterns(load_star(spark, data_dir), AS_OF)
+def customer_spend_patterns(spark, data_dir, as_of=AS_OF):
+    return customers.customer_spend_patterns(load_star(spark, data_dir), as_of)
 
 
-def top_customers(spark, data_dir):
-    return customers.top_customers(load_star(spark, data_dir), AS_OF)
+def top_customers(spark, data_dir, as_of=AS_OF):
+    return customers.top_customers(load_star(spark, data_dir), as_of)
 
 
-def monthly_purchases(spark, data_dir):
-    return customers.member_monthly_purchases(load_star(spark, data_dir), AS_OF)
+def monthly_purchases(spark, data_dir, as_of=AS_OF):
+    return customers.member_monthly_purchases(load_star(spark, data_dir), as_of)
 
 
-def product_growth_trends(spark, data_dir):
-    return products.product_growth_trends(load_star(spark, data_dir), AS_OF)
+def product_growth_trends(spark, data_dir, as_of=AS_OF):
+    return products.product_growth_trends(load_star(spark, data_dir), as_of)
 
 
-def top_products(spark, data_dir):
-    return products.top_products(load_star(spark, data_dir), AS_OF)
+def top_products(spark, data_dir, as_of=AS_OF):
+    return products.top_products(load_star(spark, data_dir), as_of)
 
 
 def period_change(spark, data_dir):
     return series.product_period_change(load_star(spark, data_dir).fact_transactions)
 
 
-def traffic_conversion_trends(spark, data_dir):
-    return traffic.traffic_conversion_trends(load_star(spark, data_dir), AS_OF)
+def traffic_conversion_trends(spark, data_dir, as_of=AS_OF):
+    return traffic.traffic_conversion_trends(load_star(spark, data_dir), as_of)
 
 
-def monthly_conversion(spark, data_dir):
-    return traffic.monthly_conversion(load_star(spark, data_dir), AS_OF)
+def monthly_conversion(spark, data_dir, as_of=AS_OF):
+    return traffic.monthly_conversion(load_star(spark, data_dir), as_of)
 
 
-def engagement_revenue_summary(spark, data_dir):
-    return engagement.engagement_revenue_summary(load_star(spark, data_dir), AS_OF)
+def engagement_revenue_summary(spark, data_dir, as_of=AS_OF):
+    return engagement.engagement_revenue_summary(load_star(spark, data_dir), as_of)
 
 
-def user_engagement(spark, data_dir):
-    return engagement.user_engagement(load_star(spark, data_dir), AS_OF)
+def user_engagement(spark, data_dir, as_of=AS_OF):
+    return engagement.user_engagement(load_star(spark, data_dir), as_of)
 
 
-def user_revenue(spark, data_dir):
-    return engagement.user_revenue(load_star(spark, data_dir), AS_OF)
+def user_revenue(spark, data_dir, as_of=AS_OF):
+    return engagement.user_revenue(load_star(spark, data_dir), as_of)
 
 
-def engagement_segments(spark, data_dir):
-    return engagement.engagement_segments(engagement.user_engagement(load_star(spark, data_dir), AS_OF))
+def engagement_segments(spark, data_dir, as_of=AS_OF):
+    return engagement.engagement_segments(engagement.user_engagement(load_star(spark, data_dir), as_of))
 
 
-def monthly_churn(spark, data_dir):
-    return churn.monthly_churn(load_star(spark, data_dir), AS_OF)
+def monthly_churn(spark, data_dir, as_of=AS_OF):
+    return churn.monthly_churn(load_star(spark, data_dir), as_of)
 
 
-def monthly_retention(spark, data_dir):
-    return churn.monthly_retention(load_star(spark, data_dir), AS_OF)
+def monthly_retention(spark, data_dir, as_of=AS_OF):
+    return churn.monthly_retention(load_star(spark, data_dir), as_of)
 
 
-def monthly_leaders(spark, data_dir):
-    return churn.monthly_leaders(load_star(spark, data_dir), AS_OF)
+def monthly_leaders(spark, data_dir, as_of=AS_OF):
+    return churn.monthly_leaders(load_star(spark, data_dir), as_of)
 
 
 # --- site, funnel and traffic ------------------------------------------------
@@ -205,7 +205,7 @@ def weekday_hour_traffic(spark, data_dir):
 
 
 def session_depth_histogram(spark, data_dir):
-    return site.session_depth_histogram(load_valid_visits(spark, data_dir))
+    return site.session_depth_histogram(load_valid_visits(spark, data_dir, ("hitNumber",)))
 
 
 def channel_revenue_share(spark, data_dir):
@@ -242,8 +242,8 @@ def cohort_retention(spark, data_dir):
     return shopping.cohort_retention(fact_sessions(spark, data_dir))
 
 
-def rfm_scores(spark, data_dir):
-    return shopping.rfm_scores(fact_transactions(spark, data_dir), AS_OF)
+def rfm_scores(spark, data_dir, as_of=AS_OF):
+    return shopping.rfm_scores(fact_transactions(spark, data_dir), as_of)
 
 
 def basket_pairs(spark, data_dir):
@@ -380,8 +380,8 @@ def approx_top_pages(spark, data_dir):
     return approx.approx_top_pages(fact_pageviews(spark, data_dir))
 
 
-def approx_engagement_segments(spark, data_dir):
-    return approx.approx_engagement_segments(engagement.user_engagement(load_star(spark, data_dir), AS_OF))
+def approx_engagement_segments(spark, data_dir, as_of=AS_OF):
+    return approx.approx_engagement_segments(engagement.user_engagement(load_star(spark, data_dir), as_of))
 
 
 def monthly_visitor_sketches(spark, data_dir):
@@ -402,8 +402,8 @@ def conversion_propensity(spark, data_dir):
     return ml.conversion_propensity(load_valid_visits(spark, data_dir))
 
 
-def churn_risk(spark, data_dir):
-    return ml.churn_risk(fact_sessions(spark, data_dir), AS_OF)
+def churn_risk(spark, data_dir, as_of=AS_OF):
+    return ml.churn_risk(fact_sessions(spark, data_dir), as_of)
 
 
 def user_clusters(spark, data_dir):
@@ -415,8 +415,8 @@ def product_recommendations(spark, data_dir):
     return ml.product_recommendations(fact_transactions(spark, data_dir))
 
 
-def revenue_forecast(spark, data_dir):
-    return ml.revenue_forecast(load_valid_visits(spark, data_dir), AS_OF)
+def revenue_forecast(spark, data_dir, as_of=AS_OF):
+    return ml.revenue_forecast(load_valid_visits(spark, data_dir), as_of)
 
 
 def catalog_snapshot_diff(spark, data_dir):

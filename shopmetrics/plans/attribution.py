@@ -41,35 +41,30 @@ def journey_transitions(visits: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
 
 
-def _conversion_probability(channels: list[str], counts: dict, removed: str | None) -> float:
-    """Probability of absorbing in ``conversion`` from ``start``."""
-    idx = {c: i for i, c in enumerate(channels)}
+def removal_losses(channels: list[str], counts: dict) -> tuple[float, np.ndarray]:
+    """Probability that a journey converts, and how much of it is lost without each channel.
+
+    One inversion gives the expected number of visits to each channel from any
+    other.  Without a channel, the journeys that would have reached it end
+    there, which loses the probability of reaching it times that of
+    converting from it.
+    """
+    place = {c: i for i, c in enumerate(channels)}
     k = len(channels)
-    q = np.zeros((k, k))
-    b = np.zeros(k)
-    out = {}
-    for (s, d), n in counts.items():
-        out[s] = out.get(s, 0) + n
-    for (s, d), n in counts.items():
-        if s == START or s == removed:
-            continue
-        if d == CONVERSION:
-            b[idx[s]] += n / out[s]
-        elif d in idx and d != removed:
-            q[idx[s], idx[d]] += n / out[s]
-    p = np.linalg.solve(np.eye(k) - q, b) if k else b
-    total = out.get(START, 0)
-    if not total:
-        return 0.0
-    prob = 0.0
-    for (s, d), n in counts.items():
-        if s != START:
-            continue
-        if d == CONVERSION:
-            prob += n / total
-        elif d in idx and d != removed:
-            prob += n / total * p[idx[d]]
-    return float(prob)
+    moves, converting = np.zeros((k + 1, k)), np.zeros(k + 1)  # the last row is the start
+    out = np.zeros(k + 1)
+    for (src, dst), n in counts.items():
+        row = place.get(src, k)
+        out[row] += n
+        if dst == CONVERSION:
+            converting[row] = n
+        elif dst in place:
+            moves[row, place[dst]] = n
+    moves, converting = moves / np.maximum(out, 1)[:, None], converting / np.maximum(out, 1)
+    visits = np.linalg.inv(np.eye(k) - moves[:k])
+    from_channel = visits @ converting[:k]
+    reached = moves[k] @ visits / visits.diagonal()
+    return float(moves[k] @ from_channel), reached * from_channel
 
 
 def channel_attribution(visits: DataFrame) -> DataFrame:
@@ -79,9 +74,8 @@ def channel_attribution(visits: DataFrame) -> DataFrame:
     counts = {(r["src"], r["dst"]): r["n"] for r in journey_transitions(visits).collect()}
     channels = sorted({s for s, _ in counts if s != START} | {d for _, d in counts if d not in (CONVERSION, NULL)})
     conversions = sum(n for (s, d), n in counts.items() if d == CONVERSION)
-    base = _conversion_probability(channels, counts, None)
-    effects = {c: (1.0 - _conversion_probability(channels, counts, c) / base) if base > 0 else None
-               for c in channels}
+    base, lost = removal_losses(channels, counts)
+    effects = {c: float(x) / base if base > 0 else None for c, x in zip(channels, lost)}
     total = sum(e for e in effects.values() if e is not None)
     rows = [(c, e, (conversions * e / total) if (e is not None and total > 0) else None)
             for c, e in effects.items()]

@@ -62,7 +62,7 @@ def customer_spend_patterns(star: Star, as_of, top_n: int = 5, months: int = 12)
     w = Window.partitionBy("user_id").orderBy(*asc_nf("year_month", "country", "device_category"))
     prev = F.lag("monthly_revenue").over(w)
     m, y = F.col("monthly_revenue"), F.col("yearly_revenue")
-    return joined.select(
+    report = joined.select(
         "user_id", "country", "device_category", "year_month", "monthly_revenue",
         "transaction_count", "yearly_revenue",
         F.try_divide(m, y).alias("pct_of_yearly_spend"),
@@ -70,6 +70,7 @@ def customer_spend_patterns(star: Star, as_of, top_n: int = 5, months: int = 12)
                  (lambda v: v < y / months * 0.5, "Low Spending Month")],
              "Normal Spending Month").alias("spending_pattern"),
         growth_pct(m, prev, "nonzero").alias("mom_change_pct"))
+    return report.orderBy(y.desc_nulls_last(), *asc_nf("user_id", "year_month", "country", "device_category"))
 
 
 def member_monthly_purchases(star: Star, as_of, top_n: int = 5, months: int = 12) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions.columns import as_date
 from shopmetrics.operators import star as star_ops
+from shopmetrics.session import ensure_checkpoint_dir
 from shopmetrics.sources import export as export_src
 from shopmetrics.sources import tables
 
@@ -97,12 +98,14 @@ def publish_reports(star: star_ops.Star, root: str, as_of) -> DataFrame:
     """Run the five reports for ``as_of`` and store each under ``<root>/reports/<name>``.
 
     Each report table is partitioned by ``as_of``; a rerun for the same date
-    replaces only that partition, and runs for other dates are kept.
+    replaces only that partition, and runs for other dates are kept.  A report
+    without rows leaves none stored for its date.
     Returns one row per report with the row count of its stored partition.
     """
     from shopmetrics.plans import churn, customers, engagement, products, traffic
 
     spark = star.fact_sessions.sparkSession
+    ensure_checkpoint_dir(spark)
     day = as_date(as_of)
     reports = {
         "customer_spend_patterns": customers.customer_spend_patterns(star, day),
@@ -115,7 +118,10 @@ def publish_reports(star: star_ops.Star, root: str, as_of) -> DataFrame:
     counts = []
     for name, df in reports.items():
         path = f"{base}/reports/{name}"
-        tables.replace_partitions(df.withColumn("as_of", F.lit(day)), path, ["as_of"])
-        stored = spark.read.parquet(path).where(F.col("as_of") == F.lit(day)).count()
+        dated = df.withColumn("as_of", F.lit(day)).checkpoint()
+        tables.replace_partitions(dated, path, ["as_of"])
+        if dated.isEmpty():
+            tables.retire_partitions(spark, path, "as_of", [day])
+        stored = spark.read.schema(dated.schema).parquet(path).where(F.col("as_of") == F.lit(day)).count()
         counts.append((name, stored))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")

@@ -24,17 +24,18 @@ from shopmetrics.functions.columns import (as_date, local_day_of_week, local_hou
 from shopmetrics.operators.sequence import hour_bucket, with_previous_and_running
 from shopmetrics.operators.tiles import global_rank
 from shopmetrics.plans.site import REPORTING_OFFSET_HOURS
+from shopmetrics.session import ensure_checkpoint_dir
 
 SCORE_FROM = _dt.date(2026, 1, 1)
 
 
 def _one_hot_pipeline(categorical: list[str], numeric: list[str], estimator) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
+    indexer = StringIndexer(inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
                             outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + numeric, outputCol="features",
                                 handleInvalid="keep")
-    return Pipeline(stages=[*indexers, encoder, assembler, estimator])
+    return Pipeline(stages=[indexer, encoder, assembler, estimator])
 
 
 def visit_start_features(visits: DataFrame) -> DataFrame:
@@ -67,9 +68,11 @@ def conversion_propensity(visits: DataFrame, score_from=SCORE_FROM) -> DataFrame
     """Purchase probability of each visit from start-of-visit facts.
 
     A logistic regression is trained on visits dated before ``score_from`` and
-    scores every visit from that date on.
+    scores every visit from that date on.  Features are checkpointed: indexing,
+    training and scoring all read them.
     """
-    feats = visit_start_features(visits)
+    ensure_checkpoint_dir(visits.sparkSession)
+    feats = visit_start_features(visits).checkpoint()
     cutoff = F.lit(as_date(score_from))
     train = feats.where(F.col("date_id") < cutoff).withColumn("y", F.col("label").cast("double"))
     score = feats.where(F.col("date_id") >= cutoff)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.columns import band, exact_sum, growth_pct, round_half_away, shift_months, year_month
+from shopmetrics.functions.columns import (asc_nf, band, exact_sum, growth_pct, round_half_away, shift_months,
+                                           year_month)
 from shopmetrics.operators.star import Star, star_sql
 
 
@@ -43,6 +44,7 @@ def traffic_conversion_trends(star: Star, as_of, months: int = 6,
                .withColumn("_pct_change", growth_pct(rate, F.col("_prev"))))
     dims = star.dim_traffic_source.select("traffic_source_id", "source", "medium", "campaign")
     joined = changed.join(dims, "traffic_source_id", "inner").where(F.col("sessions") >= min_sessions)
+    joined = joined.orderBy(rate.desc_nulls_last(), *asc_nf("source", "medium", "year_month"))
     pc = F.col("_pct_change")
     return joined.select(
         "year_month", "source", "medium", "campaign", "sessions", "converting_sessions",

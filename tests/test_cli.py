@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from shopmetrics import jobs
 from shopmetrics.__main__ import job_names, main
 from tests.frames import _key, _norm
@@ -15,3 +17,13 @@ def test_cli_writes_job_output(spark, sf001, tmp_path):
     expected = sorted((tuple(_norm(v) for v in r) for r in jobs.daily_site_kpis(spark, sf001).collect()), key=_key)
     assert got == expected
     assert os.path.exists(os.path.join(out, "_SUCCESS"))
+
+
+def test_cli_takes_a_reporting_date(spark, sf001, tmp_path):
+    out = str(tmp_path / "churn")
+    main(["monthly_churn", sf001, "--output", out, "--as-of", "2025-12-01"])
+    months = [r.current_month for r in spark.read.parquet(out).collect()]
+    # The report looks back a year from its date.
+    assert min(months) < min(r.current_month for r in jobs.monthly_churn(spark, sf001).collect())
+    with pytest.raises(SystemExit):
+        main(["daily_site_kpis", sf001, "--as-of", "2025-12-01"])

@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 
 from shopmetrics.operators.star import build_star
-from shopmetrics.plans import churn, customers, engagement, products, traffic
+from shopmetrics.plans import churn, customers, engagement, model, products, traffic
+from shopmetrics.session import scratch_path
 from shopmetrics.sources.export import current_visits, valid_visits
 from tests.visits import frame, hit, product, visit
 
@@ -101,3 +102,14 @@ def test_engagement_summary_without_buyers(spark):
     for r in out:
         assert r.purchasing_user_count == 0 and r.total_segment_revenue == 0.0
         assert r.avg_days_since_purchase is None and r.pct_of_total_revenue is None
+
+
+def test_published_reports_can_be_empty(spark):
+    # A purchase that is in some reports of March 2026; on the rerun no visit is left.
+    buy = hit(1, action="6", tx=("T1", 30_000_000), products=[product("A", 1, 30_000_000, 30_000_000)])
+    visits = [visit("u1", 1, "20260110", hits=[buy], transactions=1, revenue=30_000_000)]
+    root, day = scratch_path(spark, "reports"), dt.date(2026, 3, 1)
+    rows = {r.report_name: r.row_count for r in model.publish_reports(star_of(spark, visits), root, day).collect()}
+    assert rows["customer_spend_patterns"] == 1 and rows["traffic_conversion_trends"] == 0
+    nothing = build_star(valid_visits(current_visits(frame(spark, visits))).where("false"))
+    assert {r.row_count for r in model.publish_reports(nothing, root, day).collect()} == {0}
