@@ -12,6 +12,8 @@ from shopmetrics.session import ensure_checkpoint_dir
 
 #: ASCII white space, which separates words; and the signs that count as symbols.
 SPACE, SYMBOLS = " \t\n\x0b\f\r", "#*$%&|<>"
+#: What `word_statistics` adds.
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def word_statistics(docs: DataFrame, text: str) -> DataFrame:
@@ -57,42 +59,56 @@ def quality_rules(docs: DataFrame, text: str = "text", key: str = "doc_id", host
 
     base_failed: fewer than 50 words, or over half of them in repeated windows
     of three. A line is boilerplate where more than `max_documents` distinct
-    documents of its host hold it. Copies are no distinct documents: a document
-    is recognised by the smallest hash of its lines, which copies share.
-    `clean_text` is the text without boilerplate lines, `n_left_words` counts
-    its words, and a document with less than `min_left_percent` of its words
-    left is depleted. `kept` is true if neither rule rejects it.
+    documents of its host hold it; documents with the same set of lines are
+    copies and count once. `clean_text` is the text without boilerplate lines,
+    `n_left_words` counts its words, and a document with less than
+    `min_left_percent` of its words left is depleted. `kept` is true if neither
+    rule rejects it.
+
+    Near copies are distinct documents, so that a large group of them would lose
+    all its text. Therefore a frequent line of which most documents are depleted
+    stays in one of them, the same one for all lines that it holds: that document
+    keeps the group's text, and the others are depleted.
 
     A null text counts as empty; null hosts are one host. Repeated rows stay
-    and get the same results. Columns of these names are replaced. Lines are
-    counted before they are shuffled (a checkpoint keeps their hashes), and the frequent ones meet the lines that
+    and get the same results. Columns of these names are replaced. Texts are
+    measured once (a checkpoint keeps the statistics and the hashes of lines), and the frequent lines meet those that
     documents hold in a join that Spark can split where a line is very common.
     """
-    made = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text", "n_left_words", "kept")
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.drop(*(c for c in made if c not in (text, key, host)))
-    document = F.xxhash64(F.coalesce(F.col(key).cast("string"), F.lit("")), F.coalesce(text, F.lit("")))
-    hashes = F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda x: F.xxhash64(normalised(x)))
-    lines = (docs.select(document.alias("_document"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("_host"),
-                         F.array_distinct(hashes).alias("_hashes"))
-             .select("_document", "_host", F.array_min("_hashes").alias("_body"), F.explode("_hashes").alias("_line"))
-             .where(F.col("_line") != F.xxhash64(F.lit(""))).checkpoint())
-    frequent = lines.groupBy("_host", "_line").agg(F.count_distinct("_body").alias("_n")).where(F.col("_n") > max_documents)
-    held = (lines.join(frequent, ["_host", "_line"]).groupBy("_document").agg(F.collect_set("_line").alias("_boilerplate")))
-
-    cleaned = F.array_join(F.filter(F.split(F.coalesce(text, F.lit("")), "\n", -1),
-                                    lambda x: ~F.array_contains("_boilerplate", F.xxhash64(normalised(x)))), "\n")
-    removed = F.filter(F.split(F.coalesce(text, F.lit("")), "\n", -1),
-                       lambda x: F.array_contains("_boilerplate", F.xxhash64(normalised(x))))
+    docs = docs.drop(*(c for c in (*STATISTICS, "base_failed", "clean_text", "n_left_words", "kept") if c not in (text, key, host)))
+    as_text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    document = F.xxhash64(as_text(key), as_text(host), as_text(text))
+    lines_of = lambda c: F.split(F.coalesce(c, F.lit("")), "\n", -1)
+
+    measured = (
+        word_statistics(docs.select(document.alias("_document"), as_text(host).alias("_host"), F.col(text).alias("_body")), "_body")
+        .select("_document", *STATISTICS, ((F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).alias("base_failed"),
+                F.transform(lines_of("_body"), lambda x: F.xxhash64("_host", normalised(x))).alias("_hashes"),
+                F.transform(lines_of("_body"), lambda x: F.size(words_of(x))).alias("_sizes"), F.xxhash64("_host", F.lit("")).alias("_blank"))
+        .withColumn("_set", F.xxhash64(F.array_sort(F.array_remove(F.array_distinct("_hashes"), F.col("_blank"))))).drop("_blank").checkpoint())
+    lines = (measured.select("_document", "_set", "n_words", "base_failed", F.posexplode(F.arrays_zip("_hashes", "_sizes")).alias("at", "_held"))
+             .select("_document", "_set", "n_words", "base_failed", "at", F.col("_held._hashes").alias("line"), F.col("_held._sizes").alias("size"))
+             .where("size > 0"))
+    frequent = lines.groupBy("line").agg(F.count_distinct("_set").alias("n")).where(F.col("n") > max_documents)
+    held = (lines.join(frequent, "line").groupBy("_document", "_set", "n_words", "base_failed")
+            .agg(F.collect_set(F.struct("at", "line", "size", "n")).alias("_frequent")).checkpoint())
+
+    words_in = lambda found: F.aggregate(found, F.lit(0).cast("long"), lambda n, x: n + x["size"])
+    depleted = held.where(100 * (F.col("n_words") - words_in("_frequent")) < min_left_percent * F.col("n_words"))
+    staying = (depleted.select("_document", "_set", "base_failed", F.explode("_frequent").alias("_held")).groupBy("_held.line", "_held.n")
+               .agg(F.count_distinct("_set").alias("_depleted"), F.min(F.when(~F.col("base_failed"), F.col("_document"))).alias("_document"))
+               .where("2 * _depleted > n and _document is not null").groupBy("_document").agg(F.collect_set("line").alias("_staying")))
+    removed = F.filter("_frequent", lambda x: ~F.coalesce(F.array_contains("_staying", x["line"]), F.lit(False)))
+    removals = (held.select("_document", "_frequent").join(staying, "_document", "left")
+                .select("_document", F.transform(removed, lambda x: x["at"]).alias("_removed"), words_in(removed).alias("_removed_words")))
+
+    results = measured.select("_document", *STATISTICS, "base_failed").distinct().join(removals, "_document", "left")
+    cleaned = F.array_join(F.filter(lines_of(text), lambda x, i: ~F.array_contains("_removed", i)), "\n")
     return (
-        word_statistics(docs.withColumn("_document", document), text)
-        # A filter on `kept` stops at this column; below it, Spark would work out the statistics once for every use.
-        .withColumn("_row", F.monotonically_increasing_id())
-        .join(held, "_document", "left")
-        .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-        .withColumn("clean_text", F.when(F.col("_boilerplate").isNull(), F.col(text)).otherwise(cleaned))
-        .withColumn("n_left_words", F.when(F.col("_boilerplate").isNull(), F.col("n_words"))
-                    .otherwise(F.col("n_words") - F.size(words_of(F.array_join(removed, "\n")))))
-        .withColumn("kept", (F.col("_row") >= 0) & ~F.col("base_failed") & (100 * F.col("n_left_words") >= min_left_percent * F.col("n_words")))
-        .drop("_document", "_boilerplate", "_row")
+        docs.withColumn("_document", document).join(results, "_document")
+        .withColumn("clean_text", F.when(F.col("_removed").isNull(), F.col(text)).otherwise(cleaned))
+        .withColumn("n_left_words", F.col("n_words") - F.coalesce("_removed_words", F.lit(0)))
+        .withColumn("kept", ~F.col("base_failed") & (100 * F.col("n_left_words") >= min_left_percent * F.col("n_words")))
+        .drop("_document", "_removed", "_removed_words")
     )

@@ -97,6 +97,23 @@ def test_copies_do_not_make_boilerplate(documents):
     assert line_frequency.quality_rules(documents([text] * 50)).where("kept and n_left_words = 120").count() == 50
 
 
+def test_shared_lines_are_found_whatever_else_pages_share(documents):
+    shared = [prose(8) for _ in range(10)]
+    texts = ["\n".join([*shared, prose(60)]) for _ in range(25)]
+    rows = line_frequency.quality_rules(documents(texts)).collect()
+    assert [(r.clean_text, r.n_left_words, r.kept) for r in rows] == [(texts[r.doc_id].split("\n")[-1], 60, True) for r in rows]
+
+
+def test_near_copies_keep_one_document(documents):
+    shared, footer = [prose(8) for _ in range(20)], prose(8)
+    copies = ["\n".join([*(prose(8) if i == k % 20 else line for i, line in enumerate(shared)), footer]) for k in range(60)]
+    others = [prose(60) + "\n" + footer for _ in range(70)]
+    rows = line_frequency.quality_rules(documents(copies + others)).collect()
+    kept = [r for r in rows if r.kept and r.doc_id < 60]
+    assert [r.clean_text for r in kept] == [copies[r.doc_id].removesuffix("\n" + footer) for r in kept] and len(kept) == 1
+    assert all(r.kept and r.n_left_words == 60 for r in rows if r.doc_id >= 60)
+
+
 def test_fingerprints_estimate_similarity(spark):
     a = prose(400)
     rows = [(a, a), (a, edited(a, 20)), (a, prose(400)), (None, ""), ("", a), ("a b", "A b")]
