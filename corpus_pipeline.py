@@ -31,9 +31,11 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
+    """Keep one document of each near-duplicate group: one row of each key, and of each text among rows without a key."""
     dropped = chosen_path.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    left = docs.join(dropped, "doc_id", "left_anti").withColumn("_without_key", F.when(F.col("doc_id").isNull(), F.col("text")))
+    rows = left.groupBy("doc_id", "_without_key").agg(F.max(F.struct(*COLUMNS[1:])).alias("_row"))
+    return rows.select("doc_id", "_row.*").select(*COLUMNS)
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
