@@ -4,12 +4,13 @@ Documents are sets of word shingles. Trees branch them by minwise tokens, the
 smallest shingle hashes in fixed parts of the hash space: documents go on
 together where they chose the same token. Nodes that are still large branch
 again by further tokens; small ones are compared exhaustively on sketches, and
-what looks alike is confirmed on the full sets. Many independent trees leave
-hardly a similar pair that shares no small node.
+what looks alike is confirmed on the full sets. A pair can part at every level,
+so documents get more independent trees the deeper their nodes branch.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -24,9 +25,10 @@ from shopmetrics.llm.fingerprints import one_permutation_minima
 from shopmetrics.llm.texts import WordHashes, map_texts, mix, shingles
 from shopmetrics.session import ensure_checkpoint_dir, scratch_path
 
-#: Minwise tokens of a document, and the trees. At a similarity of 0.75 a pair stays together in a node's
-#: children with a probability of 0.8, so ten trees miss it once in 10 million times at one level of branching.
+#: Minwise tokens of a document, and the trees that every document has at least.
 TOKENS, TREES = 256, 10
+#: The share of the pairs at the similarity limit that meet in a small node of some tree, at any depth.
+RECALL = 0.999
 #: A node with more members branches again.
 SMALL_NODE = 2000
 #: In a node's first pass, members are compared with so many leaders.
@@ -50,9 +52,36 @@ def chosen(node: int, tokens: np.ndarray) -> np.ndarray:
     return np.stack(children, -1)
 
 
-def describe(docs: DataFrame, text: str, key: str) -> DataFrame:
+def trees_needed(level: int, similarity: float) -> int:
+    """How many trees a pair of this similarity needs to meet at a level of branching with a probability of `RECALL`."""
+    parted = 0.0
+    for _ in range(level):
+        one = 1 - similarity * (1 - parted)  # by one token, the pair parts here or further down
+        parted = (2 * one + one**2) / 3
+    return math.ceil(math.log(1 - RECALL) / math.log(parted)) if parted else 1
+
+
+def roots_of(trees: range) -> list[int]:
+    return mix(np.arange(trees.start + 1, trees.stop + 1, dtype=np.uint64)).tolist()
+
+
+def first_nodes(trees: range):
+    """An Arrow function from (id, sketch) to the documents' nodes at the first level of further trees."""
+    roots = roots_of(trees)
+
+    def run(batches):
+        for batch in batches:
+            ids, sketches = batch.column("id").to_numpy(), sketches_of(batch)
+            for root in roots:
+                nodes = chosen(root, sketches).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes.ravel()), pa.array(np.repeat(ids, nodes.shape[1]))], names=["node", "id"])
+
+    return run
+
+
+def describe(docs: DataFrame, text: str, key: str, trees: int) -> DataFrame:
     """Per row: the key, n_shingles, the set's digest, its sketch, and its nodes at the first level of each tree."""
-    roots = mix(np.arange(1, TREES + 1, dtype=np.uint64))
+    roots = roots_of(range(trees))
 
     def start():
         known = WordHashes()
@@ -68,7 +97,7 @@ def describe(docs: DataFrame, text: str, key: str) -> DataFrame:
                 minima = one_permutation_minima(own, TOKENS)
                 digests.append(xxhash.xxh3_128_digest(own.tobytes()))
                 sketches.append((mix(minima) & np.uint64(0xFFFF)).astype("<u2").tobytes())
-                nodes.append(np.concatenate([chosen(int(root), minima).ravel() for root in roots]).astype(np.int64))
+                nodes.append(np.concatenate([chosen(root, minima).ravel() for root in roots]).astype(np.int64))
             return (sizes, pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()),
                     pa.array(nodes, pa.list_(pa.int64())))
 
@@ -266,13 +295,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", pe
     `kept` marks the row that has it. Null and empty texts have no shingles and
     are linked with nothing. Rows that share a key are one document; a row
     without a key stands alone, with a null component, and is kept. Equal sets are merged first, so
-    that exact copies cost nothing further. Other columns are ignored.
+    that exact copies cost nothing further. Of the pairs right at the limit, a
+    share of `RECALL` is compared at least. Other columns are ignored.
     """
     spark, least = docs.sparkSession, percent / 100
     ensure_checkpoint_dir(spark)
     stored = lambda df, name: (df.write.parquet(path := scratch_path(spark, name)), spark.read.parquet(path))[1]
 
-    sets = stored(describe(docs, text, key).withColumnRenamed(key, "id"), "shingle-sets")
+    trees = max(TREES, trees_needed(1, least))
+    sets = stored(describe(docs, text, key, trees).withColumnRenamed(key, "id"), "shingle-sets")
     classes = sets.where("id is not null and digest is not null").groupBy("digest").agg(F.min("id").alias("id"))
     first = sets.join(classes, ["digest", "id"], "left_semi").dropDuplicates(["digest"]).select("id", "nodes", "sketch")
     members = first.select(F.explode("nodes").alias("node"), "id").distinct()
@@ -288,13 +319,25 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", pe
     links = stored(confirmed(tested, texts, percent), "links")
     labels = contract(links)
     own = members.join(labels, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
-    levels = []
-    while not levels or not own.isEmpty():
-        mixed = own.groupBy("node").agg(F.count("*").alias("size"), F.min("component").alias("low"),
-                                        F.max("component").alias("high")).where("low < high").select("node", "size")
-        levels.append(stored(sorted_nodes(own.join(mixed, "node"))
-                             .mapInArrow(exhaustively(least), "step long, node long, a long, b long"), "candidates"))
-        own = levels[-1].where(F.col("step") == CHILD).select("node", F.col("a").alias("id"), F.col("b").alias("component")).distinct()
+    levels, reached = [], []
+    while True:
+        level = 1
+        while level == 1 or not own.isEmpty():
+            reached.append((level, own.select("id")))
+            mixed = own.groupBy("node").agg(F.count("*").alias("size"), F.min("component").alias("low"),
+                                            F.max("component").alias("high")).where("low < high").select("node", "size")
+            levels.append(stored(sorted_nodes(own.join(mixed, "node"))
+                                 .mapInArrow(exhaustively(least), "step long, node long, a long, b long"), "candidates"))
+            own = levels[-1].where(F.col("step") == CHILD).select("node", F.col("a").alias("id"), F.col("b").alias("component")).distinct()
+            level += 1
+        # Two documents share no node deeper than either of them reaches, so only those in deep nodes need further trees.
+        needed = max(trees_needed(level, least) for level, _ in reached)
+        if needed <= trees:
+            break
+        deep = reduce(DataFrame.union, [ids for level, ids in reached if trees_needed(level, least) > trees]).distinct()
+        nodes = deep.join(sketches, "id").select("id", "sketch").mapInArrow(first_nodes(range(trees, needed)), "node long, id long")
+        own = stored(nodes.distinct().join(labels, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component")), "nodes")
+        trees = needed
     found = reduce(DataFrame.union, levels)
     pairs = found.where(F.col("step") == PAIR).select("a", "b").distinct().join(tested, ["a", "b"], "left_anti")
     dense = found.where(F.col("step") == DENSE).select("node", F.col("a").alias("id"), F.col("b").alias("component"))

@@ -66,6 +66,18 @@ def test_large_nodes_branch(documents, monkeypatch):
     assert all(r.component_id == r.doc_id % 20 for r in rows)
 
 
+def test_deep_nodes_get_more_trees(documents, monkeypatch):
+    """Pairs just above the limit, in a family that shares half of its text, so that nodes branch many times."""
+    for name, value in {"LEADERS": 1, "SMALL_NODE": 8, "TREES": 1}.items():
+        monkeypatch.setattr(chosen_path, name, value)
+    template = prose(200)
+    texts = [template + " " + prose(90) for _ in range(15)]
+    texts += [" ".join([*t.split()[:-36], prose(36)]) for t in texts]
+    assert all(0.75 <= len(sets(a) & sets(b)) / len(sets(a) | sets(b)) < 0.8 for a, b in zip(texts, texts[15:]))
+    rows = chosen_path.near_duplicates(documents(texts)).collect()
+    assert all(r.component_id == r.doc_id % 15 for r in rows)
+
+
 def test_near_duplicates_of_nothing_and_without_keys(documents):
     assert chosen_path.near_duplicates(documents(["x"]).where("false")).count() == 0
     row = chosen_path.near_duplicates(documents(["a b c", "a b c"]).withColumn("doc_id", F.lit(None).cast("long"))).first()
