@@ -16,8 +16,10 @@ from shopmetrics.llm import (
     byte_bpe,
     chosen_path,
     curve_packing,
+    host_paths,
     kernel_quality,
     line_frequency,
+    source_divergence,
     token_counts,
     warc,
 )
