@@ -88,3 +88,13 @@ def byte_level_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of each document, and which document of each group stays."""
     return chosen_path.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article in each web page."""
+    return host_paths.main_texts(table(spark, data_dir, "pages"))
+
+
+def source_term_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the vocabulary of each source differs from its language and from the other sources."""
+    return source_divergence.audit(table(spark, data_dir, "documents"))
