@@ -16,6 +16,9 @@ from shopmetrics.llm.texts import map_texts
 #: Contractions, words, numbers and other signs with the space before them, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Distinct pieces that a task remembers the ids of: about 100 MB.
+REMEMBERED = 300_000
+
 
 def read_ranks(path: str) -> list[bytes]:
     """Tokens by id, from lines of base64 token and rank."""
@@ -48,32 +51,46 @@ def token_offsets(text: bytes, ids: np.ndarray, lengths: np.ndarray) -> np.ndarr
     return np.cumsum(leads)[starts] - 1 if len(ids) else starts
 
 
+def shared_vocabulary(docs: DataFrame, rank_file: str, pattern: str):
+    """For the tasks: the tokenizer's definition, and the tokens by id (a vocabulary takes a few MB)."""
+    tokens = read_ranks(rank_file)
+    return docs.sparkSession.sparkContext.broadcast((tokenizer_of(tokens, pattern).to_str(), tokens))
+
+
+def bytes_of(ids: bytes | None, tokens: list[bytes]) -> bytes:
+    """What packed token ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
 def encode(docs: DataFrame, rank_file: str, text: str = "text", key: str = "doc_id", pattern: str = SPLIT_PATTERN,
-           offsets: bool = False) -> DataFrame:
+           offsets: bool = False, decoded: bool = False) -> DataFrame:
     """Per row of `docs`: the key and `ids`, the text's token ids packed as little-endian unsigned 32-bit integers.
 
     With `offsets`, also `starts`: per token, the character of the text in
-    which it starts. Special strings are ordinary text. Null and empty texts
-    have no ids; repeated rows stay; other columns are ignored. The split
-    pattern must keep a space that follows a non-space together with what comes after it.
+    which it starts. With `decoded`, also `bytes`, what the ids stand for, to
+    verify a vocabulary without a second pass. Special strings are ordinary
+    text. Null and empty texts have no ids; repeated rows stay; other columns
+    are ignored. The split pattern must keep a space that follows a non-space
+    together with what comes after it.
     """
-    tokens = read_ranks(rank_file)  # a vocabulary: a few MB
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (tokenizer_of(tokens, pattern).to_str(), np.array([len(t) for t in tokens])))
+    shared = shared_vocabulary(docs, rank_file, pattern)
 
     def start():
-        definition, lengths = shared.value
-        memo = piece_ids(definition, True, False)
+        definition, tokens = shared.value
+        memo = piece_ids(definition, True, False, REMEMBERED)
+        lengths = np.array([len(t) for t in tokens]) if offsets else None
 
         def work(values):
-            ids = [memo.of((v or b"").decode()) for v in values]
-            if not offsets:
-                return [ids]
-            return ids, [token_offsets(v or b"", np.frombuffer(i, "<u4"), lengths) for v, i in zip(values, ids, strict=True)]
+            made = [[memo.of((v or b"").decode()) for v in values]]
+            if offsets:
+                made.append([token_offsets(v or b"", np.frombuffer(i, "<u4"), lengths) for v, i in zip(values, made[0], strict=True)])
+            if decoded:
+                made.append([bytes_of(i, tokens) for i in made[0]])
+            return made
 
         return work
 
-    return map_texts(docs, text, [key], "ids binary" + ", starts array<long>" * offsets, start)
+    return map_texts(docs, text, [key], "ids binary" + ", starts array<long>" * offsets + ", bytes binary" * decoded, start)
 
 
 def decode(encoded: DataFrame, rank_file: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -88,7 +105,7 @@ def decode(encoded: DataFrame, rank_file: str, keep: Sequence[str] = ("doc_id",)
         tokens = shared.value
 
         def work(values):
-            decoded = [b"".join(map(tokens.__getitem__, np.frombuffer(v or b"", "<u4").tolist())) for v in values]
+            decoded = [bytes_of(v, tokens) for v in values]
             return decoded, [d.decode("utf-8", "replace") for d in decoded]
 
         return work

@@ -101,6 +101,6 @@ class PieceIds(dict):
 
 
 @lru_cache(maxsize=2)
-def piece_ids(definition: str, spaced: bool, lower: bool) -> PieceIds:
+def piece_ids(definition: str, spaced: bool, lower: bool, limit: int = 600_000) -> PieceIds:
     """One memo for each tokenizer definition in a worker process."""
-    return PieceIds(Tokenizer.from_str(definition), spaced, lower)
+    return PieceIds(Tokenizer.from_str(definition), spaced, lower, limit)

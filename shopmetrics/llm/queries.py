@@ -78,10 +78,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_level_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
-    ranks = vocabulary("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode(table(spark, data_dir, "documents"), ranks)
-    decoded = byte_bpe.decode(encoded, ranks, keep=("doc_id", "ids"))
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+    encoded = byte_bpe.encode(table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"), decoded=True)
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
 
 

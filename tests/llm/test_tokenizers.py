@@ -38,13 +38,13 @@ def test_encoding_equals_the_library_and_decodes(documents, texts):
     tokens = byte_bpe.read_ranks(path)
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
     texts = [t for t in texts if t is None or len(t) < 1000]
-    encoded = byte_bpe.encode(documents(texts), path, offsets=True)
+    encoded = byte_bpe.encode(documents(texts), path, offsets=True, decoded=True)
     for row in encoded.collect():
         text = texts[row.doc_id] or ""
         ids = library.encode_ordinary(text)
         assert list(struct.unpack(f"<{len(row.ids) // 4}I", row.ids)) == ids
         assert list(row.starts) == (library.decode_with_offsets(ids)[1] if ids else [])
-        assert "".join(byte_bpe.decode_stream([[i] for i in ids], tokens)) == text
+        assert "".join(byte_bpe.decode_stream([[i] for i in ids], tokens)) == text and row.bytes == text.encode()
     for row in byte_bpe.decode(encoded, path).collect():
         assert row.text == (texts[row.doc_id] or "") and row.bytes == row.text.encode()
 
