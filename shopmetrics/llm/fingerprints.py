@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from shopmetrics.llm.ranges import balanced_ranges, range_of
 from shopmetrics.llm.texts import WordHashes, mix, shingles
 
 
@@ -87,3 +90,60 @@ def fingerprint_columns(df: DataFrame, texts: Sequence[str], keep: Sequence[str]
                 names=schema.names)
 
     return df.select(*keep, *(df[t].alias(f"_text{i}") for i, t in enumerate(texts))).mapInArrow(run, schema)
+
+
+#: Rows that are Python objects at a time.
+ROWS_AT_ONCE = 200
+
+
+def compare_with_next(docs: DataFrame, edit: Callable[[str, str], str], text: str = "text", key: str = "doc_id", bins: int = 512,
+                      bits: int = 4, words: int = 5, range_bytes: int = 4 << 20) -> DataFrame:
+    """How the fingerprints of documents tell edited copies from other documents.
+
+    The next document is that with the next lower key (a long); the last one
+    is followed by the first. `edit(text, next text)` makes the copy. Per row of
+    `docs`: the key, `n_chars`, `edited_sha256` and `edited_fingerprint` of the
+    copy, `fingerprint`, and the estimated likeness to the copy and to the next
+    document, `near_edited` and `near_next`. Rows of one key come in the order
+    of their texts, those without a key last. Null texts are empty; repeated
+    rows stay; a single row follows itself; an empty table gives no rows; other
+    columns are ignored.
+
+    Key ranges are read in order, one text at a time, so that each text is
+    moved and fingerprinted once. A range ends with the first document of the
+    next one, which a table of the ranges names.
+    """
+    rows = docs.select(docs[key].cast("long").alias("key"), F.coalesce(docs[text].cast("string"), F.lit("")).alias("text"))
+    bounds, _ = balanced_ranges(rows.select("key", (F.octet_length("text") + 100).alias("size")), "key", "size", range_bytes)
+    rows = rows.withColumn("range", range_of(F.col("key"), bounds))
+    # At most one row per range; a single task puts them in order.
+    heads = rows.groupBy("range").agg(F.max("key").alias("head"))
+    down = Window.orderBy(F.desc("range"))
+    top = Window.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    heads = heads.select("head", F.coalesce(F.lag("range").over(down), F.last("range").over(top)).alias("to"))
+    firsts = (rows.join(F.broadcast(heads), F.col("key").eqNullSafe(F.col("head"))).groupBy("to").agg(F.min(F.struct("key", "text")).alias("row"))
+              .select("row.*", F.col("to").alias("range"), F.lit(False).alias("own")))
+    dealt = (rows.withColumn("own", F.lit(True)).unionByName(firsts).repartitionById(len(bounds), F.col("range"))
+             .sortWithinPartitions(F.desc("range"), F.desc("own"), F.desc_nulls_last("key"), "text"))
+    schema = StructType([StructField(key, LongType()), *StructType.fromDDL("n_chars long, edited_sha256 string, fingerprint string, "
+                                                               "edited_fingerprint string, near_edited double, near_next double").fields])
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+
+    def run(batches):
+        known, before = WordHashes(), None
+        print_of = lambda value: fingerprint(shingles(known.of(value.encode()), words), bins, bits)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                made = []
+                for name, value, own in zip(*(batch.column(c).slice(at, ROWS_AT_ONCE).to_pylist() for c in ("key", "text", "own")), strict=True):
+                    now = before[2] if before and before[1] == value else print_of(value)
+                    if before:
+                        copy = edit(before[1], value)
+                        changed = before[2] if copy == before[1] else now if copy == value else print_of(copy)
+                        made.append((before[0], len(before[1]), hashlib.sha256(copy.encode()).hexdigest(), before[2], changed,
+                                     likeness(before[2], changed, bits), likeness(before[2], now, bits)))
+                    before = (name, value, now) if own else None
+                if made:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*made, strict=True), kinds, strict=True)], names=schema.names)
+
+    return dealt.select("key", "text", "own").mapInArrow(run, schema)

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 FIRST_BITS, NEXT_BITS = 12, 8
 
 
-def balanced_ranges(df: DataFrame, key: str, weight: str, target: int) -> tuple[list[int], list[int]]:
+def balanced_ranges(df: DataFrame, key: str, weight: str, target: int, most: int = 20_000) -> tuple[list[int], list[int]]:
     """Lower bounds of ranges of the long column `key`, and the weight that lies before each.
 
-    Each range holds about `target` of the summed `weight`; only a single key
-    value can exceed it by much. The same rows always give the same ranges,
-    however Spark partitions them. The driver gets sums of cells, at most 256
-    for each heavy cell, so their number follows that of the ranges.
+    Each range holds about `target` of the summed `weight`, or more where that
+    would make over `most` ranges; only a single key value can exceed it by
+    much. The same rows always give the same ranges, however Spark partitions
+    them. The driver gets sums of cells, at most 256 for each heavy cell, so
+    `most` bounds them too. Heavy cells are joined as a table of that size.
     """
     low, high = df.agg(F.min(key), F.max(key)).first()
     if low is None:
@@ -28,11 +29,14 @@ def balanced_ranges(df: DataFrame, key: str, weight: str, target: int) -> tuple[
     while True:
         cell = F.shiftright(F.col(key) - F.lit(low), bits)
         found = part.where(F.col(key).isNotNull()).groupBy(cell.alias("cell")).agg(F.sum(weight).alias("weight")).collect()
+        if part is df:
+            target = max(target, sum(r.weight for r in found) // most)
         heavy = {r.cell for r in found if bits and r.weight > target / 4}
         cells += [(low + (r.cell << bits), r.weight) for r in found if r.cell not in heavy]
         if not heavy:
             break
-        part, bits = df.where(cell.isin(list(heavy))), max(0, bits - NEXT_BITS)
+        split = df.sparkSession.createDataFrame([(c,) for c in heavy], "_cell long")
+        part, bits = df.join(F.broadcast(split), cell == split["_cell"], "left_semi"), max(0, bits - NEXT_BITS)
     bounds, before, total, held = [], [], 0, target
     for start, weight_here in sorted(cells):
         if held + weight_here > target and held:

@@ -1,12 +1,16 @@
 """Document operators against brute force or held-out labels; all texts are made up for the tests."""
 
+import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shopmetrics.llm import backoff_lm, chosen_path, fingerprints, kernel_quality, line_frequency
+from shopmetrics.llm.ranges import balanced_ranges
+from shopmetrics.llm.texts import WordHashes, shingles
 
 PICK = random.Random(5)
 
@@ -136,6 +140,37 @@ def test_fingerprints_estimate_similarity(spark):
         assert (row.x_fingerprint == row.y_fingerprint) == (x == y)
 
 
+def test_edited_copies_follow_the_order_of_keys(documents):
+    edit = lambda text, following: text[: len(text) // 2] + following
+    a = prose(300)
+    texts = [a, edited(a, 10), prose(60), None, "", *[prose(n) for n in range(1, 60)], "word " * 30_000]
+    ids = [5, 5, None, 9, *range(100, 100 + len(texts) - 4)]
+    docs = documents(texts, ids)
+    order = sorted(zip(ids, (t or "" for t in texts), strict=True), key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+    print_of = lambda text: fingerprints.fingerprint(shingles(WordHashes().of(text.encode())), 512, 4)
+    expected = []
+    for (key, own), (_, following) in zip(order, [*order[1:], order[0]], strict=True):
+        copy = edit(own, following)
+        expected.append((key, len(own), hashlib.sha256(copy.encode()).hexdigest(), print_of(own), print_of(copy),
+                         fingerprints.likeness(print_of(own), print_of(copy), 4), fingerprints.likeness(print_of(own), print_of(following), 4)))
+    by_key = lambda r: (r[0] is None, r[0] or 0, r[1:])
+    for size in (300, 1 << 22):
+        made = fingerprints.compare_with_next(docs, edit, range_bytes=size).collect()
+        assert sorted(map(tuple, made), key=by_key) == sorted(expected, key=by_key)
+    assert fingerprints.compare_with_next(docs.where("false"), edit).count() == 0
+    assert fingerprints.compare_with_next(docs.where("doc_id = 9"), edit).first().near_next == 1
+
+
+def test_many_tiny_ranges_equal_brute_force(spark):
+    rows = spark.range(6000).selectExpr("id * id as key", "id % 7 + 1 as size")
+    bounds, before = balanced_ranges(rows, "key", "size", 8)
+    sizes = [i % 7 + 1 for i in range(6000)]
+    places = np.searchsorted(bounds, [i * i for i in range(6000)], "right") - 1
+    assert len(bounds) > 2000 and np.bincount(places, sizes).max() <= 8
+    assert before == [0, *np.cumsum(np.bincount(places, sizes, len(bounds)))[:-1]]
+    assert len(balanced_ranges(rows, "key", "size", 8, most=50)[0]) <= 100
+
+
 def test_automaton_learns_what_follows(documents):
     texts = [None, "", *["the cat sat on the mat"] * 30, *[prose(30) for _ in range(40)], "the cat sat on the mat", "mat the on sat cat the"]
     last = len(texts) - 1
