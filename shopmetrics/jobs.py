@@ -25,6 +25,8 @@ from shopmetrics.streaming import catalog as catalog_stream
 
 # Reporting date of the scheduled reports.
 AS_OF = _dt.date(2026, 3, 1)
+# Landing times up to which published star versions know the export; None is all of it.
+VERSION_TIMES = [_dt.datetime(2025, 7, 1), _dt.datetime(2025, 10, 1), _dt.datetime(2026, 1, 1), None]
 
 
 PAGES = schemas.PAGE_HIT_FIELDS
@@ -341,13 +343,18 @@ def catalog_quality_report(spark, data_dir):
 def build_star_schema(spark, data_dir, root=None):
     """Build and store the star; ``root`` defaults to a new folder under the checkpoint dir."""
     root = root or scratch_path(spark, "star")
-    return model.build_star_tables(read_export(spark, data_dir), root, f"{root}/_work/current_visits")
+    return model.build_star_tables(read_export(spark, data_dir), root)
+
+
+def publish_star_versions(spark, data_dir, root=None):
+    """The star as known at the start of three quarters and now, as readable versions, with what changed between them."""
+    return model.publish_versions(read_export(spark, data_dir), root or scratch_path(spark, "star-versions"), VERSION_TIMES)
 
 
 def publish_reports(spark, data_dir, root=None, as_of=AS_OF):
     """Build the star once, then store the five reports for ``as_of``."""
     root = root or scratch_path(spark, "reports")
-    model.build_star_tables(read_export(spark, data_dir), root, f"{root}/_work/current_visits")
+    model.build_star_tables(read_export(spark, data_dir), root)
     return model.publish_reports(model.read_star(spark, root), root, as_of)
 
 

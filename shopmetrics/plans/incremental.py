@@ -6,78 +6,54 @@ landing time (optionally up to ``until``):
 1. the rows are merged into the current-visit state (newest ``export_ts`` per
    visit wins; state partitioned by visit date), see
    ``streaming.visit_state``;
-2. for every visit date the batch touched, fact rows and per-day dimension
-   fragments are recomputed from the state and swapped in with dynamic
-   partition overwrite, so re-delivered visits replace their old fact rows;
+2. for every visit date the batch touched, old or new, fact rows and per-day
+   dimension fragments are recomputed from the state, so re-delivered visits
+   replace their old fact rows;
 3. each dimension is the distinct union of its per-day fragments (already
-   de-duplicated per day, so far smaller than the visits), replaced whole;
-4. the quarantine is rebuilt from the state's invalid-date partitions;
-5. a progress record with the batch number and landing time is written last.
+   de-duplicated per day, so far smaller than the visits);
+4. the quarantine is rebuilt from the state's visits without a valid date.
 
-A run that stops before step 5 is simply redone on restart: the state merge
-recognises rows already applied by that batch number, and steps 2-4 are
-recomputations.  No batch is lost or applied twice.
+All of it is published as one version, together with how far the export has
+been processed. A run that stops before leaves the version before it, and is
+redone on restart.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics import schemas
 from shopmetrics.functions.columns import ntz_lit, parse_visit_date, visit_date_is_valid
 from shopmetrics.operators import star as star_ops
-from shopmetrics.plans.model import DIM_TABLES, FACT_TABLES, MODEL_TABLES, QUARANTINE
+from shopmetrics.plans.model import DIM_TABLES, FACT_TABLES, QUARANTINE, row_counts
 from shopmetrics.sources import export as export_src
-from shopmetrics.sources import tables
+from shopmetrics.sources.tables import Tables
 from shopmetrics.streaming import visit_state
-from shopmetrics.streaming.visit_state import day_partitions, partition_day
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """A stored table, or None when it does not exist or holds no data file yet."""
-    if not tables.path_exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _no_visits(spark: SparkSession) -> DataFrame:
-    empty = spark.createDataFrame([], schemas.VISIT_EXPORT)
-    return export_src.valid_visits(export_src.current_visits(empty))
 
 
 class IncrementalStar:
     """Star tables under ``root`` refreshed batch by batch from the export."""
 
     def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.state = f"{self.root}/_state/current_visits"
-        self.progress = f"{self.root}/_state/progress"
-        self.fragments = f"{self.root}/_state/dim_fragments"
+        self.root = root
 
-    def last_progress(self, spark: SparkSession) -> tuple[int, object, int]:
+    def last_progress(self, spark: SparkSession) -> tuple[int, _dt.datetime | None, int]:
         """(last batch number, last processed landing time, rows seen of that time); (0, None, 0) before the first."""
-        if not tables.path_exists(spark, self.progress):
-            return 0, None, 0
-        stored = spark.read.schema("landed_until timestamp_ntz, last_rows long, batch long").parquet(self.progress)
-        row = stored.orderBy(F.col("batch").desc()).first()
-        return (row["batch"], row["landed_until"], row["last_rows"] or 0) if row else (0, None, 0)
+        notes = Tables(spark, self.root).notes
+        landed = notes.get("landed_until")
+        return notes.get("batch", 0), landed and _dt.datetime.fromisoformat(landed), notes.get("last_rows", 0)
 
     def refresh(self, export: DataFrame, until=None) -> int:
         """Process rows landed after the last run (and at or before ``until``).
 
         Returns the number of the batch processed (0 when nothing new landed).
         """
-        spark = export.sparkSession
-        batch_no, since, seen = self.last_progress(spark)
-        batch_no += 1
+        batch_no, since, seen = self.last_progress(export.sparkSession)
         rows = export
         if since is not None:
-            # Rows of the last landing time can still arrive; those seen before change nothing when merged again.
+            # Rows of the last landing time can still arrive; those seen before are left out of the delivered ones.
             rows = rows.where(F.col("export_ts") >= ntz_lit(since))
         if until is not None:
             rows = rows.where(F.col("export_ts") <= ntz_lit(until))
@@ -87,60 +63,28 @@ class IncrementalStar:
         last_rows = rows.where(F.col("export_ts") == ntz_lit(landed)).count()
         if landed == since and last_rows == seen:
             return 0
-        parts = visit_state.upsert_visits(rows, self.state, batch_no)
-        days = [d for d in map(partition_day, parts) if d]
-        if days:
-            self._refresh_days(spark, days)
-        self._rebuild_dimensions(spark)
-        self._rebuild_quarantine(spark)
-        record = spark.createDataFrame([(batch_no, landed, last_rows)], "batch long, landed_until timestamp_ntz, last_rows long")
-        tables.replace_partitions(record, self.progress, ["batch"])
-        return batch_no
-
-    def _valid(self, spark: SparkSession, days: list[str]) -> DataFrame:
-        state = visit_state.read_state(spark, self.state, day_partitions(days))
-        return (state.where(visit_date_is_valid("date"))
-                .withColumn("date_id", parse_visit_date("date")))
-
-    def _refresh_days(self, spark: SparkSession, days: list[str]) -> None:
-        valid = self._valid(spark, days).persist()
-        present = {str(r["date_id"]) for r in valid.select("date_id").distinct().collect()}
-        # Days whose visits all moved elsewhere (restated dates) lose their rows.
-        emptied = [f"{d[:4]}-{d[4:6]}-{d[6:]}" for d in days if f"{d[:4]}-{d[4:6]}-{d[6:]}" not in present]
+        store = Tables(export.sparkSession, self.root)
+        touched = visit_state.upsert_visits(store, rows)
+        self._refresh_days(store, touched)
+        for name in DIM_TABLES:
+            store.put(store.read(f"{name}_by_day").drop("_day").distinct(), name)
+        undated = store.read(visit_state.STATE, [visit_state.NO_DATE]).withColumn("date_valid", F.lit(False))
+        store.put(export_src.quarantine_invalid_visits(undated), QUARANTINE)
+        store.notes |= {"batch": batch_no + 1, "landed_until": landed.isoformat(), "last_rows": last_rows}
+        store.commit()
+        return batch_no + 1
+
+    def _refresh_days(self, store: Tables, touched: visit_state.Touched) -> None:
+        visits = store.read(visit_state.STATE, touched.parts).where(visit_date_is_valid("date"))
+        valid = visits.withColumn("date_id", parse_visit_date("date"))
         for name in FACT_TABLES:
-            fact = star_ops.BUILDERS[name](valid)
-            cols = [c for c in fact.columns if c != "date_id"] + ["date_id"]
-            tables.replace_partitions(fact.select(*cols), f"{self.root}/{name}", ["date_id"])
-            tables.retire_partitions(spark, f"{self.root}/{name}", "date_id", emptied)
+            store.put(star_ops.BUILDERS[name](valid), name, "date_id", touched.days)
         for name in DIM_TABLES:
             if name == "dim_date":
                 fragment = star_ops.dim_date(valid).withColumn("_day", F.col("date_id"))
             else:
                 fragment = star_ops.BUILDERS[name](valid.withColumn("_day", F.col("date_id")), keep=("_day",))
-            tables.replace_partitions(fragment, f"{self.fragments}/{name}", ["_day"])
-            tables.retire_partitions(spark, f"{self.fragments}/{name}", "_day", emptied)
-        valid.unpersist()
-
-    def _rebuild_dimensions(self, spark: SparkSession) -> None:
-        for name in DIM_TABLES:
-            fragments = _read_or_none(spark, f"{self.fragments}/{name}")
-            if fragments is None:
-                # No day has rows for this dimension yet: an empty table with its columns.
-                dim = star_ops.BUILDERS[name](_no_visits(spark))
-            else:
-                dim = fragments.drop("_day").distinct()
-            tables.replace_table(dim, self.root, name)
-
-    def _rebuild_quarantine(self, spark: SparkSession) -> None:
-        state = spark.read.parquet(self.state)
-        bad = state.where(~visit_date_is_valid("date")).select(
-            "fullVisitorId", "visitId", "export_ts", "date",
-            F.when(F.col("date").isNull(), "null_date").otherwise("invalid_date").alias("reason"))
-        tables.replace_table(bad, self.root, QUARANTINE)
+            store.put(fragment, f"{name}_by_day", "_day", touched.days)
 
     def summary(self, spark: SparkSession) -> DataFrame:
-        counts = []
-        for name in MODEL_TABLES:
-            table = _read_or_none(spark, f"{self.root}/{name}")
-            counts.append((name, 0 if table is None else table.count()))
-        return spark.createDataFrame(counts, "table_name string, row_count bigint")
+        return row_counts(Tables(spark, self.root))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.columns import as_date
+from shopmetrics.functions.columns import as_date, ntz_lit
 from shopmetrics.operators import star as star_ops
-from shopmetrics.session import ensure_checkpoint_dir
+from shopmetrics.session import ensure_checkpoint_dir, scratch_path
 from shopmetrics.sources import export as export_src
 from shopmetrics.sources import tables
 
@@ -17,111 +20,139 @@ QUARANTINE = "quarantine_invalid_visits"
 MODEL_TABLES = DIM_TABLES + FACT_TABLES + [QUARANTINE]
 
 
-def stage_current_visits(export: DataFrame, work_path: str) -> DataFrame:
-    """Resolve visit versions once and write them as a work table.
+def store_star(export: DataFrame, store: tables.Tables) -> None:
+    """Put the five dimensions, three facts and the quarantine into ``store``.
 
-    Every star table reads the current visits; writing them once (instead of
-    recomputing the de-duplication shuffle for each of nine outputs) also
-    cuts lineage, so a lost executor re-reads files rather than re-running it.
+    Every table reads the current visits; resolving them once into a work
+    folder (instead of repeating the de-duplication shuffle for each of nine
+    outputs) also cuts lineage, so a lost executor's work starts from files.
     """
-    export_src.current_visits(export).write.mode("overwrite").parquet(work_path)
-    return export.sparkSession.read.parquet(work_path)
+    spark = export.sparkSession
+    work = scratch_path(spark, "current-visits")
+    export_src.current_visits(export).write.parquet(work)
+    current = spark.read.schema(export_src.current_visits(export).schema).parquet(work)
+    valid = export_src.valid_visits(current)
+    for name, build in star_ops.BUILDERS.items():
+        store.put(build(valid), name, "date_id" if name in FACT_TABLES else None)
+    store.put(export_src.quarantine_invalid_visits(current), QUARANTINE)
+
 
+def row_counts(store: tables.Tables) -> DataFrame:
+    """Rows of each star table, as read back from storage."""
+    return union_all([store.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+                      for name in MODEL_TABLES])
 
-def cluster_by_date(fact: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Range-partition fact rows on (date_id, first column) before a date-partitioned write.
 
-    Each task then holds a contiguous run of days, so it writes a file for a
-    few days rather than for every day; the second key lets a heavy day
-    spread over several tasks.
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
+def build_star_tables(export: DataFrame, root: str) -> DataFrame:
+    """Build the nine star tables under ``root`` and publish them as one version.
+
+    Facts are partitioned by ``date_id``, so that later refreshes can replace
+    single days. Returns one row per table with its row count.
     """
-    spark = fact.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return fact.repartitionByRange(n, "date_id", fact.columns[0])
+    store = tables.Tables(export.sparkSession, root)
+    store_star(export, store)
+    store.commit()
+    return row_counts(store)
+
 
+def read_star(spark: SparkSession, root: str, version: int | None = None) -> star_ops.Star:
+    """The eight star tables of one stored version, the latest by default, for reports."""
+    store = tables.Tables(spark, root, version)
+    return star_ops.Star(**{name: store.read(name) for name in star_ops.Star.table_names()})
 
-def build_star_tables(export: DataFrame, root: str, work_path: str) -> DataFrame:
-    """Write the five dimensions, three facts and the quarantine under ``root``.
 
-    Each table is replaced atomically; facts are partitioned by ``date_id``
-    so that later refreshes can replace single days.  Returns one row per
-    table with its row count as read back after the write.
+def publish_versions(export: DataFrame, root: str, landed_before: list) -> DataFrame:
+    """Publish the star as it was known at several times, and what changed from one to the next.
+
+    ``landed_before`` lists landing times in order; None stands for all rows.
+    Each gives a version. Versions that an earlier run published are left as
+    they are, so a stopped run can be repeated. Returns :func:`version_changes`.
     """
     spark = export.sparkSession
-    current = stage_current_visits(export, work_path)
-    valid = export_src.valid_visits(current)
-    outputs = {name: build(valid) for name, build in star_ops.BUILDERS.items()}
-    outputs[QUARANTINE] = export_src.quarantine_invalid_visits(current)
-    counts = []
-    for name in MODEL_TABLES:
-        df, part = outputs[name], None
-        if name in FACT_TABLES:
-            df, part = cluster_by_date(df), ["date_id"]
-        tables.replace_table(df, root, name, part)
-        counts.append((name, tables.read_table(spark, root, name).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    for number, until in enumerate(landed_before, 1):
+        store = tables.Tables(spark, root)
+        if store.version < number:
+            store_star(export if until is None else export.where(F.col("export_ts") < ntz_lit(until)), store)
+            store.commit()
+    return version_changes(spark, root, len(landed_before))
+
 
+def version_changes(spark: SparkSession, root: str, last: int) -> DataFrame:
+    """Per version 1 to ``last`` and star table: its rows, and those added and removed since the version before.
 
-def read_star(spark: SparkSession, root: str) -> star_ops.Star:
-    """The eight stored star tables, for reports."""
-    return star_ops.Star(**{name: tables.read_table(spark, root, name)
-                            for name in star_ops.Star.table_names()})
+    Rows are compared whole, with NULL equal to NULL; repeats count.
+    """
+    stores, found = [tables.Tables(spark, root, n) for n in range(1, last + 1)], []
+    for name in MODEL_TABLES:
+        before = None
+        for store in stores:
+            now = store.read(name)
+            signed = now.withColumn("_change", F.lit(1))
+            if before is not None:
+                signed = signed.unionByName(before.withColumn("_change", F.lit(-1)))
+            change = signed.groupBy(*now.columns).agg(F.sum("_change").alias("change"), F.count_if(F.col("_change") > 0).alias("rows"))
+            total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
+            found.append(change.agg(total("rows").alias("row_count"), total(F.greatest("change", F.lit(0))).alias("added_rows"),
+                                    total(F.greatest(-F.col("change"), F.lit(0))).alias("removed_rows"))
+                         .select(F.lit(store.version).alias("version"), F.lit(name).alias("table_name"), "row_count", "added_rows", "removed_rows"))
+            before = now
+    return union_all(found)
 
 
 def refresh_fact_partitions(export: DataFrame, root: str, start, end) -> DataFrame:
     """Rebuild the three fact tables for visit dates in [start, end] only.
 
     The facts of those dates are recomputed from the current export and
-    written with dynamic partition overwrite, so other dates stay as they
-    are.  Returns rows per (table, date) in the range after the refresh.
+    published together; other dates stay as they are, and a date without
+    visits loses its rows. Returns rows per (table, date) in the range.
     """
     spark = export.sparkSession
     lo, hi = as_date(start), as_date(end)
-    valid = export_src.valid_visits(export_src.current_visits(export))
-    in_range = valid.where(F.col("date_id").between(F.lit(lo), F.lit(hi)))
-    base = root.rstrip("/")
-    out = None
+    valid = export_src.valid_visits(export_src.current_visits(export)).where(F.col("date_id").between(F.lit(lo), F.lit(hi)))
+    work = scratch_path(spark, "visits-in-range")
+    valid.write.parquet(work)
+    valid = spark.read.schema(valid.schema).parquet(work)
+    days = [lo + _dt.timedelta(days=n) for n in range((hi - lo).days + 1)]
+    store = tables.Tables(spark, root)
     for name in FACT_TABLES:
-        fresh = star_ops.BUILDERS[name](in_range)
-        # Partition columns go last, as Spark stores them.
-        cols = [c for c in fresh.columns if c != "date_id"] + ["date_id"]
-        tables.replace_partitions(fresh.select(*cols), f"{base}/{name}", ["date_id"])
-        counted = (spark.read.parquet(f"{base}/{name}")
-                   .where(F.col("date_id").between(F.lit(lo), F.lit(hi)))
-                   .groupBy("date_id").agg(F.count(F.lit(1)).alias("row_count"))
-                   .select(F.lit(name).alias("table_name"), "date_id", "row_count"))
-        out = counted if out is None else out.unionByName(counted)
-    return out
+        store.put(star_ops.BUILDERS[name](valid), name, "date_id", days)
+    store.commit()
+    return union_all([store.read(name, days).groupBy("date_id").agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias("table_name"), "date_id", "row_count") for name in FACT_TABLES])
+
+
+def report_frames(star: star_ops.Star, day) -> dict[str, DataFrame]:
+    """The five reports for one date."""
+    from shopmetrics.plans import churn, customers, engagement, products, traffic
+
+    return {
+        "customer_spend_patterns": customers.customer_spend_patterns(star, day),
+        "product_growth_trends": products.product_growth_trends(star, day),
+        "traffic_conversion_trends": traffic.traffic_conversion_trends(star, day),
+        "engagement_revenue_summary": engagement.engagement_revenue_summary(star, day),
+        "monthly_churn": churn.monthly_churn(star, day),
+    }
 
 
 def publish_reports(star: star_ops.Star, root: str, as_of) -> DataFrame:
-    """Run the five reports for ``as_of`` and store each under ``<root>/reports/<name>``.
+    """Run the five reports for ``as_of`` and publish them together under ``<root>/reports``.
 
     Each report table is partitioned by ``as_of``; a rerun for the same date
     replaces only that partition, and runs for other dates are kept.  A report
     without rows leaves none stored for its date.
     Returns one row per report with the row count of its stored partition.
     """
-    from shopmetrics.plans import churn, customers, engagement, products, traffic
-
     spark = star.fact_sessions.sparkSession
     ensure_checkpoint_dir(spark)
     day = as_date(as_of)
-    reports = {
-        "customer_spend_patterns": customers.customer_spend_patterns(star, day),
-        "product_growth_trends": products.product_growth_trends(star, day),
-        "traffic_conversion_trends": traffic.traffic_conversion_trends(star, day),
-        "engagement_revenue_summary": engagement.engagement_revenue_summary(star, day),
-        "monthly_churn": churn.monthly_churn(star, day),
-    }
-    base = root.rstrip("/")
-    counts = []
+    store = tables.Tables(spark, f"{root.rstrip('/')}/reports")
+    reports = report_frames(star, day)
     for name, df in reports.items():
-        path = f"{base}/reports/{name}"
-        dated = df.withColumn("as_of", F.lit(day)).checkpoint()
-        tables.replace_partitions(dated, path, ["as_of"])
-        if dated.isEmpty():
-            tables.retire_partitions(spark, path, "as_of", [day])
-        stored = spark.read.schema(dated.schema).parquet(path).where(F.col("as_of") == F.lit(day)).count()
-        counts.append((name, stored))
-    return spark.createDataFrame(counts, "report_name string, row_count bigint")
+        store.put(df.withColumn("as_of", F.lit(day)), name, "as_of", [day])
+    store.commit()
+    return union_all([store.read(name, [day]).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report_name"), "row_count")
+                      for name in reports])

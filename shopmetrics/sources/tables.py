@@ -1,114 +1,142 @@
-"""Stored tables: atomic whole-table replacement and date-partition replacement.
-
-Tables are Parquet folders under a root on any Hadoop file system.  A whole
-table is replaced by writing a complete new copy to a staging folder and then
-renaming folders, so readers see either the old or the new table, never a
-half-written one, and a run stopped midway leaves the old table in place.
-The replaced copy is moved aside under ``_replaced/`` (never deleted here).
+"""Stored tables that change together, in versions.
+
+A root folder holds Parquet data and one small manifest per version. The
+manifest names the data folders that make up each table, by partition value
+where a table has partitions. New data goes into new folders, which no reader
+knows of until the next manifest appears under its final name, in one rename.
+So readers always see one complete version of all tables; a run that stops
+before the rename changes nothing; and a later run can tell from the notes in
+the manifest what was done. Earlier versions stay readable. Nothing is deleted
+here: folders that no manifest in use names can be expired by the storage.
+
+One writer at a time may change a root.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+MANIFESTS = "_versions"
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """What a folder holds; nothing if it does not exist."""
     fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
 
 
-def _mkdirs(spark: SparkSession, path: str) -> None:
+def _read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
-    fs.mkdirs(p)
+    stream = fs.open(p)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
-def _has_data_files(spark: SparkSession, path: str) -> bool:
+def _publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a file appear whole under a name that is not taken yet."""
     fs, p = _fs(spark, path)
-    return any(st.getPath().getName().startswith("part-") for st in fs.listStatus(p))
-
-
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    if not fs.rename(s, d):
-        raise IOError(f"could not rename {src} to {dst}")
-
-
-def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as table ``<root>/<name>``, replacing any earlier contents atomically."""
-    spark = df.sparkSession
-    base = root.rstrip("/")
-    run = uuid.uuid4().hex[:12]
-    staging = f"{base}/_staging/{name}-{run}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    if not partition_by and not _has_data_files(spark, staging):
-        # No rows were written: leave one empty file so the table keeps its schema.
-        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(staging)
-    final = f"{base}/{name}"
-    if path_exists(spark, final):
-        _mkdirs(spark, f"{base}/_replaced")
-        _rename(spark, final, f"{base}/_replaced/{name}-{run}")
-    _rename(spark, staging, final)
-    return final
-
-
-def cluster_for_partitions(df: DataFrame, partition_by: list[str], partitions: int | None = None) -> DataFrame:
-    """Range-partition rows on the partition columns plus the first other column.
+    _, draft = _fs(spark, f"{path}.{uuid.uuid4().hex[:12]}.draft")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.exists(p) or not fs.rename(draft, p):
+        raise OSError(f"{path} was written by another run")
+
+
+def cluster_for_partitions(df: DataFrame, by: str) -> DataFrame:
+    """Range-partition rows on the partition column plus the first other column.
 
     Each task then writes files for a contiguous run of partition values
     instead of one file per value it happens to hold, and a large partition
     value still spreads over several tasks.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rest = [c for c in df.columns if c not in partition_by][:1]
-    return df.repartitionByRange(n, *partition_by, *rest)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(parts, by, *[c for c in df.columns if c != by][:1])
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str], cluster: bool = True) -> str:
-    """Overwrite only the partitions present in ``df``; other partitions stay.
+class Tables:
+    """The tables of one version, and changes to them that `commit` publishes together.
 
-    Uses Spark's dynamic partition overwrite: new files are staged and each
-    touched partition is swapped in when the write job commits.
+    `notes` is a small dictionary that is stored with the version, for
+    instance how far an input has been processed.
     """
-    if cluster:
-        df = cluster_for_partitions(df, partition_by)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-    return path
 
-
-def retire_partitions(spark: SparkSession, path: str, column: str, values) -> list[str]:
-    """Move partitions that should now be empty out of a table (into ``_retired/`` beside it).
-
-    Dynamic partition overwrite cannot write an empty partition, so a
-    partition whose last rows moved elsewhere is moved aside instead; like a
-    replaced table, it is kept, not deleted.
-    """
-    base = path.rstrip("/")
-    parent, name = base.rsplit("/", 1)
-    run = uuid.uuid4().hex[:12]
-    moved = []
-    for value in values:
-        part = f"{base}/{column}={value}"
-        if path_exists(spark, part):
-            target = f"{parent}/_retired/{name}"
-            _mkdirs(spark, target)
-            _rename(spark, part, f"{target}/{column}={value}-{run}")
-            moved.append(str(value))
-    return moved
-
-
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}")
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
+        self.spark, self.root = spark, root.rstrip("/")
+        known = [int(n.removesuffix(".json")) for n in _names(spark, f"{self.root}/{MANIFESTS}") if n[:-5].isdigit() and n.endswith(".json")]
+        self.version = max(known, default=0) if version is None else version
+        stored = json.loads(_read_text(spark, self._manifest(self.version))) if self.version else {"tables": {}, "notes": {}}
+        self.entries, self.notes = stored["tables"], stored["notes"]
+
+    def _manifest(self, version: int) -> str:
+        return f"{self.root}/{MANIFESTS}/{version:08d}.json"
+
+    def __contains__(self, name: str) -> bool:
+        return name in self.entries
+
+    def put(self, df: DataFrame, name: str, by: str | None = None, touched: Iterable | None = None) -> None:
+        """Write `df` as the table `name`, with a partition per value of `by`.
+
+        With `touched`, only the partitions of these values are replaced, or
+        removed where `df` has no rows for them; `df` must hold no others. The
+        values must be usable as folder names.
+        """
+        run = f"_run={uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{name}/{run}"
+        writer = cluster_for_partitions(df, by).write.partitionBy(by) if by else df.write
+        writer.parquet(path)
+        parts = dict.fromkeys([n for n in _names(self.spark, path) if n.startswith(f"{by}=")] if by else [""], run)
+        entry = self.entries.get(name, {"parts": {}, "sizes": {}})
+        if touched is not None:
+            replaced = {f"{by}={value}" for value in touched}
+            if unexpected := parts.keys() - replaced:
+                raise ValueError(f"{name} got rows for partitions that are not to be replaced: {sorted(unexpected)[:3]}")
+            parts = {part: old for part, old in entry["parts"].items() if part not in replaced} | parts
+        sizes = {**entry["sizes"], run: sum(r == run for r in parts.values())}
+        self.entries[name] = {"schema": df.schema.jsonValue(), "by": by, "parts": parts,
+                              "sizes": {r: n for r, n in sizes.items() if r in set(parts.values())}}
+
+    def read(self, name: str, only: Iterable | None = None) -> DataFrame:
+        """A table as of this version, with the changes made since; `only` these partitions of it."""
+        entry = self.entries[name]
+        schema, parts, by = StructType.fromJson(entry["schema"]), entry["parts"], entry["by"]
+        if only is not None:
+            wanted = {f"{by}={value}" for value in only}
+            parts = {part: run for part, run in parts.items() if part in wanted}
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        left = list(parts.values())
+        whole = {run for run in set(left) if left.count(run) == entry["sizes"][run]}
+        folders = sorted({run if run in whole else f"{run}/{part}" for part, run in parts.items()})
+        base = f"{self.root}/{name}"
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
+
+    def commit(self) -> int:
+        """Publish all changes as the next version, and return its number."""
+        _publish_text(self.spark, self._manifest(self.version + 1), json.dumps({"tables": self.entries, "notes": self.notes}))
+        self.version += 1
+        return self.version
+
+
+def replace_table(df: DataFrame, root: str, name: str, by: str | None = None) -> int:
+    """Store `df` as a table of its own version."""
+    store = Tables(df.sparkSession, root)
+    store.put(df, name, by)
+    return store.commit()
+
+
+def read_table(spark: SparkSession, root: str, name: str, version: int | None = None) -> DataFrame:
+    return Tables(spark, root, version).read(name)

@@ -1,17 +1,16 @@
 """Streaming catalogue ingest: validate, quarantine, decode and keep product state current.
 
-Each micro-batch of API responses is written under its epoch number, so a
-replayed batch overwrites its own output instead of adding to it:
-
-* ``documents/epoch=N``: every new fetch with its outcome; ``rejects/epoch=N``
-  the non-valid ones with their reason;
-* ``decoded/epoch=N``: typed product rows of the valid responses;
-* ``sightings/epoch=N`` and ``stores/epoch=N``: the product and store state
-  after batch N (the previous state merged with the batch).
-
-Fetches already seen in an earlier batch are dropped, so re-delivered
-responses have no effect.  The state is small (one row per store product),
-so each batch writes a full snapshot; readers take the newest epoch.
+Each micro-batch of API responses adds a partition to three tables:
+
+* ``documents``: every new fetch with its outcome;
+* ``rejects``: the non-valid ones with their reason;
+* ``decoded``: typed product rows of the valid responses;
+
+and updates the state of the products and stores in it, ``sightings`` and
+``stores``. The state is dealt over buckets by store, so that a batch rewrites
+only those of its stores. All tables and the number of the batch are published
+together: a batch that stopped midway left nothing, and one that the stream
+repeats is recognised. Fetches seen in an earlier batch have no effect.
 """
 
 from __future__ import annotations
@@ -22,7 +21,9 @@ from pyspark.sql import functions as F
 from shopmetrics import schemas
 from shopmetrics.plans import catalog as catalog_plans
 from shopmetrics.sources import catalog as catalog_src
-from shopmetrics.sources import tables
+from shopmetrics.sources.tables import Tables
+
+BUCKETS = 32
 
 
 def read_fetch_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,68 +33,40 @@ def read_fetch_stream(spark: SparkSession, folder: str, files_per_batch: int | N
     return reader.parquet(folder)
 
 
-def _before(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
-    if not tables.path_exists(spark, path):
-        return None
-    df = spark.read.parquet(path)
-    return df.where(F.col("epoch") < epoch)
-
-
-def _latest_snapshot(spark: SparkSession, path: str, epoch: int | None = None) -> DataFrame | None:
-    if not tables.path_exists(spark, path):
-        return None
-    df = spark.read.parquet(path)
-    if epoch is not None:
-        df = df.where(F.col("epoch") < epoch)
-    top = df.agg(F.max("epoch")).first()[0]
-    if top is None:
-        return None
-    return df.where(F.col("epoch") == top).drop("epoch")
-
-
 class CatalogStreamJob:
+    """``foreachBatch`` handler that keeps the catalogue tables under ``root`` current."""
+
     def __init__(self, root: str):
-        base = root.rstrip("/")
-        self.documents = f"{base}/documents"
-        self.rejects = f"{base}/rejects"
-        self.decoded = f"{base}/decoded"
-        self.sightings = f"{base}/sightings"
-        self.stores = f"{base}/stores"
+        self.root = root
 
     def next_batch(self, spark: SparkSession) -> int:
         """Number for a batch applied outside a stream: one past the newest stored."""
-        if not tables.path_exists(spark, self.documents):
-            return 0
-        top = spark.read.parquet(self.documents).agg(F.max("epoch")).first()[0]
-        return 0 if top is None else top + 1
-
-    def _write(self, df: DataFrame, path: str, epoch: int) -> None:
-        tables.replace_partitions(df.withColumn("epoch", F.lit(epoch).cast("long")), path, ["epoch"])
+        return Tables(spark, self.root).notes.get("batch", -1) + 1
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
+        store = Tables(batch.sparkSession, self.root)
+        if epoch_id <= store.notes.get("batch", -1):
+            return
         fetches = batch.dropDuplicates(["fetch_id"])
-        seen = _before(spark, self.documents, epoch_id)
-        if seen is not None:
-            fetches = fetches.join(seen.select("fetch_id"), "fetch_id", "left_anti")
-        fetches = fetches.checkpoint()
-        classified = catalog_src.classify_documents(fetches)
-        docs = classified.select("fetch_id", "url", "status", "fetched_at", "outcome", "element_count")
-        self._write(docs, self.documents, epoch_id)
-        self._write(classified.where(F.col("outcome") != "valid")
-                    .select("fetch_id", "url", "status", "fetched_at", "outcome", "body"),
-                    self.rejects, epoch_id)
-        decoded = catalog_src.decode_responses(fetches)
-        self._write(decoded, self.decoded, epoch_id)
-        valid = classified.where(F.col("outcome") == "valid")
-        batch_sightings = catalog_plans.product_sightings(decoded)
-        batch_stores = catalog_plans.latest_valid_fetch(valid)
-        prev_s = _latest_snapshot(spark, self.sightings, epoch_id)
-        prev_t = _latest_snapshot(spark, self.stores, epoch_id)
-        sightings = batch_sightings if prev_s is None else catalog_plans.merge_sightings(prev_s, batch_sightings)
-        stores = batch_stores if prev_t is None else catalog_plans.merge_stores(prev_t, batch_stores)
-        self._write(sightings, self.sightings, epoch_id)
-        self._write(stores, self.stores, epoch_id)
+        if "documents" in store:
+            fetches = fetches.join(store.read("documents").select("fetch_id"), "fetch_id", "left_anti")
+        classified = catalog_src.classify_documents(fetches).checkpoint()
+        valid, known = classified.where("outcome = 'valid'"), ["fetch_id", "url", "status", "fetched_at"]
+        decoded = catalog_src.decode_responses(classified.select(*fetches.columns)).checkpoint()
+        added = {"documents": classified.select(*known, "outcome", "element_count"),
+                 "rejects": classified.where("outcome <> 'valid'").select(*known, "outcome", "body"), "decoded": decoded}
+        for name, rows in added.items():
+            store.put(rows.withColumn("epoch", F.lit(epoch_id).cast("long")), name, "epoch", [epoch_id])
+
+        bucket = F.pmod(F.xxhash64("url"), F.lit(BUCKETS)).cast("int")
+        touched = [r.bucket for r in valid.select(bucket.alias("bucket")).distinct().collect()]
+        for name, rows, merge in (("sightings", catalog_plans.product_sightings(decoded), catalog_plans.merge_sightings),
+                                  ("stores", catalog_plans.latest_valid_fetch(valid), catalog_plans.merge_stores)):
+            if name in store:
+                rows = merge(store.read(name, touched).drop("bucket"), rows)
+            store.put(rows.withColumn("bucket", bucket), name, "bucket", touched)
+        store.notes["batch"] = epoch_id
+        store.commit()
 
 
 def run_catalog_stream(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
@@ -107,14 +80,13 @@ def run_catalog_stream(stream: DataFrame, root: str, checkpoint: str, available_
 
 def final_product_state(spark: SparkSession, job: CatalogStreamJob) -> DataFrame:
     """Current product state (the shape of ``catalog_latest_products``)."""
-    sightings = _latest_snapshot(spark, job.sightings)
-    stores = _latest_snapshot(spark, job.stores)
-    return catalog_plans.latest_products(sightings, stores)
+    store = Tables(spark, job.root)
+    return catalog_plans.latest_products(*(store.read(name).drop("bucket") for name in ("sightings", "stores")))
 
 
 def final_decoded(spark: SparkSession, job: CatalogStreamJob) -> DataFrame:
-    return spark.read.parquet(job.decoded).drop("epoch")
+    return Tables(spark, job.root).read("decoded").drop("epoch")
 
 
 def final_rejects(spark: SparkSession, job: CatalogStreamJob) -> DataFrame:
-    return spark.read.parquet(job.rejects).drop("epoch")
+    return Tables(spark, job.root).read("rejects").drop("epoch")

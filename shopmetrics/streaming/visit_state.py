@@ -1,143 +1,89 @@
-"""Current-visit state kept up to date from a stream of export rows.
-
-Each micro-batch is merged into a Parquet state table partitioned by the
-raw visit ``date`` (``foreachBatch``).  Only partitions holding a touched
-visit are rewritten: the batch's dates, plus the dates of the versions it
-replaces (a restatement may move a visit to another day).  The newest
-``export_ts`` wins, so the final state does not depend on the order in which
-rows arrive; rows of any lateness are accepted.
-
-Every state row records the last micro-batch (epoch) that changed it.  When a
-batch is replayed after a failure, rows already stamped with its epoch are
-kept as they are, so counts are never added twice.
+"""Current-visit state kept up to date from batches of export rows.
+
+The state is a table with a partition per visit date and one for visits
+without a valid date. A batch rewrites only the partitions that hold one of
+its visits: the batch's dates, and the dates of the versions that it replaces
+(a restatement may move a visit to another day). The newest ``export_ts``
+wins, so the final state does not depend on the order in which rows arrive;
+rows of any lateness are accepted.
+
+State, derived tables and the number of the batch are published together (see
+``sources.tables``). A batch that stopped midway has changed nothing, and one
+that was published is recognised by its number, so none is applied in part or
+twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as _dt
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmetrics import schemas
-from shopmetrics.functions.columns import visit_date_is_valid
-from shopmetrics.sources import tables
+from shopmetrics.functions.columns import epoch_seconds_ntz, visit_date_is_valid
 from shopmetrics.sources.export import VISIT_KEY
+from shopmetrics.sources.tables import Tables
 
+STATE = "current_visits"
 PART = "part_date"
+NO_DATE = "none"
 _EXPORT_COLUMNS = [f.name for f in schemas.VISIT_EXPORT.fields]
 
 
-def _partition_value(date_col) -> F.Column:
-    """State partition of a visit: ``d`` + its raw date text, one bucket for NULL.
-
-    The prefix keeps the partition value text when Spark infers partition
-    column types on read.
-    """
-    return F.coalesce(F.concat(F.lit("d"), date_col), F.lit("null"))
-
-
-def partition_day(part: str) -> str | None:
-    """The ``yyyyMMdd`` text of a state partition, or None for other values."""
-    if part and part.startswith("d") and len(part) == 9 and part[1:].isdigit():
-        return part[1:]
-    return None
-
-
-def summarise_batch(batch: DataFrame, epoch: int) -> DataFrame:
-    """Per visit in the batch: its newest row, the landing times seen and the row count."""
-    ordered = Window.partitionBy(*VISIT_KEY).orderBy(F.col("export_ts").desc())
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = (batch.select(*_EXPORT_COLUMNS)
-              .withColumn("_rn", F.row_number().over(ordered))
-              .withColumn("seen_ts", F.collect_set("export_ts").over(whole))
-              .withColumn("delivered_rows", F.count(F.lit(1)).over(whole)))
-    return (ranked.where(F.col("_rn") == 1).drop("_rn")
-            .withColumn("epoch", F.lit(epoch).cast("long"))
-            .withColumn(PART, _partition_value(F.col("date"))))
-
-
-def _merge(old: DataFrame, new: DataFrame, epoch: int) -> DataFrame:
-    """Combine stored and batch rows of the same visits."""
-    replayed = old.where(F.col("epoch") >= epoch)
-    fresh_old = old.where(F.col("epoch") < epoch)
-    new = new.join(replayed.select(*VISIT_KEY), VISIT_KEY, "left_anti")
-    both = fresh_old.unionByName(new)
-    w = Window.partitionBy(*VISIT_KEY).orderBy(F.col("export_ts").desc(), F.col("epoch").desc())
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    merged = (both.withColumn("_rn", F.row_number().over(w))
-              .withColumn("_seen", F.array_distinct(F.flatten(F.collect_list("seen_ts").over(whole))))
-              .withColumn("_rows", F.sum("delivered_rows").over(whole))
-              .withColumn("_epoch", F.max("epoch").over(whole))
-              .where(F.col("_rn") == 1)
-              .drop("_rn", "seen_ts", "delivered_rows", "epoch")
-              .withColumnRenamed("_seen", "seen_ts").withColumnRenamed("_rows", "delivered_rows")
-              .withColumnRenamed("_epoch", "epoch"))
-    return merged.unionByName(replayed)
-
-
-def upsert_visits(batch: DataFrame, state_path: str, epoch: int) -> list[str]:
-    """Merge one micro-batch into the state; returns the partitions rewritten.
-
-    The batch summary is reused several times, so it is persisted (the
-    micro-batch itself can be re-read if an executor is lost).  The new
-    partitions are computed from the stored ones and written with dynamic
-    partition overwrite, whose staged files replace each touched partition
-    only when the write commits.
-    """
-    spark = batch.sparkSession
-    new = summarise_batch(batch, epoch).persist()
-    try:
-        if tables.path_exists(spark, state_path):
-            state = spark.read.parquet(state_path)
-            old = state.join(new.select(*VISIT_KEY), VISIT_KEY, "left_semi")
-            touched = new.select(PART).union(old.select(PART)).distinct()
-            merged = _merge(old, new.select(*state.columns), epoch)
-            keep = (state.join(touched, PART, "left_semi")
-                    .join(new.select(*VISIT_KEY), VISIT_KEY, "left_anti"))
-            out = keep.unionByName(merged)
-        else:
-            out = new
-            touched = new.select(PART).distinct()
-        parts = [r[PART] for r in touched.collect()]  # one row per touched day
-        cols = [c for c in out.columns if c != PART] + [PART]
-        out = out.select(*cols).persist()
-        kept = {r[PART] for r in out.select(PART).distinct().collect()}
-        tables.replace_partitions(out, state_path, [PART])
-        # A restatement can move a day's only visit to another day.
-        tables.retire_partitions(spark, state_path, PART, [p for p in parts if p not in kept])
-        out.unpersist()
-    finally:
-        new.unpersist()
-    return parts
+@dataclass(frozen=True)
+class Touched:
+    """What a batch changed: partitions of the state, and the UTC days on which its visits start or started."""
 
+    parts: list[str]
+    utc_days: list[_dt.date]
 
-def read_state(spark: SparkSession, state_path: str, partitions: list[str] | None = None) -> DataFrame:
-    """The stored state, optionally restricted to some date partitions."""
-    state = spark.read.parquet(state_path)
-    if partitions is not None:
-        state = state.where(F.col(PART).isin(partitions))
-    return state
+    @property
+    def days(self) -> list[_dt.date]:
+        """The visit dates among the partitions."""
+        return [_dt.date.fromisoformat(p[1:]) for p in self.parts if p != NO_DATE]
 
 
-def state_as_current_visits(state: DataFrame) -> DataFrame:
-    """Stored state in the shape of the batch current-visit summary."""
-    return state.select(*VISIT_KEY, "export_ts", F.size("seen_ts").cast("long").alias("version_count"),
-                        "delivered_rows", visit_date_is_valid("date").alias("date_valid"))
+def _partition_value() -> F.Column:
+    """``d2025-03-04`` for a valid visit date, so that the value stays text wherever it is read; else ``none``."""
+    day = F.concat(F.lit("d"), F.substring("date", 1, 4), F.lit("-"), F.substring("date", 5, 2), F.lit("-"), F.substring("date", 7, 2))
+    return F.when(visit_date_is_valid("date"), day).otherwise(NO_DATE)
 
 
-def neighbour_dates(days_text: list[str], days: int = 1) -> list[str]:
-    """``yyyyMMdd`` days within ``days`` of the given ones (plus themselves)."""
-    import datetime as _dt
+def _latest(rows: DataFrame) -> DataFrame:
+    """Per visit its newest row, with all landing times seen and the number of delivered rows."""
+    newest = Window.partitionBy(*VISIT_KEY).orderBy(F.col("export_ts").desc())
+    whole = newest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (rows.withColumn("_place", F.row_number().over(newest))
+            .withColumn("seen_ts", F.array_distinct(F.flatten(F.collect_list("seen_ts").over(whole))))
+            .withColumn("delivered_rows", F.sum("delivered_rows").over(whole))
+            .where("_place = 1").drop("_place"))
 
-    out = set()
-    for p in days_text:
-        try:
-            d = _dt.datetime.strptime(p, "%Y%m%d").date()
-        except (TypeError, ValueError):
-            continue
-        for k in range(-days, days + 1):
-            out.add((d + _dt.timedelta(days=k)).strftime("%Y%m%d"))
-    return sorted(out)
+
+def upsert_visits(store: Tables, batch: DataFrame) -> Touched:
+    """Merge a batch into the state; the change is published when ``store`` is committed."""
+    rows = (batch.select(*_EXPORT_COLUMNS).withColumn("seen_ts", F.array("export_ts")).withColumn("delivered_rows", F.lit(1).cast("long")))
+    new = _latest(rows).withColumn(PART, _partition_value()).persist()
+    utc_day = F.to_date(epoch_seconds_ntz("visitStartTime")).alias("utc_day")
+    try:
+        places = new.select(PART, utc_day)
+        if STATE in store:
+            # Keys, day and start are all that is read of the whole state.
+            old = store.read(STATE).select(*VISIT_KEY, PART, "visitStartTime").join(new.select(*VISIT_KEY), VISIT_KEY, "left_semi")
+            places = places.union(old.select(PART, utc_day))
+        found = places.distinct().collect()  # calendar days
+        touched = Touched(sorted({r[PART] for r in found}), sorted({r.utc_day for r in found}))
+        merged = new
+        if STATE in store:
+            merged = _latest(store.read(STATE, touched.parts).unionByName(new)).withColumn(PART, _partition_value())
+        store.put(merged, STATE, PART, touched.parts)
+    finally:
+        new.unpersist()
+    return touched
 
 
-def day_partitions(days_text: list[str]) -> list[str]:
-    return ["d" + d for d in days_text]
+def state_as_current_visits(state: DataFrame) -> DataFrame:
+    """Stored state in the shape of the batch current-visit summary."""
+    return state.select(*VISIT_KEY, "export_ts", F.size("seen_ts").cast("long").alias("version_count"),
+                        "delivered_rows", visit_date_is_valid("date").alias("date_valid"))

@@ -3,22 +3,26 @@
 The export arrives as a stream of landed rows (any streaming source with the
 export schema, e.g. a landing folder of Parquet files).  ``foreachBatch``
 merges each micro-batch into the current-visit state and then refreshes the
-derived tables for the days the batch touched, so late rows and
-restatements correct earlier results.  Progress is tracked by the stream's
-checkpoint; a restart resumes after the last committed batch.
+derived tables for the days the batch touched, so late rows and restatements
+correct earlier results.  All tables of a batch and its number are published
+together; a batch that the stream repeats after a restart is recognised.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmetrics import schemas
-from shopmetrics.functions.columns import epoch_seconds_ntz, micros_sum, parse_visit_date
+from shopmetrics.functions.columns import epoch_seconds_ntz, micros_sum, parse_visit_date, visit_date_is_valid
 from shopmetrics.plans import site
-from shopmetrics.sources import tables
+from shopmetrics.sources.tables import Tables
 from shopmetrics.streaming import visit_state
-from shopmetrics.streaming.visit_state import day_partitions, neighbour_dates, partition_day
+
+EPOCH = _dt.date(1970, 1, 1)
+KPIS, HOURLY = "daily_site_kpis", "hourly_channel_traffic"
 
 
 def read_landing_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -29,33 +33,14 @@ def read_landing_stream(spark: SparkSession, folder: str, files_per_batch: int |
     return reader.parquet(folder)
 
 
-def _iso(day: str) -> str:
-    return f"{day[:4]}-{day[4:6]}-{day[6:]}"
-
-
-def _retire_missing(spark: SparkSession, path: str, column: str, wanted: list[str], present: set) -> None:
-    """Move aside output partitions of recomputed days that now have no rows."""
-    if tables.path_exists(spark, path):
-        tables.retire_partitions(spark, path, column, [d for d in wanted if d not in present])
-
-
 def _valid(state: DataFrame) -> DataFrame:
-    return state.where(F.col("date").rlike("^[0-9]{8}$")).withColumn("date_id", parse_visit_date("date")) \
-        .where(F.col("date_id").isNotNull())
+    return state.where(visit_date_is_valid("date")).withColumn("date_id", parse_visit_date("date"))
 
 
-def refresh_daily_kpis(spark: SparkSession, state_path: str, parts: list[str], out_path: str) -> None:
+def refresh_daily_kpis(store: Tables, touched: visit_state.Touched) -> None:
     """Recompute the KPIs of the touched visit dates and replace those days."""
-    days = [d for d in map(partition_day, parts) if d]
-    if not days:
-        return
-    visits = _valid(visit_state.read_state(spark, state_path, day_partitions(days)))
-    kpis = site.daily_site_kpis(visits).persist()
-    tables.replace_partitions(kpis.select(*[c for c in kpis.columns if c != "date_id"], "date_id"),
-                              out_path, ["date_id"])
-    _retire_missing(spark, out_path, "date_id", [_iso(d) for d in days],
-                    {str(r["date_id"]) for r in kpis.select("date_id").collect()})
-    kpis.unpersist()
+    visits = _valid(store.read(visit_state.STATE, touched.parts))
+    store.put(site.daily_site_kpis(visits), KPIS, "date_id", touched.days)
 
 
 def hourly_channel_traffic(visits: DataFrame) -> DataFrame:
@@ -69,45 +54,37 @@ def hourly_channel_traffic(visits: DataFrame) -> DataFrame:
     return g
 
 
-def refresh_hourly_traffic(spark: SparkSession, state_path: str, parts: list[str], out_path: str) -> None:
-    """Recompute every hour of the UTC days the touched visits fall on.
+def refresh_hourly_traffic(store: Tables, touched: visit_state.Touched) -> None:
+    """Recompute every hour of the UTC days on which the touched visits start or started.
 
-    A reporting-zone day spans two UTC days, so the neighbouring partitions
-    are read to see every visit of each affected UTC day.
+    All visits of these days count, whatever their visit date. The start times
+    also bound what the scan reads, since a partition's files cover few days.
     """
-    days = [d for d in map(partition_day, parts) if d]
-    if not days:
-        return
-    utc_days = neighbour_dates(days, 1)
-    visits = _valid(visit_state.read_state(spark, state_path, day_partitions(neighbour_dates(utc_days, 1))))
-    utc_day = F.to_date(epoch_seconds_ntz("visitStartTime"))
-    wanted = [F.to_date(F.lit(d), "yyyyMMdd") for d in utc_days]
-    visits = visits.where(utc_day.isin(*wanted))
-    hourly = hourly_channel_traffic(visits).withColumn("utc_date", F.to_date("hour_start")).persist()
-    tables.replace_partitions(hourly, out_path, ["utc_date"])
-    _retire_missing(spark, out_path, "utc_date", [_iso(d) for d in utc_days],
-                    {str(r["utc_date"]) for r in hourly.select("utc_date").distinct().collect()})
-    hourly.unpersist()
+    started = F.to_date(epoch_seconds_ntz("visitStartTime"))
+    visits = _valid(store.read(visit_state.STATE)).where(started.isin(touched.utc_days))
+    if touched.utc_days:
+        seconds = [(day - EPOCH).days * 86_400 for day in (touched.utc_days[0], touched.utc_days[-1])]
+        visits = visits.where(F.col("visitStartTime").between(seconds[0], seconds[1] + 86_399))
+    hourly = hourly_channel_traffic(visits).withColumn("utc_date", F.to_date("hour_start"))
+    store.put(hourly, HOURLY, "utc_date", touched.utc_days)
 
 
 class VisitStreamJob:
-    """``foreachBatch`` handler: merge visits, then refresh the requested outputs."""
+    """``foreachBatch`` handler: merge visits, refresh the requested outputs, publish them together."""
 
     def __init__(self, root: str, daily_kpis: bool = False, hourly_traffic: bool = False):
-        base = root.rstrip("/")
-        self.state_path = f"{base}/current_visits"
-        self.kpi_path = f"{base}/daily_site_kpis" if daily_kpis else None
-        self.hourly_path = f"{base}/hourly_channel_traffic" if hourly_traffic else None
+        self.root = root
+        self.refreshes = [refresh_daily_kpis] * daily_kpis + [refresh_hourly_traffic] * hourly_traffic
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch.isEmpty():
+        store = Tables(batch.sparkSession, self.root)
+        if epoch_id <= store.notes.get("batch", -1):
             return
-        parts = visit_state.upsert_visits(batch, self.state_path, epoch_id)
-        if self.kpi_path:
-            refresh_daily_kpis(spark, self.state_path, parts, self.kpi_path)
-        if self.hourly_path:
-            refresh_hourly_traffic(spark, self.state_path, parts, self.hourly_path)
+        touched = visit_state.upsert_visits(store, batch)
+        for refresh in self.refreshes:
+            refresh(store, touched)
+        store.notes["batch"] = epoch_id
+        store.commit()
 
 
 def run_visit_stream(stream: DataFrame, root: str, checkpoint: str, daily_kpis: bool = False,
@@ -115,7 +92,7 @@ def run_visit_stream(stream: DataFrame, root: str, checkpoint: str, daily_kpis:
     """Run the visit stream into tables under ``root``.
 
     With ``available_now`` the query processes everything landed so far and
-    stops (returns the handler with its table paths); otherwise it keeps
+    stops (returns the handler, which names the root); otherwise it keeps
     running and the started query is returned.  Rerunning with the same
     ``checkpoint`` resumes after the last committed micro-batch.
     """
@@ -128,15 +105,12 @@ def run_visit_stream(stream: DataFrame, root: str, checkpoint: str, daily_kpis:
 
 
 def final_current_visits(spark: SparkSession, job: VisitStreamJob) -> DataFrame:
-    return visit_state.state_as_current_visits(spark.read.parquet(job.state_path))
+    return visit_state.state_as_current_visits(Tables(spark, job.root).read(visit_state.STATE))
 
 
 def final_daily_kpis(spark: SparkSession, job: VisitStreamJob) -> DataFrame:
-    kpis = spark.read.parquet(job.kpi_path)
-    return kpis.select("date_id", "sessions", "users", "new_sessions", "pageviews", "bounces",
-                       "transactions", "revenue")
+    return Tables(spark, job.root).read(KPIS)
 
 
 def final_hourly_traffic(spark: SparkSession, job: VisitStreamJob) -> DataFrame:
-    return spark.read.parquet(job.hourly_path).select(
-        "hour_start", "source", "medium", "sessions", "converting_sessions", "revenue")
+    return Tables(spark, job.root).read(HOURLY).drop("utc_date")
