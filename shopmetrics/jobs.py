@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shopmetrics import schemas
 from shopmetrics.operators import series, star as star_ops
 from shopmetrics.plans import catalog as catalog_plans
-from shopmetrics.plans import (approx, attribution, churn, customers, engagement, model, paths, products, quality,
-                               sample, shopping, site, traffic)
+from shopmetrics.plans import (approx, attribution, churn, customers, engagement, model, paths, products, profiles,
+                               quality, retention, revisions, sample, shopping, site, traffic)
 from shopmetrics.plans import models as ml
 from shopmetrics.session import scratch_path, table_path
 from shopmetrics.sources import catalog as catalog_src
@@ -351,6 +351,16 @@ def publish_star_versions(spark, data_dir, root=None):
     return model.publish_versions(read_export(spark, data_dir), root or scratch_path(spark, "star-versions"), VERSION_TIMES)
 
 
+def expire_old_visitors(spark, data_dir, root=None, as_of=AS_OF, months=13):
+    """Delete visitors without a visit in the ``months`` before ``as_of`` from a stored export and its star."""
+    store = tables.Tables(spark, root or scratch_path(spark, "retention"))
+    if retention.EXPORT not in store:
+        retention.store_export_and_star(read_export(spark, data_dir), store)
+    month = as_of.year * 12 + as_of.month - 1 - months
+    start = _dt.datetime(month // 12, month % 12 + 1, min(as_of.day, 28), tzinfo=_dt.timezone.utc)
+    return retention.expire_visitors(store, int(start.timestamp()))
+
+
 def publish_reports(spark, data_dir, root=None, as_of=AS_OF):
     """Build the star once, then store the five reports for ``as_of``."""
     root = root or scratch_path(spark, "reports")
@@ -373,6 +383,27 @@ def export_landing_audit(spark, data_dir):
     return quality.export_landing_audit(read_export(spark, data_dir))
 
 
+def star_join_audit(spark, data_dir):
+    return quality.star_join_audit(load_star(spark, data_dir))
+
+
+def kpi_revisions(spark, data_dir):
+    return revisions.kpi_revisions(read_export(spark, data_dir))
+
+
+# --- visitor profiles --------------------------------------------------------------
+
+def visitor_profile_history(spark, data_dir):
+    return profiles.profile_history(profiles.visit_versions(load_valid_visits(spark, data_dir)).checkpoint())
+
+
+def star_profile_join(spark, data_dir, root=None):
+    """Store the facts with the profile of their visit, and list them."""
+    store = tables.Tables(spark, root or scratch_path(spark, "profiled-facts"))
+    profiles.store_facts_with_profiles(load_star(spark, data_dir), profiles.visit_versions(load_valid_visits(spark, data_dir)), store)
+    return profiles.facts_with_profiles(store)
+
+
 # --- approximate aggregates and samples -----------------------------------------
 
 def approx_monthly_unique_visitors(spark, data_dir):
@@ -395,6 +426,13 @@ def monthly_visitor_sketches(spark, data_dir):
     return approx.monthly_visitor_sketches(load_valid_visits(spark, data_dir))
 
 
+def visitor_sketch_rollup(spark, data_dir, root=None, first="2025-09", last="2026-02"):
+    """Store monthly visitor sketches, and answer a range of months from them."""
+    store = tables.Tables(spark, root or scratch_path(spark, "visitor-sketches"))
+    approx.store_visitor_sketches(load_valid_visits(spark, data_dir), store)
+    return approx.visitor_sketch_rollup(store, first, last)
+
+
 def session_sample(spark, data_dir):
     return sample.session_sample(load_valid_visits(spark, data_dir))
 

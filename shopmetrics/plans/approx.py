@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions.columns import year_month
 from shopmetrics.plans.engagement import segment_label
+from shopmetrics.sources.tables import Tables
+
+VISITOR_SKETCHES = "monthly_visitor_sketches"
 
 
 def approx_monthly_unique_visitors(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -37,6 +40,30 @@ def monthly_visitor_sketches(visits: DataFrame) -> DataFrame:
                     F.hll_sketch_estimate("visitor_sketch").alias("approx_users"))
 
 
+#: Sketches that are kept for any later question: 2**14 slots, a standard error of 0.8%.
+STORED_SKETCH_BITS = 14
+
+
+def store_visitor_sketches(visits: DataFrame, store: Tables) -> None:
+    """Publish a mergeable sketch of the visitors of each month and medium."""
+    sketches = visits.groupBy(year_month("date_id").alias("year_month"), F.col("trafficSource.medium").alias("medium")).agg(
+        F.hll_sketch_agg("fullVisitorId", STORED_SKETCH_BITS).alias("visitor_sketch"))
+    store.put(sketches, VISITOR_SKETCHES)
+    store.commit()
+
+
+def visitor_sketch_rollup(store: Tables, first: str, last: str) -> DataFrame:
+    """Distinct visitors from month ``first`` to ``last``, per medium and in total, from stored sketches alone.
+
+    A visitor of several months, or in the total of several media, counts once.
+    """
+    found = store.read(VISITOR_SKETCHES).where(F.col("year_month").between(first, last))
+    measures = [F.count_distinct("year_month").alias("months"), F.hll_sketch_estimate(F.hll_union_agg("visitor_sketch")).alias("approx_users")]
+    each = found.groupBy("medium").agg(*measures).select("medium", F.lit(False).alias("is_total"), "months", "approx_users")
+    total = found.agg(*measures).where("months > 0").select(F.lit(None).cast("string").alias("medium"), F.lit(True).alias("is_total"), "months", "approx_users")
+    return each.union(total)
+
+
 def approx_duration_percentiles(visits: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of time on site per month and device."""
     t = F.col("totals.timeOnSite")

@@ -77,6 +77,35 @@ def _sql(select: str, extra: str = "") -> str:
     return star_sql(select, extra)
 
 
+STAR_JOINS = [(fact, dimension, key) for fact, joins in {
+    "fact_sessions": {"dim_date": "date_id", "dim_user": "user_id", "dim_traffic_source": "traffic_source_id"},
+    "fact_pageviews": {"dim_date": "date_id", "dim_user": "user_id", "dim_page": "page_id"},
+    "fact_transactions": {"dim_date": "date_id", "dim_user": "user_id", "dim_product": "product_id"},
+}.items() for dimension, key in joins.items()]
+
+
+def star_join_audit(star) -> DataFrame:
+    """How many rows each join of a fact and a dimension drops or multiplies.
+
+    Both sides are counted by key first, so a join meets each key once and no
+    joined row is ever made, however often keys repeat.
+    """
+    found = None
+    for fact, dimension, key in STAR_JOINS:
+        rows = getattr(star, fact).groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+        matches = getattr(star, dimension).groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("matches"))
+        both = rows.join(matches, "key", "left").withColumn("matches", F.coalesce("matches", F.lit(0)))
+        total = lambda when: F.coalesce(F.sum(F.when(when, F.col("n"))), F.lit(0))
+        audit = both.agg(
+            total(F.lit(True)).alias("fact_rows"), total(F.col("key").isNull()).alias("null_keys"),
+            total(F.col("key").isNotNull() & (F.col("matches") == 0)).alias("unmatched"), total(F.col("matches") > 1).alias("multiplied"),
+            F.coalesce(F.sum(F.col("n") * F.col("matches")), F.lit(0)).alias("joined_rows"),
+            F.coalesce(F.max("matches"), F.lit(0)).alias("max_matches"))
+        audit = audit.select(F.lit(fact).alias("fact_table"), F.lit(dimension).alias("dimension"), "*")
+        found = audit if found is None else found.union(audit)
+    return found
+
+
 VISIT_TOTALS_RECONCILIATION_SQL = _sql("""
 SELECT session_id, measure, stated, computed FROM (
   SELECT v.fullVisitorId || '-' || CAST(v.visitId AS VARCHAR) AS session_id,
@@ -121,3 +150,11 @@ FROM (SELECT *, CAST(export_ts AS DATE) AS landing_date,
       FROM visit_export)
 GROUP BY landing_date
 """
+
+
+STAR_JOIN_AUDIT_SQL = _sql(" UNION ALL ".join(f"""
+SELECT '{fact}' AS fact_table, '{dimension}' AS dimension, count(*) AS fact_rows, count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE key IS NOT NULL AND matches = 0) AS unmatched, count(*) FILTER (WHERE matches > 1) AS multiplied,
+       CAST(coalesce(sum(matches), 0) AS BIGINT) AS joined_rows, coalesce(max(matches), 0) AS max_matches
+FROM (SELECT f.{key} AS key, coalesce(d.n, 0) AS matches
+      FROM {fact} f LEFT JOIN (SELECT {key}, count(*) AS n FROM {dimension} GROUP BY 1) d ON d.{key} = f.{key})""" for fact, dimension, key in STAR_JOINS))

@@ -54,7 +54,7 @@ class CatalogStreamJob:
         valid, known = classified.where("outcome = 'valid'"), ["fetch_id", "url", "status", "fetched_at"]
         decoded = catalog_src.decode_responses(classified.select(*fetches.columns)).checkpoint()
         added = {"documents": classified.select(*known, "outcome", "element_count"),
-                 "rejects": classified.where("outcome <> 'valid'").select(*known, "outcome", "body"), "decoded": decoded}
+                 "rejects": classified.where("outcome <> 'valid'").select(*known, F.col("outcome").alias("reason"), "body"), "decoded": decoded}
         for name, rows in added.items():
             store.put(rows.withColumn("epoch", F.lit(epoch_id).cast("long")), name, "epoch", [epoch_id])
 
