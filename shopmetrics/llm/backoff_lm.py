@@ -1,10 +1,12 @@
-"""Log-probabilities of texts under a bigram backoff automaton learned from the corpus.
-
-The automaton has a root and a state per word. From a word's state an arc
-leads on for each word seen after it; for any other, a failure arc leads to
-the root, which has an arc for every word and one for unknown words. Its
-size follows the corpus, so it is never gathered: blocks of documents ask for
-the counts of their own n-grams, and get just the arcs that they cross.
+"""Log-probabilities of texts under a backoff automaton learned from the corpus.
+
+The automaton has a state for each run of up to `order - 1` words seen in
+training; the root is the run of none. An arc leads on for each word seen after
+a state's run. For any other word a failure arc leads to the state without the
+run's first word, at the price of that state's backoff weight; the root has an
+arc for every word and one for unknown words. The automaton grows with the
+corpus, so it is never gathered: blocks of documents ask for the counts of
+their own n-grams, and get just the arcs that they can cross.
 """
 
 from __future__ import annotations
@@ -13,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shopmetrics.llm.texts import ODD, WordHashes, mix
@@ -24,8 +26,8 @@ from shopmetrics.session import scratch_path
 
 #: Stands for the end of a text, and so also for what comes before the next one's first word.
 END = np.uint64(0x5A17)
-#: Text bytes in a block of documents.
-BLOCK_BYTES = 32 << 20
+#: What answers tell: the tokens of training texts, and their distinct ones; those seen once, and twice.
+TOTALS = ("tokens", "types", "once", "twice")
 
 
 def to_planes(values: np.ndarray) -> bytes:
@@ -37,52 +39,66 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number a task's documents in blocks of about BLOCK_BYTES."""
-    block, size = TaskContext.get().partitionId() << 24, 0
-    for batch in batches:
-        sizes = size + np.cumsum([0 if x is None else x for x in pc.binary_length(batch.column(2)).to_pylist()])
-        yield pa.RecordBatch.from_arrays([pa.array((block + sizes // BLOCK_BYTES).astype(np.int64)), *batch.columns],
-                                         names=["block", "key", "train", "text"])
-        size = int(sizes[-1]) if len(sizes) else size
-
+def chains(words: list[np.ndarray], order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Of a block's texts on end: per length 1 to `order` the n-gram that ends in each token, and each text's length.
 
-def chains(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of a block's texts on end: the tokens (words and ends), the pairs that end in them, and each text's length."""
+    Every text has an end as its last token. Before a text, there are only ends.
+    """
     tokens = np.concatenate([x for own in words for x in (own, np.array([END], np.uint64))])
-    return tokens, mix(np.concatenate([[END], tokens[:-1]]) * ODD + tokens), np.array([len(x) + 1 for x in words])
-
-
-def block_counts(buckets: int):
-    """Rows (order, bucket, block, grams, counts): a block's distinct n-grams and how often its training texts have them."""
-    shift = np.uint64(64 - (buckets.bit_length() - 1))
-
-    def rows(block: int, words: list[np.ndarray], train: list[bool]) -> pa.RecordBatch:
-        tokens, pairs, lengths = chains(words)
-        weight, out = np.repeat(train, lengths), []
-        for order, grams in ((1, tokens), (2, pairs)):
-            order_of = np.argsort(grams)
-            grams, seen = grams[order_of], weight[order_of]
-            first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
-            counts, grams = np.add.reduceat(seen, first, dtype=np.uint32), grams[first]
-            part = (grams >> shift).astype(np.int64) if buckets > 1 else np.zeros(len(grams), np.int64)
-            edges = [*np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
-            out += [(order, int(part[a]), block, to_planes(grams[a:b]), to_planes(counts[a:b])) for a, b in zip(edges, edges[1:])]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out, strict=True)],
-                                          names=["order", "bucket", "block", "grams", "counts"])
+    lengths = np.array([len(x) + 1 for x in words])
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    grams = [tokens]
+    for n in range(1, order):
+        before = np.where(place >= n, np.roll(tokens, n), END)
+        grams.append(mix(grams[-1] * ODD + mix(before + np.uint64(n))))
+    return grams, lengths
+
+
+def requests(block: int, words: list[np.ndarray], train: list[bool], order: int, buckets: int) -> dict[str, list]:
+    """Rows (order, bucket, grams, counts): a block's distinct n-grams, and how often its training texts have them.
+
+    Only buckets that hold one of the n-grams get a row, so rows never outnumber n-grams.
+    """
+    grams, lengths = chains(words, order)
+    weight, shift, out = np.repeat(train, lengths), np.uint64(64 - buckets.bit_length() + 1), []
+    for n, own in enumerate(grams, 1):
+        order_of = np.argsort(own)
+        own, seen = own[order_of], weight[order_of]
+        first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+        counts, own = np.add.reduceat(seen, first, dtype=np.uint32), own[first]
+        part = (own >> shift).astype(np.int64) if buckets > 1 else np.zeros(len(own), np.int64)
+        edges = [*np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
+        out += [(block, n, int(part[a]), to_planes(own[a:b]), to_planes(counts[a:b])) for a, b in zip(edges, edges[1:])]
+    return dict(zip(("block", "order", "bucket", "grams", "counts"), map(list, zip(*out, strict=True)), strict=True))
+
+
+def in_blocks(order: int, buckets: int, block_bytes: int, schema: pa.Schema):
+    """Deal a task's documents into blocks; after each block's rows come its requests.
+
+    Both come from the same pass, so that a block is the same whatever Spark reads together later.
+    """
+    def padded(rows: int, columns: dict) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(rows, f.type) for f in schema], schema=schema)
 
     def run(batches):
-        known, block, words, train = WordHashes(), None, [], []
+        known, block, size, words, train = WordHashes(), TaskContext.get().partitionId() << 32, 0, [], []
         for batch in batches:
-            for own, learn, text in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                if own != block and words:
-                    yield rows(block, words, train)
-                    words, train = [], []
-                block = own
+            start, texts = 0, batch.column(2).to_pylist()
+            for i, (learn, text) in enumerate(zip(batch.column(1).to_pylist(), texts, strict=True), 1):
                 words.append(known.of(text))
                 train.append(bool(learn))
+                size += len(text or b"")
+                if size >= block_bytes or i == len(texts):
+                    yield padded(i - start, {"block": np.full(i - start, block), "order": np.zeros(i - start), "key": batch.column(0).slice(start, i - start),
+                                             "text": texts[start:i]})
+                    start = i
+                if size >= block_bytes:
+                    made = requests(block, words, train, order, buckets)
+                    yield padded(len(made["block"]), made)
+                    block, size, words, train = block + 1, 0, [], []
         if words:
-            yield rows(block, words, train)
+            made = requests(block, words, train, order, buckets)
+            yield padded(len(made["block"]), made)
 
     return run
 
@@ -90,93 +106,111 @@ def block_counts(buckets: int):
 def add_up(table: pa.Table) -> pa.Table:
     """For a bucket's n-grams: the counts of the whole corpus, in the order of each block's request.
 
-    The first row also tells how many n-grams there are in training texts, how many once, and how many twice.
+    The first row also has the bucket's TOTALS.
     """
     grams = [from_planes(x, np.uint64) for x in table.column("grams").to_pylist()]
     every, place = np.unique(np.concatenate(grams), return_inverse=True)
     counts = np.concatenate([from_planes(x, np.uint32) for x in table.column("counts").to_pylist()])
-    totals = np.bincount(place, counts, len(every)).astype(np.uint32)
+    totals = np.bincount(place, counts, len(every)).astype(np.int64)
     replies = np.split(totals[place], np.cumsum([len(x) for x in grams])[:-1])
-    first = np.zeros((3, len(grams)), np.int64)
-    first[:, 0] = (totals > 0).sum(), (totals == 1).sum(), (totals == 2).sum()
-    return pa.table({"order": table.column("order"), "bucket": table.column("bucket"), "block": table.column("block"),
-                     "counts": pa.array([to_planes(x) for x in replies], pa.binary()),
-                     "types": first[0], "once": first[1], "twice": first[2]})
+    first = np.zeros((4, len(grams)), np.int64)
+    first[:, 0] = totals.sum(), (totals > 0).sum(), (totals == 1).sum(), (totals == 2).sum()
+    return pa.table({**{c: table.column(c) for c in ("order", "bucket", "block")},
+                     "counts": pa.array([to_planes(x) for x in replies], pa.binary()), **dict(zip(TOTALS, first, strict=True))})
 
 
-def traverse(words: list[np.ndarray], counts: dict[int, np.ndarray], tokens_seen: int, types: int, discount: float,
-             trust: float) -> Iterator[np.ndarray]:
-    """Per text: tokens, known tokens, the log10-probability by add-0.1 word frequencies, and by the automaton.
+class Automaton:
+    """The arcs that a block's texts can cross, by the token that they read.
 
-    All texts of a block are traversed at once; a text's end leads to the state
-    in which the next one starts. The state carried from token to token is the
-    word just read. `counts` has, by order, those of the block's sorted distinct n-grams.
+    `seen[n]`: whether training texts have the n + 1 tokens up to this one, so
+    that there is an arc from the state of the n before it; `arcs[n]` its
+    log10-probability; `failures[n]` the weight of that state's failure arc.
     """
-    tokens, pairs, lengths = chains(words)
-    seen = counts[1][np.unique(tokens, return_inverse=True)[1]].astype(float)
-    followed = counts[2][np.unique(pairs, return_inverse=True)[1]].astype(float)
-    ends = int(counts[1][np.searchsorted(np.unique(tokens), END)])
-    state = np.concatenate([[float(ends)], seen[:-1]])  # how often training texts were in this state
-    total = max(tokens_seen, 1)
-    root = (np.maximum(seen - discount, 0) + discount * types / (types + 1)) / total if types else np.ones(len(seen))
-    failure = trust / (state + trust)
-    arcs = followed / (state + trust) + failure * root  # without a count, this is the failure arc and then the root's
-    base = (seen + 0.1) / (tokens_seen + 0.1 * (types + 1))
-    starts = np.cumsum(lengths) - lengths
-    return (lengths, *(np.add.reduceat(x, starts) for x in ((seen > 0).astype(np.int64), np.log10(base), np.log10(arcs))))
-
-
-def score(docs: DataFrame, train: Column, text: str = "text", key: str = "doc_id", trust: float = 5_000.0) -> DataFrame:
+
+    def __init__(self, words: list[np.ndarray], counts: dict[int, np.ndarray], totals: dict[str, int], order: int, trust: float):
+        grams, self.lengths = chains(words, order)
+        found = [counts[n][np.unique(own, return_inverse=True)[1]].astype(float) for n, own in enumerate(grams, 1)]
+        starts = np.cumsum(self.lengths) - self.lengths
+        tokens, types = totals["tokens"], totals["types"]
+        discount = totals["once"] / (totals["once"] + 2 * totals["twice"]) if totals["once"] and totals["twice"] else 0.5
+        share = (np.maximum(found[0] - discount, 0) + discount * types / (types + 1)) / tokens if tokens else np.ones(len(found[0]))
+        self.base = np.log10((found[0] + 0.1) / (tokens + 0.1 * (types + 1)))
+        self.seen, self.arcs, self.failures = [found[0] > 0], [np.log10(share)], [np.zeros(len(share))]
+        ends = found[0][np.cumsum(self.lengths) - 1].max()
+        for n in range(1, order):
+            state = np.roll(found[n - 1], 1)  # how often training texts were in the state before this token
+            state[starts] = ends
+            share = (found[n] + trust * share) / (state + trust)
+            self.seen.append(found[n] > 0)
+            self.arcs.append(np.log10(share))
+            self.failures.append(np.log10(trust / (state + trust)))
+
+    def scores(self) -> Iterator[float]:
+        """Read each text from left to right; the state is carried on as the number of words that it remembers."""
+        longest, at = len(self.arcs) - 1, 0
+        for length in self.lengths:
+            part = slice(at, at + length)
+            at += length
+            state, total = longest, 0.0
+            for seen, arcs, failures in zip(*(zip(*(x[part].tolist() for x in kind), strict=True) for kind in (self.seen, self.arcs, self.failures)), strict=True):
+                while state and not seen[state]:
+                    total += failures[state]
+                    state -= 1
+                total += arcs[state]
+                state = min(state + 1, longest) if seen[state] else 0
+            yield total
+
+
+def score(docs: DataFrame, train: Column, text: str = "text", key: str = "doc_id", order: int = 2, trust: float = 250.0,
+          block_bytes: int = 16 << 20) -> DataFrame:
     """Per row of `docs`: the key, n_tokens, n_known, train_tokens, base_score and score (log10-probabilities).
 
     Tokens are the words, A-Z in lower case, and one end per text. Rows for
     which `train` is true are learned from (null: not). n_known counts tokens that they hold,
     train_tokens theirs. base_score takes each token by its smoothed frequency
-    alone; score follows the automaton. `trust` is how often a word must have
-    been seen before what followed it counts as much as word frequencies do.
-    Null and empty texts are a single end. Repeated rows stay, and count each
-    time; other columns are ignored.
+    alone; score follows the automaton. `order` is the length of the longest
+    n-grams. `trust` is how often a state must have been seen before what
+    followed it counts as much as the next shorter state does. A task holds
+    `block_bytes` of text at a time. Null and empty texts are a single end. Repeated rows stay, and count each time; other
+    columns are ignored; an empty table gives no rows.
     """
-    spark, stored = docs.sparkSession, scratch_path(docs.sparkSession, "lm-blocks")
+    spark, stored, answers = docs.sparkSession, scratch_path(docs.sparkSession, "lm-blocks"), scratch_path(docs.sparkSession, "lm-counts")
     rows = docs.select(docs[key].alias("key"), F.coalesce(train, F.lit(False)).alias("train"), docs[text].cast("binary").alias("text"))
-    shape = StructType([*StructType.fromDDL("block long").fields, *rows.schema.fields])
-    # One row group per file, so that one task reads all of a block.
-    (rows.mapInArrow(in_blocks, shape).write.option("compression", "zstd").option("parquet.block.size", 1 << 30).parquet(stored))
-    blocks = spark.read.parquet(stored)
-    buckets = 1 << max(0, blocks.select("block").distinct().count() - 1).bit_length()
-    asked = blocks.select("block", "train", "text").mapInArrow(
-        block_counts(buckets), "order long, bucket long, block long, grams binary, counts binary")
-    answers = scratch_path(spark, "lm-counts")
-    (asked.groupBy("order", "bucket").applyInArrow(
-        add_up, "order long, bucket long, block long, counts binary, types long, once long, twice long").write.parquet(answers))
-    answers = spark.read.parquet(answers)
-    types, once, twice = answers.where("order = 1").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("types", "once", "twice"))).first()
-    discount = once / (once + 2 * twice) if once and twice else 0.5
-    words_seen = F.size(F.filter(F.split(F.col("text").cast("string"), "[\\x20\\x09-\\x0D]+"), lambda x: x != ""))
-    tokens_seen = blocks.where("train").agg(F.sum(F.coalesce(F.greatest(words_seen, F.lit(0)), F.lit(0)) + 1)).first()[0] or 0
-
-    meet = blocks.select("block", F.lit(0).alias("order"), F.lit(0).alias("bucket").cast("long"), "key", "text").unionByName(
-        answers.select("block", F.col("order").cast("int"), "bucket", F.col("counts").alias("text")), allowMissingColumns=True)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 << (size // block_bytes).bit_length()
+    shape = StructType([*StructType.fromDDL("block long, order int, bucket long, text binary, grams binary, counts binary").fields, rows.schema["key"]])
+    rows.mapInArrow(in_blocks(order, buckets, block_bytes, to_arrow_schema(shape)), shape).write.option("compression", "zstd").parquet(stored)
+    blocks = spark.read.schema(shape).parquet(stored)
+    reply = "order int, bucket long, block long, counts binary, " + ", ".join(f"{c} long" for c in TOTALS)
+    (blocks.where("order > 0").select("order", "bucket", "block", "grams", "counts").groupBy("order", "bucket").applyInArrow(add_up, reply)
+     .write.parquet(answers))
+    answers = spark.read.schema(reply).parquet(answers)
+    totals = answers.where("order = 1").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in TOTALS)).first().asDict()
+
+    meet = blocks.where("order = 0").select("block", "order", F.lit(0).cast("long").alias("bucket"), "key", "text").unionByName(
+        answers.select("block", "order", "bucket", F.col("counts").alias("text")), allowMissingColumns=True)
     schema = StructType([docs.schema[key], *StructType.fromDDL(
         "n_tokens long, n_known long, train_tokens long, base_score double, score double").fields])
 
     def run(batches):
-        known, block, keys, words, counts = WordHashes(), None, [], [], {1: [], 2: []}
+        known, block, keys, words, counts = WordHashes(), None, [], [], {}
 
         def finish():
-            n, hits, base, own = traverse(words, {k: np.concatenate(v) for k, v in counts.items()}, tokens_seen, types, discount, trust)
+            automaton = Automaton(words, {n: np.concatenate(own) for n, own in counts.items()}, totals, order, trust)
+            starts = np.cumsum(automaton.lengths) - automaton.lengths
             return pa.RecordBatch.from_arrays(
-                [pa.concat_arrays(keys), pa.array(n), pa.array(hits), pa.array(np.full(len(n), tokens_seen)), pa.array(base), pa.array(own)],
-                names=schema.names)
+                [pa.concat_arrays(keys), pa.array(automaton.lengths), pa.array(np.add.reduceat(automaton.seen[0].astype(np.int64), starts)),
+                 pa.array(np.full(len(words), totals["tokens"])), pa.array(np.add.reduceat(automaton.base, starts)),
+                 pa.array(automaton.scores(), pa.float64())], names=schema.names)
 
         for batch in batches:
-            for i, (own, order, value) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("block", "order", "text")), strict=True)):
+            for i, (own, n, value) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("block", "order", "text")), strict=True)):
                 if own != block and words:
                     yield finish()
-                    keys, words, counts = [], [], {1: [], 2: []}
+                    keys, words, counts = [], [], {}
                 block = own
-                if order:
-                    counts[order].append(from_planes(value, np.uint32))
+                if n:
+                    counts.setdefault(n, []).append(from_planes(value, np.int64))
                 else:
                     keys.append(batch.column("key").slice(i, 1))
                     words.append(known.of(value))

@@ -1,6 +1,7 @@
 """Document operators against brute force or held-out labels; all texts are made up for the tests."""
 
 import hashlib
+import math
 import random
 from collections import Counter
 
@@ -183,6 +184,60 @@ def test_automaton_learns_what_follows(documents):
     assert backoff_lm.score(documents(["x"]), F.lit(False)).first().n_known == 0
 
 
+class PlainAutomaton:
+    """States are tuples of words; arcs and failure arcs are kept in dictionaries."""
+
+    def __init__(self, texts, order, trust):
+        self.order, self.trust, self.counts = order, trust, Counter()
+        for words in texts:
+            read = ["END"] * (order - 1) + words
+            for i in range(order - 1, len(read)):
+                self.counts.update(tuple(read[i - n + 1 : i + 1]) for n in range(1, order + 1))
+        single = {g: c for g, c in self.counts.items() if len(g) == 1}
+        self.tokens, self.types = sum(single.values()), len(single)
+        once, twice = (sum(c == n for c in single.values()) for n in (1, 2))
+        self.discount = once / (once + 2 * twice) if once and twice else 0.5
+
+    def visits(self, state):
+        return self.counts["END",] if set(state) == {"END"} else self.counts[state]
+
+    def arc(self, state, word):
+        if not state:
+            return (max(self.counts[word,] - self.discount, 0) + self.discount * self.types / (self.types + 1)) / self.tokens
+        return (self.counts[(*state, word)] + self.trust * self.arc(state[1:], word)) / (self.visits(state) + self.trust)
+
+    def score(self, words):
+        state, total = ("END",) * (self.order - 1), 0.0
+        for word in words:
+            while state and not self.counts[(*state, word)]:
+                total += math.log10(self.trust / (self.visits(state) + self.trust))
+                state = state[1:]
+            total += math.log10(self.arc(state, word))
+            state = ((*state, word) if self.counts[(*state, word)] else ())[-(self.order - 1):] if self.order > 1 else ()
+        return total
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_scores_equal_a_plain_automaton_in_any_file_layout(spark, documents, order):
+    small = lambda: " ".join(PICK.choice("abcdefg") for _ in range(PICK.randrange(30)))
+    texts = [None, "", "A b A", "never seen", "word " * 30_000, *[small() for _ in range(300)], *["a b c d"] * 20]
+    split = [[*(t or "").lower().split(), "END"] for t in texts]
+    learned = lambda i: i % 10 != 3
+    plain = PlainAutomaton([w for i, w in enumerate(split) if learned(i)], order, 5.0)
+    for records in (0, 7):
+        spark.conf.set("spark.sql.files.maxRecordsPerFile", records)
+        try:
+            rows = backoff_lm.score(documents(texts), F.col("doc_id") % 10 != 3, order=order, trust=5.0, block_bytes=700).collect()
+        finally:
+            spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+        assert len(rows) == len(texts)
+        for row in rows:
+            words = split[row.doc_id]
+            base = sum(math.log10((plain.counts[w,] + 0.1) / (plain.tokens + 0.1 * (plain.types + 1))) for w in words)
+            assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(plain.counts[w,] > 0 for w in words), plain.tokens)
+            assert row.base_score == pytest.approx(base) and row.score == pytest.approx(plain.score(words))
+
+
 def test_classifier_on_held_out_labels(spark, documents):
     texts = [prose(80) if i % 2 else " ".join(w.upper() + "!!" for w in prose(80).split()) for i in range(200)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(None, 1), (5, None)], "doc_id long, quality int")
