@@ -44,8 +44,9 @@ asked AS (SELECT DISTINCT fullVisitorId, visitId, day AS date_id, age AS age_day
 known AS (SELECT DISTINCT ON (date_id, age_days, fullVisitorId, visitId) date_id, age_days, totals, day
           FROM asked a JOIN rows r USING (fullVisitorId, visitId) WHERE r.export_ts < a.at
           ORDER BY date_id, age_days, fullVisitorId, visitId, export_ts DESC)
+, now AS (SELECT date_id, count(*) AS n FROM valid_visits GROUP BY date_id)
 SELECT date_id, CAST(age_days AS INTEGER) AS age_days, count(*) AS sessions, CAST(coalesce(sum(totals.timeOnSite), 0) AS BIGINT) AS time_on_site,
        coalesce(sum(totals.transactionRevenue), 0) / 1000000 AS revenue,
-       count(*) / (SELECT nullif(count(*), 0) FROM valid_visits v WHERE v.date_id = known.date_id) AS session_share
-FROM known WHERE day = date_id GROUP BY ALL
+       count(*) / any_value(n) AS session_share
+FROM known LEFT JOIN now USING (date_id) WHERE day = date_id GROUP BY ALL
 """
