@@ -46,11 +46,16 @@ def chains(words: list[np.ndarray], order: int) -> tuple[list[np.ndarray], np.nd
     """
     tokens = np.concatenate([x for own in words for x in (own, np.array([END], np.uint64))])
     lengths = np.array([len(x) + 1 for x in words])
-    place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    starts = np.cumsum(lengths) - lengths
     grams = [tokens]
     for n in range(1, order):
-        before = np.where(place >= n, np.roll(tokens, n), END)
-        grams.append(mix(grams[-1] * ODD + mix(before + np.uint64(n))))
+        before = np.roll(tokens, n)
+        for near in range(n):
+            before[starts[lengths > near] + near] = END
+        before += np.uint64(n)
+        before = mix(before)
+        before += grams[-1] * ODD
+        grams.append(mix(before))
     return grams, lengths
 
 
@@ -124,26 +129,30 @@ class Automaton:
 
     `seen[n]`: whether training texts have the n + 1 tokens up to this one, so
     that there is an arc from the state of the n before it; `arcs[n]` its
-    log10-probability; `failures[n]` the weight of that state's failure arc.
+    log10-probability; `failures[n]` the weight of that state's failure arc
+    (the root has none). `n_known` and `base` are sums for each text.
     """
 
     def __init__(self, words: list[np.ndarray], counts: dict[int, np.ndarray], totals: dict[str, int], order: int, trust: float):
         grams, self.lengths = chains(words, order)
-        found = [counts[n][np.unique(own, return_inverse=True)[1]].astype(float) for n, own in enumerate(grams, 1)]
+        words.clear()
+        found = [counts.pop(n)[np.unique(grams.pop(0), return_inverse=True)[1]] for n in range(1, order + 1)]
         starts = np.cumsum(self.lengths) - self.lengths
         tokens, types = totals["tokens"], totals["types"]
         discount = totals["once"] / (totals["once"] + 2 * totals["twice"]) if totals["once"] and totals["twice"] else 0.5
         share = (np.maximum(found[0] - discount, 0) + discount * types / (types + 1)) / tokens if tokens else np.ones(len(found[0]))
-        self.base = np.log10((found[0] + 0.1) / (tokens + 0.1 * (types + 1)))
-        self.seen, self.arcs, self.failures = [found[0] > 0], [np.log10(share)], [np.zeros(len(share))]
-        ends = found[0][np.cumsum(self.lengths) - 1].max()
+        self.base = np.add.reduceat(np.log10((found[0] + 0.1) / (tokens + 0.1 * (types + 1))), starts)
+        self.seen, self.arcs = [found[0] > 0], [np.log10(share)]
+        self.failures = [self.arcs[0]]
+        self.n_known = np.add.reduceat(self.seen[0], starts, dtype=np.int64)
+        ends = found[0][-1]
         for n in range(1, order):
-            state = np.roll(found[n - 1], 1)  # how often training texts were in the state before this token
-            state[starts] = ends
-            share = (found[n] + trust * share) / (state + trust)
+            state = np.roll(found[n - 1], 1) + trust  # how often training texts were in the state before this token
+            state[starts] = ends + trust
+            share = (found[n] + trust * share) / state
             self.seen.append(found[n] > 0)
             self.arcs.append(np.log10(share))
-            self.failures.append(np.log10(trust / (state + trust)))
+            self.failures.append(np.log10(trust / state))
 
     def scores(self) -> Iterator[float]:
         """Read each text from left to right; the state is carried on as the number of words that it remembers."""
@@ -162,7 +171,7 @@ class Automaton:
 
 
 def score(docs: DataFrame, train: Column, text: str = "text", key: str = "doc_id", order: int = 2, trust: float = 250.0,
-          block_bytes: int = 16 << 20) -> DataFrame:
+          block_bytes: int = 12 << 20) -> DataFrame:
     """Per row of `docs`: the key, n_tokens, n_known, train_tokens, base_score and score (log10-probabilities).
 
     Tokens are the words, A-Z in lower case, and one end per text. Rows for
@@ -183,7 +192,7 @@ def score(docs: DataFrame, train: Column, text: str = "text", key: str = "doc_id
     blocks = spark.read.schema(shape).parquet(stored)
     reply = "order int, bucket long, block long, counts binary, " + ", ".join(f"{c} long" for c in TOTALS)
     (blocks.where("order > 0").select("order", "bucket", "block", "grams", "counts").groupBy("order", "bucket").applyInArrow(add_up, reply)
-     .write.parquet(answers))
+     .write.option("compression", "zstd").parquet(answers))
     answers = spark.read.schema(reply).parquet(answers)
     totals = answers.where("order = 1").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in TOTALS)).first().asDict()
 
@@ -193,15 +202,13 @@ def score(docs: DataFrame, train: Column, text: str = "text", key: str = "doc_id
         "n_tokens long, n_known long, train_tokens long, base_score double, score double").fields])
 
     def run(batches):
-        known, block, keys, words, counts = WordHashes(), None, [], [], {}
+        known, block, keys, words, counts = WordHashes(200_000), None, [], [], {}
 
         def finish():
-            automaton = Automaton(words, {n: np.concatenate(own) for n, own in counts.items()}, totals, order, trust)
-            starts = np.cumsum(automaton.lengths) - automaton.lengths
+            automaton = Automaton(words, {n: np.concatenate(counts.pop(n)) for n in sorted(counts)}, totals, order, trust)
             return pa.RecordBatch.from_arrays(
-                [pa.concat_arrays(keys), pa.array(automaton.lengths), pa.array(np.add.reduceat(automaton.seen[0].astype(np.int64), starts)),
-                 pa.array(np.full(len(words), totals["tokens"])), pa.array(np.add.reduceat(automaton.base, starts)),
-                 pa.array(automaton.scores(), pa.float64())], names=schema.names)
+                [pa.concat_arrays(keys), pa.array(automaton.lengths), pa.array(automaton.n_known), pa.array(np.full(len(keys), totals["tokens"])),
+                 pa.array(automaton.base), pa.array(automaton.scores(), pa.float64())], names=schema.names)
 
         for batch in batches:
             for i, (own, n, value) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("block", "order", "text")), strict=True)):
