@@ -1,7 +1,7 @@
 """Runnable jobs: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds the input tables as ``<name>.parquet`` (``visit_export``,
-``catalog_fetches``, ``catalog_lines``).  Reports take their
+``catalog_fetches``, ``catalog_lines``, ``sku_listings``).  Reports take their
 reporting date as ``as_of``, by default ``AS_OF``.
 """
 
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shopmetrics import schemas
 from shopmetrics.operators import series, star as star_ops
 from shopmetrics.plans import catalog as catalog_plans
-from shopmetrics.plans import (approx, attribution, churn, customers, engagement, model, paths, products, profiles,
-                               quality, retention, revisions, sample, shopping, site, traffic)
+from shopmetrics.plans import (anomalies, approx, attribution, carts, churn, customers, drift, engagement, margin, model,
+                               paths, products, profiles, quality, retention, revisions, sample, shopping, site, traffic)
 from shopmetrics.plans import models as ml
 from shopmetrics.session import scratch_path, table_path
 from shopmetrics.sources import catalog as catalog_src
@@ -27,6 +27,8 @@ from shopmetrics.streaming import catalog as catalog_stream
 AS_OF = _dt.date(2026, 3, 1)
 # Landing times up to which published star versions know the export; None is all of it.
 VERSION_TIMES = [_dt.datetime(2025, 7, 1), _dt.datetime(2025, 10, 1), _dt.datetime(2026, 1, 1), None]
+# Reporting dates for which reports are made up for.
+BACKFILL_DAYS = [_dt.date(2025, 10, 1), _dt.date(2025, 11, 1), _dt.date(2025, 12, 1), _dt.date(2026, 1, 1), _dt.date(2026, 2, 1), AS_OF]
 
 
 PAGES = schemas.PAGE_HIT_FIELDS
@@ -218,6 +220,10 @@ def time_to_purchase(spark, data_dir):
     return site.time_to_purchase(load_valid_visits(spark, data_dir, SHOPPING))
 
 
+def traffic_anomalies(spark, data_dir, as_of=AS_OF):
+    return anomalies.traffic_anomalies(load_valid_visits(spark, data_dir), as_of)
+
+
 # --- orders, customers, products ---------------------------------------------
 
 def purchase_orders(spark, data_dir):
@@ -252,6 +258,15 @@ def basket_pairs(spark, data_dir):
     return shopping.basket_pairs(fact_transactions(spark, data_dir))
 
 
+def open_carts(spark, data_dir):
+    return carts.open_carts(load_valid_visits(spark, data_dir, SHOPPING))
+
+
+def product_margin(spark, data_dir):
+    listings = spark.read.schema(schemas.SKU_LISTINGS).parquet(table_path(data_dir, "sku_listings"))
+    return margin.product_margin(load_valid_visits(spark, data_dir, SHOPPING), listings, catalog_price_history(spark, data_dir))
+
+
 # --- navigation ----------------------------------------------------------------
 
 def top_navigation_paths(spark, data_dir):
@@ -294,6 +309,10 @@ def read_catalog_snapshots(spark, data_dir):
     return catalog_src.read_snapshots(lines)
 
 
+def catalog_schema_drift(spark, data_dir):
+    return drift.schema_drift(catalog_src.read_lines(spark, table_path(data_dir, "catalog_lines")))
+
+
 def write_catalog_snapshot(spark, data_dir, root=None, run_ts=CATALOG_RUN_TS):
     """Publish the decoded products; ``root`` defaults to a new folder under the checkpoint dir."""
     root = root or scratch_path(spark, "catalog")
@@ -368,6 +387,14 @@ def publish_reports(spark, data_dir, root=None, as_of=AS_OF):
     return model.publish_reports(model.read_star(spark, root), root, as_of)
 
 
+def backfill_reports(spark, data_dir, root=None, as_of=BACKFILL_DAYS):
+    """The five reports for one or several dates, from the star stored under ``root``; it is built if there is none."""
+    root = root or scratch_path(spark, "reports")
+    if not tables.Tables(spark, root).version:
+        model.build_star_tables(read_export(spark, data_dir), root)
+    return model.backfill_reports(spark, root, [as_of] if isinstance(as_of, _dt.date) else as_of)
+
+
 # --- data quality ----------------------------------------------------------------
 
 def visit_totals_reconciliation(spark, data_dir):

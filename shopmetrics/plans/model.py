@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.columns import as_date, ntz_lit
+from shopmetrics.functions.columns import as_date, exact_sum, ntz_lit
 from shopmetrics.operators import star as star_ops
 from shopmetrics.session import ensure_checkpoint_dir, scratch_path
 from shopmetrics.sources import export as export_src
@@ -138,12 +138,23 @@ def report_frames(star: star_ops.Star, day) -> dict[str, DataFrame]:
     }
 
 
+#: The measure by which a stored report is checked.
+CONTROL_MEASURES = {
+    "customer_spend_patterns": "monthly_revenue",
+    "product_growth_trends": "monthly_revenue",
+    "traffic_conversion_trends": "sessions",
+    "engagement_revenue_summary": "total_segment_revenue",
+    "monthly_churn": "churned_users",
+}
+
+
 def publish_reports(star: star_ops.Star, root: str, as_of) -> DataFrame:
     """Run the five reports for ``as_of`` and publish them together under ``<root>/reports``.
 
     Each report table is partitioned by ``as_of``; a rerun for the same date
     replaces only that partition, and runs for other dates are kept.  A report
-    without rows leaves none stored for its date.
+    without rows leaves none stored for its date.  ``position`` grows in the
+    report's final order, which files alone would not keep.
     Returns one row per report with the row count of its stored partition.
     """
     spark = star.fact_sessions.sparkSession
@@ -152,7 +163,29 @@ def publish_reports(star: star_ops.Star, root: str, as_of) -> DataFrame:
     store = tables.Tables(spark, f"{root.rstrip('/')}/reports")
     reports = report_frames(star, day)
     for name, df in reports.items():
-        store.put(df.withColumn("as_of", F.lit(day)), name, "as_of", [day])
+        store.put(df.withColumns({"position": F.monotonically_increasing_id(), "as_of": F.lit(day)}), name, "as_of", [day])
     store.commit()
     return union_all([store.read(name, [day]).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report_name"), "row_count")
                       for name in reports])
+
+
+def star_before(star: star_ops.Star, day) -> star_ops.Star:
+    """The star with the facts dated before ``day``; dimensions stay whole."""
+    return star_ops.Star(**{name: df.where(F.col("date_id") < F.lit(day)) if name in FACT_TABLES else df for name, df in star.tables().items()})
+
+
+def backfill_reports(spark: SparkSession, root: str, days: list | None = None) -> DataFrame:
+    """Publish the five reports for each of ``days``, by default today, from the star stored under ``root``.
+
+    Each date sees only facts from before it and is published on its own, so
+    a stopped run can be repeated, and other dates keep their reports. Returns
+    per date and report its stored rows and the sum of its control measure.
+    """
+    star, days = read_star(spark, root), [as_date(day) for day in days or [_dt.date.today()]]
+    for day in days:
+        publish_reports(star_before(star, day), root, day)
+    store = tables.Tables(spark, f"{root.rstrip('/')}/reports")
+    return union_all([
+        store.read(name, [day]).agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(exact_sum(measure), F.lit(0.0)).alias("control_total"))
+        .select(F.lit(day).alias("as_of"), F.lit(name).alias("report_name"), "row_count", "control_total")
+        for day in days for name, measure in CONTROL_MEASURES.items()])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from shopmetrics.functions.columns import (MICROS, as_date, epoch_millis_ntz, ex
 from shopmetrics.operators.series import purchases
 from shopmetrics.operators.star import PURCHASE, product_lines
 from shopmetrics.operators.tiles import ntile_all
+from shopmetrics.session import ensure_checkpoint_dir
 
 
 def _sum_present(values) -> F.Column:
@@ -137,38 +137,49 @@ def rfm_scores(fact_transactions: DataFrame, as_of) -> DataFrame:
                          "m_score", F.concat_ws("", "r_score", "f_score", "m_score").alias("rfm"))
 
 
+#: Products of a large basket that are paired with each other in one piece of work.
+BASKET_BLOCK = 64
+
+
+def _product_pairs(items: DataFrame) -> DataFrame:
+    """Every pair (product_a < product_b) of each transaction's products.
+
+    A basket of more than ``BASKET_BLOCK`` products is dealt into blocks, and
+    each two blocks (and each block with itself) meet in a group of their own,
+    so that one huge basket spreads over the cluster.
+    """
+    sizes = items.groupBy("transaction_id").agg(F.ceil(F.count(F.lit(1)) / BASKET_BLOCK).cast("int").alias("blocks"))
+    dealt = items.join(sizes, "transaction_id").withColumn("block", F.pmod(F.xxhash64("product_id"), F.col("blocks")).cast("int"))
+    meetings = dealt.select("transaction_id", F.struct("product_id", "block").alias("item"), "block",
+                            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    groups = meetings.groupBy("transaction_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")) \
+        .agg(F.collect_list("item").alias("items"))
+    first = groups.select((F.col("low") == F.col("high")).alias("same"), "items", F.explode("items").alias("a"))
+    partners = F.filter("items", lambda b: (b["product_id"] > F.col("a.product_id")) & (F.col("same") | (b["block"] != F.col("a.block"))))
+    return first.select(F.col("a.product_id").alias("product_a"), F.explode(partners).alias("b")).select("product_a", F.col("b.product_id").alias("product_b"))
+
+
 def basket_pairs(fact_transactions: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Pairs of products bought together in at least ``min_baskets`` orders.
 
-    Frequent pairs come from Spark's FP-growth, which mines frequent item sets
-    through conditional trees per item instead of listing every pair of every
-    basket; only pairs meeting the support threshold are ever produced.
-    Support, confidence and lift follow from the pair and single-item counts.
+    Products in fewer orders than that cannot be in such a pair and are left
+    out before pairs are formed. Support, confidence and lift follow from the
+    pair and single-item counts.
     """
-    baskets = (purchases(fact_transactions)
-               .where(F.col("transaction_id").isNotNull() & F.col("product_id").isNotNull())
-               .groupBy("transaction_id").agg(F.collect_set("product_id").alias("items")))
-    n = baskets.count()
-    spark = fact_transactions.sparkSession
-    schema = "product_a string, product_b string, pair_count bigint, support double, " \
-             "confidence_ab double, confidence_ba double, lift double"
-    if n == 0:
-        return spark.createDataFrame([], schema)
-    # ceil(minSupport * n) == min_baskets; the half keeps float error off the boundary.
-    model = FPGrowth(itemsCol="items", minSupport=(min_baskets - 0.5) / n, minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("n_item"))
-    pairs = (sets.where(F.size("items") == 2)
-             .select(F.array_sort("items").alias("s"), F.col("freq").alias("pair_count"))
-             .select(F.col("s")[0].alias("product_a"), F.col("s")[1].alias("product_b"), "pair_count"))
-    joined = (pairs.join(singles.withColumnRenamed("item", "product_a").withColumnRenamed("n_item", "n_a"), "product_a")
-              .join(singles.withColumnRenamed("item", "product_b").withColumnRenamed("n_item", "n_b"), "product_b"))
-    support = F.col("pair_count") / float(n)
+    ensure_checkpoint_dir(fact_transactions.sparkSession)
+    items = (purchases(fact_transactions).where(F.col("transaction_id").isNotNull() & F.col("product_id").isNotNull())
+             .select("transaction_id", "product_id").distinct().checkpoint())
+    n = float(items.select("transaction_id").distinct().count())
+    counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_item")).where(F.col("n_item") >= min_baskets)
+    pairs = (_product_pairs(items.join(counts, "product_id", "left_semi")).groupBy("product_a", "product_b")
+             .agg(F.count(F.lit(1)).alias("pair_count")).where(F.col("pair_count") >= min_baskets))
+    joined = (pairs.join(counts.toDF("product_a", "n_a"), "product_a").join(counts.toDF("product_b", "n_b"), "product_b"))
+    support = F.col("pair_count") / n
     return joined.select(
         "product_a", "product_b", "pair_count", support.alias("support"),
         (F.col("pair_count") / F.col("n_a")).alias("confidence_ab"),
         (F.col("pair_count") / F.col("n_b")).alias("confidence_ba"),
-        (support / ((F.col("n_a") / float(n)) * (F.col("n_b") / float(n)))).alias("lift"))
+        (support / ((F.col("n_a") / n) * (F.col("n_b") / n))).alias("lift"))
 
 
 # Reference SQL (DuckDB) over the raw export.

@@ -76,3 +76,7 @@ CATALOG_FETCHES = _struct(("fetch_id", _L), ("url", _S), ("status", T.IntegerTyp
 
 # Landed NDJSON snapshots: one row per line of a snapshot file.
 CATALOG_LINES = _struct(("snapshot", _S), ("line_no", _L), ("line", _S))
+
+# Which catalogue product a shop SKU is sold as, from when on, and what a unit costs.
+SKU_LISTINGS = _struct(("listing_id", _L), ("productSKU", _S), ("url", _S), ("product_id", _L), ("unit_cost", _L),
+                       ("valid_from", T.TimestampNTZType()))

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("visit_export", "catalog_fetches", "catalog_lines")
+TABLES = ("visit_export", "catalog_fetches", "catalog_lines", "sku_listings")
 
 
 def duckdb_rows(data_dir: str, sql: str):
