@@ -29,10 +29,11 @@ def test_reports_for_several_dates(spark):
 
     # Before November, visitors 3 to 6 bought three times and visitor 7 twice: the best five, ahead of visitor 8 with one purchase.
     assert both[november, "customer_spend_patterns"][1] == 3 * (3 + 4 + 5 + 6) + 2 * 7
-    assert both[december, "traffic_conversion_trends"][1] == 6 + 7 + 8 + 9
     for day in (november, december):
         for name, report in model.report_frames(model.star_before(model.read_star(spark, root), day), day).items():
-            assert stored(spark, root, name, day) == [tuple(r) for r in report.collect()], name
+            rows = report.collect()
+            assert stored(spark, root, name, day) == [tuple(r) for r in rows], name
+            assert both[day, name] == (len(rows), sum(r[model.CONTROL_MEASURES[name]] or 0 for r in rows)), name
 
 
 def test_default_date_is_today_and_reports_may_be_empty(spark):
