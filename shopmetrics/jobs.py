@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopmetrics import schemas
 from shopmetrics.operators import series, star as star_ops
 from shopmetrics.plans import catalog as catalog_plans
-from shopmetrics.plans import (anomalies, approx, attribution, carts, churn, customers, drift, engagement, margin, model,
+from shopmetrics.plans import (anomalies, approx, attribution, carts, churn, customers, demand, drift, engagement, margin, model,
                                paths, products, profiles, quality, retention, revisions, sample, shopping, site, traffic)
 from shopmetrics.plans import models as ml
 from shopmetrics.session import scratch_path, table_path
@@ -45,12 +45,15 @@ def load_valid_visits(spark: SparkSession, data_dir: str, hit_fields=None) -> Da
 
 
 def load_star(spark: SparkSession, data_dir: str) -> star_ops.LazyStar:
-    """The star built from the export on first use of each table, for the reports.
+    """The star for the reports: the one stored under ``data_dir``, or else built from the export there.
 
+    A star from the export builds each table on first use.
     Each table's scan reads only the hit fields it uses: none for the
     visit-level tables (resolved once and shared), page fields for the page
     dimension and pageview fact, shopping fields for the rest.
     """
+    if "fact_sessions" in tables.Tables(spark, data_dir):
+        return model.read_star(spark, data_dir)
     return star_ops.LazyStar(lambda: load_valid_visits(spark, data_dir).drop("hits"),
                              lambda: load_valid_visits(spark, data_dir, SHOPPING),
                              lambda: load_valid_visits(spark, data_dir, PAGES))
@@ -196,6 +199,10 @@ def site_search_terms(spark, data_dir):
     return site.site_search_terms(load_valid_visits(spark, data_dir, PAGES))
 
 
+def unmet_search_demand(spark, data_dir):
+    return demand.unmet_search_demand(load_valid_visits(spark, data_dir, tuple(dict.fromkeys(PAGES + SHOPPING))))
+
+
 def device_geo_mix(spark, data_dir):
     return site.device_geo_mix(load_valid_visits(spark, data_dir))
 

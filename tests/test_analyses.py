@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from shopmetrics import jobs
 from shopmetrics.functions.columns import session_id
+from shopmetrics.plans import attribution
+from shopmetrics.sources import export
+from tests.visits import frame, visit
 
 
 @pytest.fixture(scope="module")
@@ -133,6 +136,24 @@ def test_channel_attribution_brute_force(spark, odd):
         assert got[c].attributed == pytest.approx(conversions * effects[c] / total, abs=1e-6)
 
 
+def test_channel_attribution_of_long_journeys_and_without_purchases(spark):
+    # One visitor alternates between channels hundreds of times before buying; another never buys.
+    days = [f"2025{m:02}{d:02}" for m in range(1, 11) for d in range(1, 29)]
+    long = [visit("1", n, day, source="ab"[n % 2], transactions=int(n == len(days) - 1) or None) for n, day in enumerate(days)]
+    other = [visit("2", 1, "20250101", source="a"), visit("3", 1, "20250101", source="c", transactions=1)]
+    valid = lambda rows: export.valid_visits(export.current_visits(frame(spark, rows)))
+    got = {r.channel: (r.removal_effect, r.attributed) for r in attribution.channel_attribution(valid(long + other)).collect()}
+    # By hand: journeys start at a twice and at c once. From a, 140 of 141 go to b; from b, 139 of 140 go back to a.
+    from_a = (140 / 141 / 140) / (1 - 140 / 141 * 139 / 140)
+    base = 2 / 3 * from_a + 1 / 3
+    effects = {"a/organic": 2 / 3 * from_a / base, "b/organic": 2 / 3 * from_a / base, "c/organic": 1 / 3 / base}
+    for channel, effect in effects.items():
+        assert got[channel] == pytest.approx((effect, 2 * effect / sum(effects.values())), rel=1e-9)
+    assert len(got) == 3
+    assert [tuple(r) for r in attribution.channel_attribution(valid(other[:1])).collect()] == [("a/organic", None, None)]
+    assert attribution.channel_attribution(valid([])).collect() == []
+
+
 def test_approx_bounds(spark, small):
     visits = jobs.load_valid_visits(spark, small)
     exact = {(r.ym, r.medium): (r.users, r.sessions) for r in visits.groupBy(

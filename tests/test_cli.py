@@ -27,3 +27,11 @@ def test_cli_takes_a_reporting_date(spark, sf001, tmp_path):
     assert min(months) < min(r.current_month for r in jobs.monthly_churn(spark, sf001).collect())
     with pytest.raises(SystemExit):
         main(["daily_site_kpis", sf001, "--as-of", "2025-12-01"])
+
+
+def test_cli_reports_over_a_stored_star(spark, sf001, tmp_path):
+    star, out = str(tmp_path / "star"), str(tmp_path / "churn")
+    jobs.build_star_schema(spark, sf001, star)
+    main(["monthly_churn", star, "--output", out])
+    assert spark.read.parquet(out).count() > 0
+    assert sorted(spark.read.parquet(out).collect()) == sorted(jobs.monthly_churn(spark, sf001).collect())
