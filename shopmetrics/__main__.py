@@ -5,7 +5,7 @@
 
 ``<job>`` is a function of ``shopmetrics.jobs`` (e.g. ``monthly_churn``);
 ``<data_dir>`` holds the input tables.  With ``--output`` the result is
-written there (replacing it); otherwise the first rows are printed.
+written there, as a new folder; otherwise the first rows are printed.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def main(argv=None) -> None:
     spark = build_session()
     df = job(spark, args.data_dir, **dated)
     if args.output:
-        writer = df.write.mode("overwrite")
+        writer = df.write
         if args.format == "csv":
             writer = writer.option("header", "true")
         getattr(writer, args.format)(args.output)

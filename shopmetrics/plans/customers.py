@@ -10,6 +10,11 @@ from shopmetrics.operators.series import monthly_purchases, purchases
 from shopmetrics.operators.star import Star
 
 
+def _per_user(bought: DataFrame) -> DataFrame:
+    return bought.groupBy("user_id").agg(exact_sum("transaction_revenue").alias("_rev"),
+                                         F.count_distinct("transaction_id").alias("_tx"))
+
+
 def _user_totals(per_user: DataFrame, dim_user: DataFrame, top_n: int) -> DataFrame:
     users = dim_user.select("user_id", "country", "device_category")
     grouped = (per_user.join(users, "user_id", "inner")
@@ -30,11 +35,7 @@ def top_customers(star: Star, as_of, top_n: int = 5, months: int = 12) -> DataFr
     is the user's total times the number of matching dimension rows.
     """
     since = shift_months(as_of, -months)
-    per_user = (purchases(star.fact_transactions, since)
-                .groupBy("user_id")
-                .agg(exact_sum("transaction_revenue").alias("_rev"),
-                     F.count_distinct("transaction_id").alias("_tx")))
-    return _user_totals(per_user, star.dim_user, top_n)
+    return _user_totals(_per_user(purchases(star.fact_transactions, since)), star.dim_user, top_n)
 
 
 def customer_spend_patterns(star: Star, as_of, top_n: int = 5, months: int = 12) -> DataFrame:
@@ -74,6 +75,11 @@ def customer_spend_patterns(star: Star, as_of, top_n: int = 5, months: int = 12)
 
 
 def member_monthly_purchases(star: Star, as_of, top_n: int = 5, months: int = 12) -> DataFrame:
-    """Monthly purchase totals of the users listed by :func:`top_customers`."""
-    top = top_customers(star, as_of, top_n, months)
-    return monthly_purchases(star.fact_transactions, "user_id", top, shift_months(as_of, -months))
+    """Monthly purchase totals of the users listed by :func:`top_customers`.
+
+    The purchases of the year are flattened once, and stored for both steps.
+    """
+    since = shift_months(as_of, -months)
+    bought = (purchases(star.fact_transactions, since)
+              .select("user_id", "date_id", "action_type", "transaction_id", "transaction_revenue", "quantity").checkpoint())
+    return monthly_purchases(bought, "user_id", _user_totals(_per_user(bought), star.dim_user, top_n), since)

@@ -34,17 +34,16 @@ def visit_totals_reconciliation(visits: DataFrame) -> DataFrame:
 def duplicate_fact_ids(fact_pageviews: DataFrame, fact_transactions: DataFrame) -> DataFrame:
     """Fact ids occurring more than once, with occurrences and distinct full rows.
 
-    Repeated ids are found with a narrow aggregate of the id alone; only the
-    rows of those ids are then compared whole.
+    Rows are compared by a digest of all their columns, so that each fact is
+    read once and only ids and digests are shuffled.
     """
     def one(df: DataFrame, table: str, key: str) -> DataFrame:
-        repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
-                    .where(F.col("occurrences") > 1))
-        rows = df.join(repeated.select(key), key, "left_semi")
-        distinct_rows = rows.groupBy(key).agg(
-            F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("distinct_rows"))
-        return (repeated.join(distinct_rows, key)
-                .select(F.lit(table).alias("table_name"), F.col(key).alias("id"), "occurrences", "distinct_rows"))
+        digest = F.md5(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))
+        return (df.select(F.col(key).alias("id"), digest.alias("digest"))
+                .groupBy("id", "digest").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("id").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows"))
+                .where(F.col("occurrences") > 1)
+                .select(F.lit(table).alias("table_name"), "id", "occurrences", "distinct_rows"))
 
     return one(fact_pageviews, "fact_pageviews", "pageview_id").unionByName(
         one(fact_transactions, "fact_transactions", "transaction_item_id"))

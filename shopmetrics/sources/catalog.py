@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmetrics import schemas
+from shopmetrics.session import ensure_checkpoint_dir
+from shopmetrics.sources.tables import publish_folder
 
 OUTCOMES = ["valid", "http_error", "malformed", "not_array"]
 
@@ -148,12 +150,12 @@ def write_snapshot(products: DataFrame, root: str, run_ts) -> str:
     """Publish product rows as NDJSON under ``<root>/products/products_<stamp>``.
 
     NULL fields are written explicitly.  Earlier snapshots (other run times)
-    stay; a rerun with the same run time replaces its own folder.
+    stay; a rerun with the same run time takes the place of the earlier one,
+    see :func:`publish_folder`.
     """
-    path = f"{root.rstrip('/')}/products/{snapshot_name(run_ts)}"
-    (products.select(*schemas.PRODUCT_FIELDS).write.mode("overwrite")
-     .option("ignoreNullFields", "false").json(path))
-    return path
+    rows = products.select(*schemas.PRODUCT_FIELDS)
+    return publish_folder(products.sparkSession, root, f"products/{snapshot_name(run_ts)}",
+                          rows.write.option("ignoreNullFields", "false").json)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -169,12 +171,15 @@ def ingest(fetches: DataFrame, root: str, run_ts) -> DataFrame:
 
     Rejects go to ``<root>/rejects/<stamp>`` with their reason; the element
     lines of valid documents go to ``<root>/products/<stamp>`` as text.  Both
-    writes replace their own run's folder, so a rerun after a stop leaves the
-    same snapshot.  When no document is valid, nothing is written and
+    folders appear only when complete, so a rerun after a stop leaves the
+    same snapshot.  Documents are classified once, and stored for the steps
+    that follow.  When no document is valid, nothing is written and
     :class:`NothingValidError` is raised.  Returns per-outcome counts.
     """
+    spark = fetches.sparkSession
+    ensure_checkpoint_dir(spark)
     classified = classify_documents(fetches).select("fetch_id", "url", "status", "fetched_at",
-                                                    "body", "outcome", "element_count")
+                                                    "body", "outcome", "element_count").checkpoint()
     summary = (classified.groupBy("outcome")
                .agg(F.count(F.lit(1)).alias("documents"),
                     F.coalesce(F.sum("element_count"), F.lit(0)).cast("long").alias("elements")))
@@ -183,13 +188,11 @@ def ingest(fetches: DataFrame, root: str, run_ts) -> DataFrame:
     if not counts.get("valid"):
         raise NothingValidError("no valid catalogue document; nothing published")
     stamp = snapshot_name(run_ts)
-    base = root.rstrip("/")
-    (classified.where(F.col("outcome") != "valid")
-     .select("fetch_id", "url", "status", "fetched_at", "outcome", "body")
-     .write.mode("overwrite").parquet(f"{base}/rejects/{stamp}"))
+    rejects = (classified.where(F.col("outcome") != "valid")
+               .select("fetch_id", "url", "status", "fetched_at", "outcome", "body"))
+    publish_folder(spark, root, f"rejects/{stamp}", rejects.write.parquet)
     lines = json_array_to_ndjson(classified.where(F.col("outcome") == "valid"))
-    lines.select("line").write.mode("overwrite").text(f"{base}/products/{stamp}")
-    spark = fetches.sparkSession
+    publish_folder(spark, root, f"products/{stamp}", lines.select("line").write.text)
     return spark.createDataFrame([(r["outcome"], r["documents"], r["elements"]) for r in rows],
                                  "outcome string, documents bigint, elements bigint")
 
@@ -274,5 +277,5 @@ def convert_files_to_ndjson(spark: SparkSession, paths, output: str) -> DataFram
     that are not one JSON array are returned with their reason and skipped.
     """
     valid, rejects = split_documents(documents_from_files(spark, paths))
-    json_array_to_ndjson(valid).select("line").write.mode("overwrite").text(output)
+    json_array_to_ndjson(valid).select("line").write.text(output)
     return rejects.select("url", "outcome")

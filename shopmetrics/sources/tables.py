@@ -55,6 +55,25 @@ def _publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"{path} was written by another run")
 
 
+def publish_folder(spark: SparkSession, root: str, name: str, write) -> str:
+    """Let `write` fill a new folder, then name it `<root>/<name>`, and return that path.
+
+    A stop before the end leaves that path as it was. What had the name before
+    is not deleted but moved to `<root>/_replaced`.
+    """
+    root, unique = root.rstrip("/"), uuid.uuid4().hex[:12]
+    write(f"{root}/_drafts/{unique}")
+    fs, draft = _fs(spark, f"{root}/_drafts/{unique}")
+    moves = [(draft, _fs(spark, f"{root}/{name}")[1])]
+    if fs.exists(moves[0][1]):
+        moves.insert(0, (moves[0][1], _fs(spark, f"{root}/_replaced/{unique}/{name}")[1]))
+    for old, new in moves:
+        fs.mkdirs(new.getParent())
+        if not fs.rename(old, new):
+            raise OSError(f"{old} could not be moved to {new}")
+    return f"{root}/{name}"
+
+
 def cluster_for_partitions(df: DataFrame, by: str) -> DataFrame:
     """Range-partition rows on the partition column plus the first other column.
 

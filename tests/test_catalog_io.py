@@ -64,6 +64,23 @@ def test_snapshot_round_trip_keeps_nulls_and_earlier_snapshots(spark, data_root)
     assert all("rating" in json.loads(r.value) for r in text)
 
 
+def test_stopped_and_repeated_snapshots(spark):
+    root = scratch_path(spark, "stopped")
+    products = lambda n: spark.createDataFrame([(i,) for i in range(n)], "id long").selectExpr(
+        "id", *[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.CATALOG_PRODUCT.fields if f.name != "id"])
+    day = dt.datetime(2026, 3, 1)
+    path = catalog.write_snapshot(products(3), root, day)
+    with pytest.raises(Exception, match="stopped"):
+        catalog.write_snapshot(products(5).withColumn("title", F.raise_error(F.lit("stopped")).cast("string")), root, day)
+    assert catalog.read_snapshot(spark, path).count() == 3
+    assert catalog.write_snapshot(products(4), root, day) == path
+    assert catalog.read_snapshot(spark, path).count() == 4
+    # The snapshot that was replaced is still there.
+    kept = [os.path.join(folder, "products", os.path.basename(path)) for folder in
+            (f.path for f in os.scandir(root.replace("file:", "") + "/_replaced"))]
+    assert [catalog.read_snapshot(spark, folder).count() for folder in kept] == [3]
+
+
 def test_ingest_publishes_lines_and_rejects(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.1")
     root = scratch_path(spark, "ingest")
