@@ -95,7 +95,8 @@ def dim_product(visits: DataFrame, keep: tuple = ()) -> DataFrame:
             .distinct())
 
 
-def fact_sessions(visits: DataFrame) -> DataFrame:
+def fact_sessions(visits: DataFrame, keep: tuple = ()) -> DataFrame:
+    """``keep`` names columns of the visit that each fact carries besides its own."""
     t = F.col("totals")
     return visits.select(
         session_id().alias("session_id"), F.col("fullVisitorId").alias("user_id"), "date_id",
@@ -104,18 +105,18 @@ def fact_sessions(visits: DataFrame) -> DataFrame:
         t["bounces"].alias("bounces"), t["timeOnSite"].alias("time_on_site"),
         t["transactions"].alias("transactions"),
         micros(t["transactionRevenue"]).alias("transaction_revenue"),
-        t["newVisits"].alias("new_visits"))
+        t["newVisits"].alias("new_visits"), *keep)
 
 
-def fact_pageviews(visits: DataFrame) -> DataFrame:
+def fact_pageviews(visits: DataFrame, keep: tuple = ()) -> DataFrame:
     h = F.col("h")
-    return page_hits(visits).select(
+    return page_hits(visits, keep).select(
         md5_hex("fullVisitorId", "visitId", h["hitNumber"]).alias("pageview_id"),
         session_id().alias("session_id"), F.col("fullVisitorId").alias("user_id"), "date_id",
         h["page"]["pagePath"].alias("page_id"), h["type"].alias("hit_type"),
         h["hitNumber"].alias("hit_number"), h["time"].alias("hit_time"),
         h["page"]["pageTitle"].alias("page_title"), h["isEntrance"].alias("is_entrance"),
-        h["isExit"].alias("is_exit"), h["page"]["searchKeyword"].alias("search_keyword"))
+        h["isExit"].alias("is_exit"), h["page"]["searchKeyword"].alias("search_keyword"), *keep)
 
 
 def transaction_columns() -> list:
@@ -134,8 +135,29 @@ def transaction_columns() -> list:
     ]
 
 
-def fact_transactions(visits: DataFrame) -> DataFrame:
-    return product_lines(visits).select(*transaction_columns())
+def fact_transactions(visits: DataFrame, keep: tuple = ()) -> DataFrame:
+    return product_lines(visits, keep=keep).select(*transaction_columns(), *keep)
+
+
+def visits_for_fact(visits: DataFrame, name: str) -> DataFrame:
+    """The valid visits with only what the fact ``name`` is made of.
+
+    Moving these between tasks before the fact is built takes far fewer bytes
+    than moving its rows, which repeat the visit's keys and hold hashed ids.
+    """
+    keys = ["fullVisitorId", "visitId", "date_id"]
+    if name == "fact_sessions":
+        return visits.select(*keys, "visitNumber", "trafficSource", "totals")
+    pick = lambda row, *fields: F.struct(*(row[field].alias(field) for field in fields))
+    if name == "fact_pageviews":
+        hits = F.transform(F.filter("hits", lambda h: h["type"] == "PAGE"), lambda h: F.struct(
+            *(h[field].alias(field) for field in ("hitNumber", "time", "type", "isEntrance", "isExit")),
+            pick(h["page"], "pagePath", "pageTitle", "searchKeyword").alias("page")))
+    else:
+        hits = F.transform(F.filter("hits", lambda h: h["eCommerceAction"]["action_type"].isin(*SHOPPING_ACTIONS)), lambda h: F.struct(
+            *(h[field].alias(field) for field in ("hitNumber", "time", "eCommerceAction", "transaction")),
+            F.transform(h["product"], lambda p: pick(p, "productSKU", "productQuantity", "productPrice", "localProductRevenue")).alias("product")))
+    return visits.select(*keys, hits.alias("hits")).where(F.size("hits") > 0)
 
 
 @dataclass

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions.columns import ntz_lit, parse_visit_date, visit_date_is_valid
 from shopmetrics.operators import star as star_ops
-from shopmetrics.plans.model import DIM_TABLES, FACT_TABLES, QUARANTINE, row_counts
+from shopmetrics.plans.model import DIM_TABLES, QUARANTINE, put_facts, row_counts
 from shopmetrics.sources import export as export_src
 from shopmetrics.sources.tables import Tables
 from shopmetrics.streaming import visit_state
@@ -77,8 +77,7 @@ class IncrementalStar:
     def _refresh_days(self, store: Tables, touched: visit_state.Touched) -> None:
         visits = store.read(visit_state.STATE, touched.parts).where(visit_date_is_valid("date"))
         valid = visits.withColumn("date_id", parse_visit_date("date"))
-        for name in FACT_TABLES:
-            store.put(star_ops.BUILDERS[name](valid), name, "date_id", touched.days)
+        put_facts(valid, store, touched.days)
         for name in DIM_TABLES:
             if name == "dim_date":
                 fragment = star_ops.dim_date(valid).withColumn("_day", F.col("date_id"))

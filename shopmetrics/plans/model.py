@@ -24,19 +24,31 @@ def store_star(export: DataFrame, store: tables.Tables) -> None:
     """Put the five dimensions, three facts and the quarantine into ``store``.
 
     Every table reads the current visits; resolving them once into a work
-    folder (instead of repeating the de-duplication shuffle for each of nine
-    outputs) also cuts lineage, so a lost executor's work starts from files.
+    folder (instead of repeating it for each of nine outputs) also cuts
+    lineage, so a lost executor's work starts from files.
     """
-    spark = export.sparkSession
-    work = scratch_path(spark, "current-visits")
-    export_src.current_visits(export).write.parquet(work)
-    current = spark.read.schema(export_src.current_visits(export).schema).parquet(work)
+    current = stored_rows(export_src.compare_repeated_visits(export), "current-visits")
     valid = export_src.valid_visits(current)
-    for name, build in star_ops.BUILDERS.items():
-        store.put(build(valid), name, "date_id" if name in FACT_TABLES else None)
+    for name in DIM_TABLES:
+        store.put(star_ops.BUILDERS[name](valid), name)
+    put_facts(valid, store)
     store.put(export_src.quarantine_invalid_visits(current), QUARANTINE)
 
 
+def stored_rows(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written to a work folder and read from there."""
+    work = scratch_path(df.sparkSession, name)
+    df.write.parquet(work)
+    return df.sparkSession.read.schema(df.schema).parquet(work)
+
+
+def put_facts(valid: DataFrame, store: tables.Tables, days: list | None = None) -> None:
+    """Put the three facts of the valid visits into ``store``; with ``days``, replace only these."""
+    for name in FACT_TABLES:
+        visits = tables.cluster_for_partitions(star_ops.visits_for_fact(valid, name), "date_id")
+        store.put(star_ops.BUILDERS[name](visits), name, "date_id", days, clustered=True)
+
+
 def row_counts(store: tables.Tables) -> DataFrame:
     """Rows of each star table, as read back from storage."""
     return union_all([store.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
@@ -112,14 +124,11 @@ def refresh_fact_partitions(export: DataFrame, root: str, start, end) -> DataFra
     """
     spark = export.sparkSession
     lo, hi = as_date(start), as_date(end)
-    valid = export_src.valid_visits(export_src.current_visits(export)).where(F.col("date_id").between(F.lit(lo), F.lit(hi)))
-    work = scratch_path(spark, "visits-in-range")
-    valid.write.parquet(work)
-    valid = spark.read.schema(valid.schema).parquet(work)
+    valid = export_src.valid_visits(export_src.compare_repeated_visits(export)).where(F.col("date_id").between(F.lit(lo), F.lit(hi)))
+    valid = stored_rows(valid, "visits-in-range")
     days = [lo + _dt.timedelta(days=n) for n in range((hi - lo).days + 1)]
     store = tables.Tables(spark, root)
-    for name in FACT_TABLES:
-        store.put(star_ops.BUILDERS[name](valid), name, "date_id", days)
+    put_facts(valid, store, days)
     store.commit()
     return union_all([store.read(name, days).groupBy("date_id").agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "date_id", "row_count") for name in FACT_TABLES])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics.operators import star as star_ops
-from shopmetrics.plans.model import DIM_TABLES, FACT_TABLES, MODEL_TABLES, QUARANTINE, store_star, union_all
+from shopmetrics.plans.model import DIM_TABLES, FACT_TABLES, MODEL_TABLES, QUARANTINE, store_star, stored_rows, union_all
 from shopmetrics.session import scratch_path
 from shopmetrics.sources import export as export_src
 from shopmetrics.sources.tables import Tables
@@ -42,10 +42,7 @@ def expire_visitors(store: Tables, inactive_since: int) -> DataFrame:
     leaving = export_src.valid_visits(export_src.current_visits(export.join(expired, "fullVisitorId", "left_semi"))).checkpoint()
     days = [r.date_id for r in leaving.select("date_id").distinct().collect()]  # calendar days
     left = export.join(expired, "fullVisitorId", "left_anti").select(*export.columns)
-    current = export_src.current_visits(left)
-    resolved = scratch_path(spark, "remaining-visits")
-    current.write.parquet(resolved)
-    staying = export_src.valid_visits(spark.read.schema(current.schema).parquet(resolved))
+    staying = export_src.valid_visits(stored_rows(export_src.compare_repeated_visits(left), "remaining-visits"))
     for name in FACT_TABLES:
         fact = store.read(name, days)
         store.put(fact.join(users, "user_id", "left_anti").select(*fact.columns), name, "date_id", days)

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from shopmetrics import schemas
 from shopmetrics.functions.columns import parse_visit_date, visit_date_is_valid
+from shopmetrics.session import scratch_path
 
 VISIT_KEY = ["fullVisitorId", "visitId"]
+# So many hashes of visits delivered more than once are sent to every task (about 100 MB); with more, all rows are compared.
+MOST_REPEATED = 4_000_000
 
 
 def read_visit_export(spark: SparkSession, path: str | list[str], hit_fields=None) -> DataFrame:
@@ -51,6 +54,27 @@ def current_visits(export: DataFrame) -> DataFrame:
     return latest.withColumn("date_valid", visit_date_is_valid("date"))
 
 
+def compare_repeated_visits(export: DataFrame) -> DataFrame:
+    """:func:`current_visits`, for jobs that need whole rows: only visits delivered more than once are shuffled.
+
+    A first pass over the keys alone finds the hashes that occur more than
+    once. Rows without one of them are current as they are. Two visits that
+    share a hash are merely compared without need. The pass runs at once.
+    """
+    spark, work = export.sparkSession, scratch_path(export.sparkSession, "repeated-visits")
+    rows = export.withColumn("_hash", F.xxhash64(*VISIT_KEY))
+    rows.groupBy("_hash").count().where("count > 1").select("_hash").write.parquet(work)
+    repeated = spark.read.schema("_hash long").parquet(work)
+    if repeated.count() > MOST_REPEATED:
+        return current_visits(export)
+    repeated = F.broadcast(repeated)
+    compared = current_visits(rows.join(repeated, "_hash", "left_semi").drop("_hash"))
+    single = rows.join(repeated, "_hash", "left_anti").drop("_hash").withColumns({
+        "version_count": F.col("export_ts").isNotNull().cast("long"), "delivered_rows": F.lit(1).cast("long"),
+        "date_valid": visit_date_is_valid("date")})
+    return single.unionByName(compared)
+
+
 def current_visit_summary(export: DataFrame) -> DataFrame:
     """The compared columns of :func:`current_visits`."""
     return current_visits(export).select(*VISIT_KEY, "export_ts", "version_count",

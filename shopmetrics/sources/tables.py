@@ -105,16 +105,20 @@ class Tables:
     def __contains__(self, name: str) -> bool:
         return name in self.entries
 
-    def put(self, df: DataFrame, name: str, by: str | None = None, touched: Iterable | None = None) -> None:
+    def put(self, df: DataFrame, name: str, by: str | None = None, touched: Iterable | None = None, clustered: bool = False) -> None:
         """Write `df` as the table `name`, with a partition per value of `by`.
 
+        `clustered` rows went through `cluster_for_partitions` already and are
+        written where they are.
+
         With `touched`, only the partitions of these values are replaced, or
         removed where `df` has no rows for them; `df` must hold no others. The
         values must be usable as folder names.
         """
         run = f"_run={uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{name}/{run}"
-        writer = cluster_for_partitions(df, by).write.partitionBy(by) if by else df.write
+        rows = df if clustered or not by else cluster_for_partitions(df, by)
+        writer = rows.write.partitionBy(by) if by else rows.write
         writer.parquet(path)
         parts = dict.fromkeys([n for n in _names(self.spark, path) if n.startswith(f"{by}=")] if by else [""], run)
         entry = self.entries.get(name, {"parts": {}, "sizes": {}})
