@@ -29,7 +29,7 @@ from shopmetrics.sources.tables import Tables
 STATE = "current_visits"
 PART = "part_date"
 NO_DATE = "none"
-_EXPORT_COLUMNS = [f.name for f in schemas.VISIT_EXPORT.fields]
+EXPORT_COLUMNS = [f.name for f in schemas.VISIT_EXPORT.fields]
 
 
 @dataclass(frozen=True)
@@ -61,9 +61,9 @@ def _latest(rows: DataFrame) -> DataFrame:
             .where("_place = 1").drop("_place"))
 
 
-def upsert_visits(store: Tables, batch: DataFrame) -> Touched:
-    """Merge a batch into the state; the change is published when ``store`` is committed."""
-    rows = (batch.select(*_EXPORT_COLUMNS).withColumn("seen_ts", F.array("export_ts")).withColumn("delivered_rows", F.lit(1).cast("long")))
+def upsert_visits(store: Tables, batch: DataFrame, columns: list[str] = EXPORT_COLUMNS) -> Touched:
+    """Merge a batch into the state, which keeps ``columns``; the change is published when ``store`` is committed."""
+    rows = (batch.select(*columns).withColumn("seen_ts", F.array("export_ts")).withColumn("delivered_rows", F.lit(1).cast("long")))
     new = _latest(rows).withColumn(PART, _partition_value()).persist()
     utc_day = F.to_date(epoch_seconds_ntz("visitStartTime")).alias("utc_day")
     try:

@@ -23,6 +23,8 @@ from shopmetrics.streaming import visit_state
 
 EPOCH = _dt.date(1970, 1, 1)
 KPIS, HOURLY = "daily_site_kpis", "hourly_channel_traffic"
+# None of the tables made here looks into a visit's hits, most of its bytes; merging a batch moves the rest only.
+COLUMNS = [name for name in visit_state.EXPORT_COLUMNS if name != "hits"]
 
 
 def read_landing_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -80,7 +82,7 @@ class VisitStreamJob:
         store = Tables(batch.sparkSession, self.root)
         if epoch_id <= store.notes.get("batch", -1):
             return
-        touched = visit_state.upsert_visits(store, batch)
+        touched = visit_state.upsert_visits(store, batch, COLUMNS)
         for refresh in self.refreshes:
             refresh(store, touched)
         store.notes["batch"] = epoch_id
@@ -97,7 +99,7 @@ def run_visit_stream(stream: DataFrame, root: str, checkpoint: str, daily_kpis:
     ``checkpoint`` resumes after the last committed micro-batch.
     """
     job = VisitStreamJob(root, daily_kpis, hourly_traffic)
-    writer = stream.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
+    writer = stream.select(*COLUMNS).writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
     if available_now:
         writer.trigger(availableNow=True).start().awaitTermination()
         return job

@@ -3,7 +3,11 @@
 import pytest
 
 from shopmetrics.operators import star
+from shopmetrics.session import scratch_path
 from shopmetrics.sources import export as export_src
+from shopmetrics.sources.tables import Tables
+from shopmetrics.streaming import visit_state
+from shopmetrics.streaming import visits as visit_stream
 from tests.test_stored_tables import BUY, FIRST, SECOND, rows
 from tests.visits import frame, hit, visit
 
@@ -23,3 +27,9 @@ def test_facts_need_only_part_of_a_visit(spark, name):
     valid = export_src.valid_visits(export_src.current_visits(frame(spark, VISITS)))
     build = star.BUILDERS[name]
     assert rows(build(star.visits_for_fact(valid, name))) == rows(build(valid)) != []
+
+
+def test_stream_state_leaves_out_hits(spark):
+    job = visit_stream.VisitStreamJob(scratch_path(spark, "stream"), daily_kpis=True)
+    job(frame(spark, FIRST), 0)
+    assert "hits" not in Tables(spark, job.root).read(visit_state.STATE).columns
