@@ -139,7 +139,9 @@ def user_clusters(fact_sessions: DataFrame, fact_transactions: DataFrame, k: int
                                    F.coalesce(F.sum("product_revenue"), F.lit(0.0)).alias("spend")))
     users = eng.join(buy, "user_id", "left").fillna({"orders": 0, "spend": 0.0})
     cols = ["sessions", "pageviews", "avg_time", "days_active", "orders", "spend"]
-    logged = users.select("user_id", *cols, *[F.log1p(F.col(c).cast("double")).alias(f"l_{c}") for c in cols])
+    # Scaling, clustering and assigning all read the features.
+    ensure_checkpoint_dir(users.sparkSession)
+    logged = users.select("user_id", *cols, *[F.log1p(F.col(c).cast("double")).alias(f"l_{c}") for c in cols]).checkpoint()
     pipe = Pipeline(stages=[VectorAssembler(inputCols=[f"l_{c}" for c in cols], outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
                             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed)])

@@ -1,8 +1,11 @@
 """Jobs that store whole visits move few of their bytes between tasks; the visits are made up for the tests."""
 
+import datetime as dt
+
 import pytest
 
 from shopmetrics.operators import star
+from shopmetrics.plans import models
 from shopmetrics.session import scratch_path
 from shopmetrics.sources import export as export_src
 from shopmetrics.sources.tables import Tables
@@ -33,3 +36,18 @@ def test_stream_state_leaves_out_hits(spark):
     job = visit_stream.VisitStreamJob(scratch_path(spark, "stream"), daily_kpis=True)
     job(frame(spark, FIRST), 0)
     assert "hits" not in Tables(spark, job.root).read(visit_state.STATE).columns
+
+
+def test_models_read_their_facts_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    lines = [(f"u{n % 7}", f"p{n % 5}", "6" if n % 3 else "2", f"t{n}", 1.0, dt.date(2025, 1, 1 + n % 9), 2, 3) for n in range(40)]
+    facts = spark.createDataFrame(lines, "user_id string, product_id string, action_type string, transaction_id string, "
+                                         "product_revenue double, date_id date, pageviews long, time_on_site long")
+    counted = facts.mapInPandas(seen, facts.schema)
+    assert models.user_clusters(facts, counted).count() == 7 and read.value == 40
