@@ -157,8 +157,11 @@ def product_recommendations(fact_transactions: DataFrame, top_n: int = 10, seed:
     """
     weight = (F.when(F.col("action_type") == "6", 5.0).when(F.col("action_type") == "3", 3.0)
               .when(F.col("action_type") == "2", 1.0).otherwise(0.0))
-    inter = (fact_transactions.groupBy("user_id", "product_id").agg(F.sum(weight).alias("strength"))
-             .where(F.col("strength") > 0))
+    # Ids, training and the filter of products already bought all read these pairs.
+    ensure_checkpoint_dir(fact_transactions.sparkSession)
+    pairs = fact_transactions.groupBy("user_id", "product_id").agg(
+        F.sum(weight).alias("strength"), (F.count_if(F.col("action_type") == "6") > 0).alias("bought")).checkpoint()
+    inter = pairs.where(F.col("strength") > 0).drop("bought")
     # ALS needs integer ids: positions of the distinct keys, ranked without a single-task window.
     users, _ = global_rank(inter.select("user_id").distinct(), [F.col("user_id").asc()], "u")
     items, _ = global_rank(inter.select("product_id").distinct(), [F.col("product_id").asc()], "i")
@@ -168,7 +171,7 @@ def product_recommendations(fact_transactions: DataFrame, top_n: int = 10, seed:
     als = ALS(userCol="u", itemCol="i", ratingCol="strength", implicitPrefs=True, rank=16, maxIter=10,
               regParam=0.1, alpha=10.0, seed=seed, coldStartStrategy="drop")
     model = als.fit(data)
-    bought = fact_transactions.where(F.col("action_type") == "6").select("user_id", "product_id").distinct()
+    bought = pairs.where("bought").select("user_id", "product_id")
     # Buyers of up to 1, 2, 4, ... products: so many of a buyer's candidates can be products already bought.
     buyers = (bought.groupBy("user_id").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("size"))
               .join(users, "user_id").select("u", "size").checkpoint())

@@ -51,3 +51,5 @@ def test_models_read_their_facts_once(spark):
                                          "product_revenue double, date_id date, pageviews long, time_on_site long")
     counted = facts.mapInPandas(seen, facts.schema)
     assert models.user_clusters(facts, counted).count() == 7 and read.value == 40
+    models.product_recommendations(counted).collect()
+    assert read.value == 80
