@@ -434,7 +434,8 @@ def visitor_profile_history(spark, data_dir):
 def star_profile_join(spark, data_dir, root=None):
     """Store the facts with the profile of their visit, and list them."""
     store = tables.Tables(spark, root or scratch_path(spark, "profiled-facts"))
-    profiles.store_facts_with_profiles(load_star(spark, data_dir), profiles.visit_versions(load_valid_visits(spark, data_dir)), store)
+    current = export_src.compare_repeated_visits(read_export(spark, data_dir))
+    profiles.store_facts_with_profiles(model.stored_rows(export_src.valid_visits(current), "valid-visits"), store)
     return profiles.facts_with_profiles(store)
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions.columns import epoch_seconds_ntz, session_id
 from shopmetrics.operators.sequence import hour_bucket, with_previous_and_running
-from shopmetrics.operators.star import Star
+from shopmetrics.operators.star import BUILDERS, visits_for_fact
+from shopmetrics.plans.model import stored_rows
 from shopmetrics.sources.export import VALID_VISITS_CTE
-from shopmetrics.sources.tables import Tables
+from shopmetrics.sources.tables import Tables, cluster_for_partitions
 
 PROFILE = ["browser", "operating_system", "is_mobile", "device_category", "country", "city"]
 FACT_IDS = {"fact_sessions": "session_id", "fact_pageviews": "pageview_id", "fact_transactions": "transaction_item_id"}
@@ -57,15 +58,17 @@ def profile_at_visit(versions: DataFrame) -> DataFrame:
         "user_id", "session_id", F.col("held.version").alias("profile_version"), "held.profile.*")
 
 
-def store_facts_with_profiles(star: Star, versions: DataFrame, store: Tables) -> None:
-    """Publish each fact with all its columns and the profile of its visit.
+def store_facts_with_profiles(visits: DataFrame, store: Tables) -> None:
+    """Publish each fact of the valid visits with all its columns and the profile of its visit.
 
-    Facts find their profile by visit, an equality that keeps large visitors
-    spread out; the interval join is only needed once per visit.
+    Profiles are worked out and joined once per visit, an equality that keeps
+    large visitors spread out, before a visit becomes many facts.
     """
-    profiles = profile_at_visit(versions)
+    profiles = stored_rows(profile_at_visit(visit_versions(visits)), "visit-profiles")
     for name in FACT_IDS:
-        store.put(getattr(star, name).join(profiles, ["user_id", "session_id"]), name, "date_id")
+        rows = visits_for_fact(visits, name).withColumns({"user_id": F.col("fullVisitorId"), "session_id": session_id()})
+        rows = cluster_for_partitions(rows.join(profiles, ["user_id", "session_id"]).drop("user_id", "session_id"), "date_id")
+        store.put(BUILDERS[name](rows, keep=("profile_version", *PROFILE)), name, "date_id", clustered=True)
     store.commit()
 
 
