@@ -17,6 +17,9 @@ from shopmetrics.session import scratch_path
 FEATURES, DIMENSIONS, BITS = 1024, 3, 10
 #: Low bits of a sort key that spread documents with one place on the curve.
 TIE_BITS = 32
+#: Distinct pieces that a task remembers the ids of (about 50 MB), and the bytes of text that it tokenises at once,
+#: which take some thirty times their size in arrays.
+REMEMBERED, AT_ONCE = 150_000, 2_000_000
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -76,7 +79,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 1, text: str = "tex
         definition = spark.sparkContext.broadcast(file.read())
 
     def start():
-        memo = piece_ids(definition.value, False, True)
+        memo = piece_ids(definition.value, False, True, REMEMBERED)
 
         def work(values):
             every, bounds = memo.of_all(values)
@@ -87,7 +90,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 1, text: str = "tex
         return work
 
     stored = scratch_path(spark, "packing")
-    coded = map_texts(docs, text, [key], "_ids binary, doc_tokens long, _curve long", start)
+    coded = map_texts(docs, text, [key], "_ids binary, doc_tokens long, _curve long", start, AT_ONCE)
     spread = F.xxhash64(key, F.monotonically_increasing_id()).bitwiseAND((1 << TIE_BITS) - 1)
     (coded.withColumn("_curve", F.shiftleft("_curve", TIE_BITS) + spread)
      .write.option("compression", "zstd").parquet(stored))

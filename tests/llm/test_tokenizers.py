@@ -10,6 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from shopmetrics.llm import byte_bpe, curve_packing, token_counts
+from shopmetrics.llm.texts import map_texts
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 PARTS = [" ", "  ", "\n", " \n", "\t", " ", "\x1c", "a", "Hello", "ÉTÉ", "ß", "'s", "it's", "<|endoftext|>", ".", ",", "!!", "12", "漢字", "🙂", "é"]
@@ -82,3 +83,11 @@ def test_empty_tables(documents):
     assert curve_packing.pack(nothing, os.path.join(FOLDER, "word_bpe_49k.json")).count() == 0
     ranks = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
     assert byte_bpe.decode(byte_bpe.encode(nothing, ranks), ranks).count() == 0
+
+
+def test_texts_are_worked_on_in_small_parts(spark):
+    docs = spark.range(0, 3_000, 1, 1).selectExpr("id doc_id", "if(id % 7 = 0, null, repeat('ab ', 100)) text")
+    given = lambda: lambda values: ([len(v or b"") for v in values], [sum(len(v or b"") for v in values)] * len(values))
+    rows = map_texts(docs, "text", ["doc_id"], "size long, together long", given, at_once=100_000).collect()
+    assert [(r.doc_id, r.size) for r in rows] == [(i, 300 if i % 7 else 0) for i in range(3_000)]
+    assert 0 < max(r.together for r in rows) <= 100_000
