@@ -200,7 +200,8 @@ def site_search_terms(spark, data_dir):
 
 
 def unmet_search_demand(spark, data_dir):
-    return demand.unmet_search_demand(load_valid_visits(spark, data_dir, tuple(dict.fromkeys(PAGES + SHOPPING))))
+    export = demand.searches_and_products(read_export(spark, data_dir, tuple(dict.fromkeys(PAGES + SHOPPING))))
+    return demand.demand_per_term(export_src.valid_visits(export_src.current_visits(export)))
 
 
 def device_geo_mix(spark, data_dir):

@@ -21,7 +21,7 @@ def holds_all(words: Column, wanted: Column) -> Column:
 
 
 def searches_and_products(visits: DataFrame) -> DataFrame:
-    """Per visit, its search keywords (repeats count), the products it touches with their names, and those it buys."""
+    """Visits with their search keywords (repeats count) and the products they touch or buy with their names, in place of hits."""
     keywords = F.transform(F.filter("hits", lambda h: (h["type"] == "PAGE") & h["page"]["searchKeyword"].isNotNull()),
                            lambda h: h["page"]["searchKeyword"])
     products = F.flatten(F.transform(
@@ -29,8 +29,7 @@ def searches_and_products(visits: DataFrame) -> DataFrame:
         lambda h: F.transform(F.filter(h["product"], lambda p: p["productSKU"].isNotNull()),
                               lambda p: F.struct(p["productSKU"].alias("product_id"), p["v2ProductName"].alias("product_name"),
                                                  (h["eCommerceAction"]["action_type"] == PURCHASE).alias("bought")))))
-    found = visits.select(session_id().alias("session_id"), keywords.alias("keywords"), F.array_distinct(products).alias("products"))
-    return found.where((F.size("keywords") > 0) | (F.size("products") > 0))
+    return visits.withColumns({"keywords": keywords, "products": F.array_distinct(products)}).drop("hits")
 
 
 def matching_products(wanted: DataFrame, names: DataFrame) -> DataFrame:
@@ -54,15 +53,23 @@ def matching_products(wanted: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def unmet_search_demand(visits: DataFrame) -> DataFrame:
+    """:func:`demand_per_term` of visits with their hits."""
+    return demand_per_term(searches_and_products(visits))
+
+
+def demand_per_term(visits: DataFrame) -> DataFrame:
     """Per search term: searches, searching visits, products that match it, and visits that buy one of them.
 
+    `visits` come from :func:`searches_and_products`, which also takes export
+    rows: versions of a visit are then compared without their hits.
     A product matches when one of its names holds every word of the term.
     Purchases are compared with the searches of their own visit only, by all
     names that the product has anywhere. A term without words, such as `?`,
     matches nothing.
     """
     ensure_checkpoint_dir(visits.sparkSession)
-    found = searches_and_products(visits).checkpoint()
+    found = (visits.select(session_id().alias("session_id"), "keywords", "products")
+             .where((F.size("keywords") > 0) | (F.size("products") > 0)).checkpoint())
     searched = (found.select("session_id", F.explode("keywords").alias("keyword"))
                 .select("session_id", search_term("keyword").alias("term")).where(F.col("term") != "")
                 .groupBy("session_id", "term").agg(F.count(F.lit(1)).alias("n"))

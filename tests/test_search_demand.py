@@ -1,5 +1,6 @@
 """Search terms against products sold, on made-up visits and by a brute-force count."""
 
+import datetime as dt
 import os
 import unicodedata
 from collections import Counter, defaultdict
@@ -76,3 +77,11 @@ def test_equals_brute_force(spark, data_root, folder):
         expected[term] = (n, len(sessions[term]), len(matching), sum(bool(bought[sid] & matching) for sid in sessions[term]))
     assert any(row[2] for row in expected.values())
     assert found(jobs.unmet_search_demand(spark, data_dir)) == expected
+
+
+def test_versions_of_a_visit_are_compared_without_hits(spark):
+    rows = [visit("a", 1, "20250301", hits=[hit(1, keyword="mug")], export_ts=dt.datetime(2025, 3, n)) for n in (2, 3)]
+    reduced = demand.searches_and_products(frame(spark, rows))
+    assert "hits" not in reduced.columns
+    whole = demand.unmet_search_demand(export.valid_visits(export.current_visits(frame(spark, rows))))
+    assert found(demand.demand_per_term(export.valid_visits(export.current_visits(reduced)))) == found(whole) != {}
