@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,19 +137,24 @@ def refresh_fact_partitions(export: DataFrame, root: str, start, end) -> DataFra
                       .select(F.lit(name).alias("table_name"), "date_id", "row_count") for name in FACT_TABLES])
 
 
-def report_frames(star: star_ops.Star, day) -> dict[str, DataFrame]:
-    """The five reports for one date."""
+def report_plans() -> dict[str, Callable]:
+    """The five reports, as functions of a star and a date."""
     from shopmetrics.plans import churn, customers, engagement, products, traffic
 
     return {
-        "customer_spend_patterns": customers.customer_spend_patterns(star, day),
-        "product_growth_trends": products.product_growth_trends(star, day),
-        "traffic_conversion_trends": traffic.traffic_conversion_trends(star, day),
-        "engagement_revenue_summary": engagement.engagement_revenue_summary(star, day),
-        "monthly_churn": churn.monthly_churn(star, day),
+        "customer_spend_patterns": customers.customer_spend_patterns,
+        "product_growth_trends": products.product_growth_trends,
+        "traffic_conversion_trends": traffic.traffic_conversion_trends,
+        "engagement_revenue_summary": engagement.engagement_revenue_summary,
+        "monthly_churn": churn.monthly_churn,
     }
 
 
+def report_frames(star: star_ops.Star, day) -> dict[str, DataFrame]:
+    """The five reports for one date."""
+    return {name: plan(star, day) for name, plan in report_plans().items()}
+
+
 #: The measure by which a stored report is checked.
 CONTROL_MEASURES = {
     "customer_spend_patterns": "monthly_revenue",
@@ -164,15 +172,23 @@ def publish_reports(star: star_ops.Star, root: str, as_of) -> DataFrame:
     replaces only that partition, and runs for other dates are kept.  A report
     without rows leaves none stored for its date.  ``position`` grows in the
     report's final order, which files alone would not keep.
+    The reports run side by side: each has many small jobs, which alone would
+    leave most of a cluster idle.
     Returns one row per report with the row count of its stored partition.
     """
     spark = star.fact_sessions.sparkSession
     ensure_checkpoint_dir(spark)
     day = as_date(as_of)
     store = tables.Tables(spark, f"{root.rstrip('/')}/reports")
-    reports = report_frames(star, day)
-    for name, df in reports.items():
-        store.put(df.withColumns({"position": F.monotonically_increasing_id(), "as_of": F.lit(day)}), name, "as_of", [day])
+    reports = report_plans()
+
+    def run(name: str) -> None:
+        rows = reports[name](star, day).withColumns({"position": F.monotonically_increasing_id(), "as_of": F.lit(day)})
+        store.put(rows, name, "as_of", [day])
+
+    with ThreadPoolExecutor(len(reports)) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(run), name) for name in reports]:
+            done.result()
     store.commit()
     return union_all([store.read(name, [day]).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report_name"), "row_count")
                       for name in reports])

@@ -1,9 +1,12 @@
 """Reports made up for several dates from a stored star, on made-up visits."""
 
 import datetime as dt
+import threading
 
+from shopmetrics.operators.star import build_star
 from shopmetrics.plans import model
 from shopmetrics.session import scratch_path
+from shopmetrics.sources import export as export_src
 from shopmetrics.sources.tables import Tables
 from tests.visits import frame, hit, product, visit
 
@@ -42,3 +45,16 @@ def test_default_date_is_today_and_reports_may_be_empty(spark):
     got = model.backfill_reports(spark, root).collect()
     assert [(r.row_count, r.control_total) for r in got] == [(0, 0.0)] * 5
     assert {r.as_of for r in got} <= {dt.date.today(), dt.date.today() - dt.timedelta(days=1)}
+
+
+def test_reports_of_a_date_run_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(2, timeout=60)
+
+    def report(star, day):
+        together.wait()
+        return star.fact_sessions.select("session_id")
+
+    monkeypatch.setattr(model, "report_plans", lambda: {"first": report, "second": report})
+    star = build_star(export_src.valid_visits(export_src.current_visits(frame(spark, [visit("a", 1, "20260101")]))))
+    published = model.publish_reports(star, scratch_path(spark, "reports"), dt.date(2026, 3, 1))
+    assert {tuple(r) for r in published.collect()} == {("first", 1), ("second", 1)}
