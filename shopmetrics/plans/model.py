@@ -8,10 +8,10 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.columns import as_date, exact_sum, ntz_lit
+from shopmetrics.functions.columns import as_date, exact_sum, ntz_lit, parse_visit_date
 from shopmetrics.operators import star as star_ops
 from shopmetrics.session import ensure_checkpoint_dir, scratch_path
 from shopmetrics.sources import export as export_src
@@ -21,10 +21,11 @@ FACT_TABLES = ["fact_sessions", "fact_pageviews", "fact_transactions"]
 DIM_TABLES = ["dim_date", "dim_user", "dim_traffic_source", "dim_page", "dim_product"]
 QUARANTINE = "quarantine_invalid_visits"
 MODEL_TABLES = DIM_TABLES + FACT_TABLES + [QUARANTINE]
+CHANGES = "row_count long, added_rows long, removed_rows long"
 
 
-def store_star(export: DataFrame, store: tables.Tables) -> None:
-    """Put the five dimensions, three facts and the quarantine into ``store``.
+def store_star(export: DataFrame, store: tables.Tables, days: list | None = None) -> None:
+    """Put the five dimensions, three facts and the quarantine into ``store``; with ``days``, replace only these days' facts.
 
     Every table reads the current visits; resolving them once into a work
     folder (instead of repeating it for each of nine outputs) also cuts
@@ -34,21 +35,25 @@ def store_star(export: DataFrame, store: tables.Tables) -> None:
     valid = export_src.valid_visits(current)
     for name in DIM_TABLES:
         store.put(star_ops.BUILDERS[name](valid), name)
-    put_facts(valid, store)
+    put_facts(valid if days is None else valid.where(F.col("date_id").isin(days)), store, days)
     store.put(export_src.quarantine_invalid_visits(current), QUARANTINE)
 
 
 def stored_rows(df: DataFrame, name: str) -> DataFrame:
     """``df``, written to a work folder and read from there."""
     work = scratch_path(df.sparkSession, name)
-    df.write.parquet(work)
+    df.write.parquet(work, compression=tables.COMPRESSION)
     return df.sparkSession.read.schema(df.schema).parquet(work)
 
 
-def put_facts(valid: DataFrame, store: tables.Tables, days: list | None = None) -> None:
-    """Put the three facts of the valid visits into ``store``; with ``days``, replace only these."""
+def put_facts(valid: DataFrame, store: tables.Tables, days: list | None = None, clustered: bool = False) -> None:
+    """Put the three facts of the valid visits into ``store``; with ``days``, replace only these.
+
+    ``clustered`` visits lie together by date already, and are not moved.
+    """
     for name in FACT_TABLES:
-        visits = tables.cluster_for_partitions(star_ops.visits_for_fact(valid, name), "date_id")
+        visits = star_ops.visits_for_fact(valid, name)
+        visits = visits if clustered else tables.cluster_for_partitions(visits, "date_id")
         store.put(star_ops.BUILDERS[name](visits), name, "date_id", days, clustered=True)
 
 
@@ -84,40 +89,65 @@ def publish_versions(export: DataFrame, root: str, landed_before: list) -> DataF
     """Publish the star as it was known at several times, and what changed from one to the next.
 
     ``landed_before`` lists landing times in order; None stands for all rows.
-    Each gives a version. Versions that an earlier run published are left as
-    they are, so a stopped run can be repeated. Returns :func:`version_changes`.
+    Each gives a version. It shares the facts of the days on which nothing
+    changed with the version before. Versions that an earlier run published are
+    left as they are, so a stopped run can be repeated. Returns :func:`version_changes`.
     """
     spark = export.sparkSession
+    landed = lambda until: F.lit(True) if until is None else F.coalesce(F.col("export_ts") < ntz_lit(until), F.lit(False))
     for number, until in enumerate(landed_before, 1):
         store = tables.Tables(spark, root)
         if store.version < number:
-            store_star(export if until is None else export.where(F.col("export_ts") < ntz_lit(until)), store)
+            known = export.where(landed(until))
+            store_star(known, store, None if number == 1 else changed_days(known, ~landed(landed_before[number - 2])))
             store.commit()
     return version_changes(spark, root, len(landed_before))
 
 
+def changed_days(export: DataFrame, is_new: Column) -> list[_dt.date]:
+    """The dates that the visits among the new rows have, or had in earlier rows."""
+    visits = export.select(F.xxhash64(*export_src.VISIT_KEY).alias("visit"), parse_visit_date("date").alias("day"), is_new.alias("is_new"))
+    delivered = visits.where("is_new").select("visit").distinct()
+    return [r.day for r in visits.where("day IS NOT NULL").join(delivered, "visit", "left_semi").select("day").distinct().collect()]
+
+
 def version_changes(spark: SparkSession, root: str, last: int) -> DataFrame:
     """Per version 1 to ``last`` and star table: its rows, and those added and removed since the version before.
 
-    Rows are compared whole, with NULL equal to NULL; repeats count.
+    Rows are compared whole, with NULL equal to NULL; repeats count. Partitions
+    that two versions share are equal, and those that only one has count in
+    full, so only rewritten ones are compared. Digests of 128 bits stand for the
+    rows there.
     """
     stores, found = [tables.Tables(spark, root, n) for n in range(1, last + 1)], []
     for name in MODEL_TABLES:
-        before = None
-        for store in stores:
-            now = store.read(name)
-            signed = now.withColumn("_change", F.lit(1))
-            if before is not None:
-                signed = signed.unionByName(before.withColumn("_change", F.lit(-1)))
-            change = signed.groupBy(*now.columns).agg(F.sum("_change").alias("change"), F.count_if(F.col("_change") > 0).alias("rows"))
-            total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
-            found.append(change.agg(total("rows").alias("row_count"), total(F.greatest("change", F.lit(0))).alias("added_rows"),
-                                    total(F.greatest(-F.col("change"), F.lit(0))).alias("removed_rows"))
+        for before, store in zip([None, *stores], stores):
+            now, old = store.folders(name), before.folders(name) if before else {}
+            rewritten = [part for part in now if part in old and now[part] != old[part]]
+            parts = [changed_rows(before.read(name, rewritten), store.read(name, rewritten))] if rewritten else []
+            parts += [count_rows(store.read(name, now.keys() - old.keys()), "added_rows")] if now.keys() - old.keys() else []
+            parts += [count_rows(before.read(name, old.keys() - now.keys()), "removed_rows")] if old.keys() - now.keys() else []
+            parts.append(count_rows(store.read(name), "row_count"))
+            total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("long").alias(column)
+            found.append(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, spark.createDataFrame([], CHANGES))
+                         .agg(total("row_count"), total("added_rows"), total("removed_rows"))
                          .select(F.lit(store.version).alias("version"), F.lit(name).alias("table_name"), "row_count", "added_rows", "removed_rows"))
-            before = now
     return union_all(found)
 
 
+def count_rows(df: DataFrame, column: str) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias(column))
+
+
+def changed_rows(before: DataFrame, now: DataFrame) -> DataFrame:
+    """How many rows ``now`` has beyond those of ``before``, and the reverse."""
+    # A hash passes over NULLs, so it also gets told where they are.
+    values = [*now.columns, *(F.col(name).isNull() for name in now.columns)]
+    digest = lambda df, sign: df.select(*(F.xxhash64(F.lit(seed), *values).alias(f"digest_{seed}") for seed in (1, 2)), F.lit(sign).alias("sign"))
+    change = digest(now, 1).union(digest(before, -1)).groupBy("digest_1", "digest_2").agg(F.sum("sign").alias("change"))
+    return change.agg(F.sum(F.greatest("change", F.lit(0))).alias("added_rows"), F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("removed_rows"))
+
+
 def refresh_fact_partitions(export: DataFrame, root: str, start, end) -> DataFrame:
     """Rebuild the three fact tables for visit dates in [start, end] only.
 

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 MANIFESTS = "_versions"
+# Hashed ids fill much of these tables; this codec halves their text, which the default one leaves as it is.
+COMPRESSION = "zstd"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -108,8 +110,8 @@ class Tables:
     def put(self, df: DataFrame, name: str, by: str | None = None, touched: Iterable | None = None, clustered: bool = False) -> None:
         """Write `df` as the table `name`, with a partition per value of `by`.
 
-        `clustered` rows went through `cluster_for_partitions` already and are
-        written where they are.
+        `clustered` rows lie together by `by` already, from `cluster_for_partitions`
+        or from files of one partition each, and are written where they are.
 
         With `touched`, only the partitions of these values are replaced, or
         removed where `df` has no rows for them; `df` must hold no others. The
@@ -119,7 +121,7 @@ class Tables:
         path = f"{self.root}/{name}/{run}"
         rows = df if clustered or not by else cluster_for_partitions(df, by)
         writer = rows.write.partitionBy(by) if by else rows.write
-        writer.parquet(path)
+        writer.parquet(path, compression=COMPRESSION)
         parts = dict.fromkeys([n for n in _names(self.spark, path) if n.startswith(f"{by}=")] if by else [""], run)
         entry = self.entries.get(name, {"parts": {}, "sizes": {}})
         if touched is not None:
@@ -131,13 +133,17 @@ class Tables:
         self.entries[name] = {"schema": df.schema.jsonValue(), "by": by, "parts": parts,
                               "sizes": {r: n for r, n in sizes.items() if r in set(parts.values())}}
 
+    def folders(self, name: str) -> dict[str, str]:
+        """Per partition value of a table the run that wrote it; equal runs mean equal rows. A table without partitions has the value ''."""
+        return {part.partition("=")[2]: run for part, run in self.entries[name]["parts"].items()}
+
     def read(self, name: str, only: Iterable | None = None) -> DataFrame:
         """A table as of this version, with the changes made since; `only` these partitions of it."""
         entry = self.entries[name]
         schema, parts, by = StructType.fromJson(entry["schema"]), entry["parts"], entry["by"]
         if only is not None:
-            wanted = {f"{by}={value}" for value in only}
-            parts = {part: run for part, run in parts.items() if part in wanted}
+            wanted = {str(value) for value in only}
+            parts = {part: run for part, run in parts.items() if part.partition("=")[2] in wanted}
         if not parts:
             return self.spark.createDataFrame([], schema)
         left = list(parts.values())

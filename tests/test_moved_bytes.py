@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from shopmetrics.operators import star
-from shopmetrics.plans import models
+from shopmetrics.plans import model, models
 from shopmetrics.session import scratch_path
 from shopmetrics.sources import export as export_src
 from shopmetrics.sources.tables import Tables
@@ -53,3 +53,18 @@ def test_models_read_their_facts_once(spark):
     assert models.user_clusters(facts, counted).count() == 7 and read.value == 40
     models.product_recommendations(counted).collect()
     assert read.value == 80
+
+
+def test_versions_share_the_days_without_changes(spark):
+    later = [visit("a", 1, "20251204", hits=BUY, export_ts=dt.datetime(2025, 12, 5)), visit("f", 6, "20251101", hits=BUY, export_ts=dt.datetime(2025, 12, 5)),
+             visit("a", 1, "20251208", hits=BUY, export_ts=dt.datetime(2025, 12, 11))]
+    root = scratch_path(spark, "versions")
+    changes = {(r.version, r.table_name): tuple(r)[2:] for r in model.publish_versions(frame(spark, later), root, [dt.datetime(2025, 12, 10), None]).collect()}
+    first, second = (Tables(spark, root, n).folders("fact_sessions") for n in (1, 2))
+    assert set(first) == {"2025-11-01", "2025-12-04"} and set(second) == {"2025-11-01", "2025-12-08"}
+    assert first["2025-11-01"] == second["2025-11-01"] and changes[2, "fact_sessions"] == (2, 1, 1)
+
+
+def test_changed_rows_tell_where_a_null_is(spark):
+    before, now = (spark.createDataFrame(values, "a long, b long") for values in ([(1, None), (2, 2)], [(None, 1), (2, 2), (2, 2)]))
+    assert tuple(model.changed_rows(before, now).first()) == (2, 1)
