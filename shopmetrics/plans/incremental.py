@@ -77,7 +77,7 @@ class IncrementalStar:
     def _refresh_days(self, store: Tables, touched: visit_state.Touched) -> None:
         visits = store.read(visit_state.STATE, touched.parts).where(visit_date_is_valid("date"))
         valid = visits.withColumn("date_id", parse_visit_date("date"))
-        put_facts(valid, store, touched.days)
+        put_facts(valid, store, touched.days, clustered=True)  # as the state has files of one date each
         for name in DIM_TABLES:
             if name == "dim_date":
                 fragment = star_ops.dim_date(valid).withColumn("_day", F.col("date_id"))

@@ -54,25 +54,29 @@ def current_visits(export: DataFrame) -> DataFrame:
     return latest.withColumn("date_valid", visit_date_is_valid("date"))
 
 
-def compare_repeated_visits(export: DataFrame) -> DataFrame:
-    """:func:`current_visits`, for jobs that need whole rows: only visits delivered more than once are shuffled.
+def split_repeated_visits(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of visits that occur once, and the others, among which versions must be compared.
 
     A first pass over the keys alone finds the hashes that occur more than
-    once. Rows without one of them are current as they are. Two visits that
+    once, so that whole rows of the first kind need no shuffle. Two visits that
     share a hash are merely compared without need. The pass runs at once.
     """
-    spark, work = export.sparkSession, scratch_path(export.sparkSession, "repeated-visits")
-    rows = export.withColumn("_hash", F.xxhash64(*VISIT_KEY))
+    spark, work = visits.sparkSession, scratch_path(visits.sparkSession, "repeated-visits")
+    rows = visits.withColumn("_hash", F.xxhash64(*VISIT_KEY))
     rows.groupBy("_hash").count().where("count > 1").select("_hash").write.parquet(work)
     repeated = spark.read.schema("_hash long").parquet(work)
     if repeated.count() > MOST_REPEATED:
-        return current_visits(export)
-    repeated = F.broadcast(repeated)
-    compared = current_visits(rows.join(repeated, "_hash", "left_semi").drop("_hash"))
-    single = rows.join(repeated, "_hash", "left_anti").drop("_hash").withColumns({
+        return visits.where(F.lit(False)), visits
+    return tuple(rows.join(F.broadcast(repeated), "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
+
+
+def compare_repeated_visits(export: DataFrame) -> DataFrame:
+    """:func:`current_visits`, for jobs that need whole rows: only visits delivered more than once are shuffled."""
+    single, repeated = split_repeated_visits(export)
+    single = single.withColumns({
         "version_count": F.col("export_ts").isNotNull().cast("long"), "delivered_rows": F.lit(1).cast("long"),
         "date_valid": visit_date_is_valid("date")})
-    return single.unionByName(compared)
+    return single.unionByName(current_visits(repeated))
 
 
 def current_visit_summary(export: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from shopmetrics import schemas
 from shopmetrics.functions.columns import epoch_seconds_ntz, visit_date_is_valid
-from shopmetrics.sources.export import VISIT_KEY
-from shopmetrics.sources.tables import Tables
+from shopmetrics.sources.export import VISIT_KEY, split_repeated_visits
+from shopmetrics.sources.tables import Tables, cluster_for_partitions
 
 STATE = "current_visits"
 PART = "part_date"
@@ -63,23 +63,22 @@ def _latest(rows: DataFrame) -> DataFrame:
 
 def upsert_visits(store: Tables, batch: DataFrame, columns: list[str] = EXPORT_COLUMNS) -> Touched:
     """Merge a batch into the state, which keeps ``columns``; the change is published when ``store`` is committed."""
-    rows = (batch.select(*columns).withColumn("seen_ts", F.array("export_ts")).withColumn("delivered_rows", F.lit(1).cast("long")))
-    new = _latest(rows).withColumn(PART, _partition_value()).persist()
+    rows = batch.select(*columns).withColumns({"seen_ts": F.array("export_ts"), "delivered_rows": F.lit(1).cast("long"), PART: _partition_value()})
     utc_day = F.to_date(epoch_seconds_ntz("visitStartTime")).alias("utc_day")
-    try:
-        places = new.select(PART, utc_day)
-        if STATE in store:
-            # Keys, day and start are all that is read of the whole state.
-            old = store.read(STATE).select(*VISIT_KEY, PART, "visitStartTime").join(new.select(*VISIT_KEY), VISIT_KEY, "left_semi")
-            places = places.union(old.select(PART, utc_day))
-        found = places.distinct().collect()  # calendar days
-        touched = Touched(sorted({r[PART] for r in found}), sorted({r.utc_day for r in found}))
-        merged = new
-        if STATE in store:
-            merged = _latest(store.read(STATE, touched.parts).unionByName(new)).withColumn(PART, _partition_value())
-        store.put(merged, STATE, PART, touched.parts)
-    finally:
-        new.unpersist()
+    places = rows.select(PART, utc_day)
+    if STATE in store:
+        # Keys, day and start are all that is read of the whole state.
+        old = store.read(STATE).select(*VISIT_KEY, PART, "visitStartTime").join(rows.select(*VISIT_KEY), VISIT_KEY, "left_semi")
+        places = places.union(old.select(PART, utc_day))
+    found = places.distinct().collect()  # calendar days
+    touched = Touched(sorted({r[PART] for r in found}), sorted({r.utc_day for r in found}))
+    rows = rows.withColumn("stored", F.lit(False))
+    if STATE in store:
+        rows = store.read(STATE, touched.parts).withColumn("stored", F.lit(True)).unionByName(rows)
+    single, repeated = split_repeated_visits(rows)
+    # Stored visits that the batch leaves as they are come from files of one date each, so they are copied without a shuffle.
+    arrived = cluster_for_partitions(single.where("NOT stored").unionByName(_latest(repeated).withColumn(PART, _partition_value())), PART)
+    store.put(single.where("stored").unionByName(arrived).drop("stored"), STATE, PART, touched.parts, clustered=True)
     return touched
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from shopmetrics.operators import star
 from shopmetrics.plans import model, models
+from shopmetrics.plans.incremental import IncrementalStar
 from shopmetrics.session import scratch_path
 from shopmetrics.sources import export as export_src
 from shopmetrics.sources.tables import Tables
@@ -68,3 +69,23 @@ def test_versions_share_the_days_without_changes(spark):
 def test_changed_rows_tell_where_a_null_is(spark):
     before, now = (spark.createDataFrame(values, "a long, b long") for values in ([(1, None), (2, 2)], [(None, 1), (2, 2), (2, 2)]))
     assert tuple(model.changed_rows(before, now).first()) == (2, 1)
+
+
+def shuffled_visits(monkeypatch, module):
+    """Per call, the rows that are laid out anew by date."""
+    seen, real = [], module.cluster_for_partitions
+
+    def cluster(df, by):
+        seen.append(df.count())
+        return real(df, by)
+
+    monkeypatch.setattr(module, "cluster_for_partitions", cluster)
+    return seen
+
+
+def test_a_batch_moves_only_visits_that_it_delivers(spark, monkeypatch):
+    star = IncrementalStar(scratch_path(spark, "incremental"))
+    star.refresh(frame(spark, FIRST))
+    moved = shuffled_visits(monkeypatch, visit_state)
+    star.refresh(frame(spark, SECOND))
+    assert moved == [2]
