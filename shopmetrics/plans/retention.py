@@ -21,6 +21,21 @@ def store_export_and_star(export: DataFrame, store: Tables) -> None:
     store.commit()
 
 
+def split_by_visitor(rows: DataFrame, column: str, visitors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of other people, and those of ``visitors``, of which ``column`` holds the id.
+
+    Hashes of the visitors go to every task, so that only rows with one of
+    these are shuffled to compare whole ids.
+    """
+    ids = visitors.select(F.col("fullVisitorId").alias(column))
+    if ids.count() > export_src.MOST_REPEATED:
+        others, near = rows.where(F.lit(False)), rows
+    else:
+        hashes, hashed = F.broadcast(ids.select(F.xxhash64(column).alias("_hash")).distinct()), rows.withColumn("_hash", F.xxhash64(column))
+        others, near = (hashed.join(hashes, "_hash", how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    return others.unionByName(near.join(ids, column, "left_anti").select(*rows.columns)), near.join(ids, column, "left_semi").select(*rows.columns)
+
+
 def expire_visitors(store: Tables, inactive_since: int) -> DataFrame:
     """Delete visitors whose last visit started before ``inactive_since`` (seconds since 1970, UTC).
 
@@ -37,20 +52,17 @@ def expire_visitors(store: Tables, inactive_since: int) -> DataFrame:
     expired = export.groupBy("fullVisitorId").agg(F.max("visitStartTime").alias("last")).where(F.col("last") < inactive_since)
     expired.select("fullVisitorId").write.parquet(work)
     expired = spark.read.schema("fullVisitorId string").parquet(work)
-    users = expired.select(F.col("fullVisitorId").alias("user_id"))
+    left, gone = split_by_visitor(export, "fullVisitorId", expired)
 
-    leaving = export_src.valid_visits(export_src.current_visits(export.join(expired, "fullVisitorId", "left_semi"))).checkpoint()
+    leaving = export_src.valid_visits(export_src.current_visits(gone)).checkpoint()
     days = [r.date_id for r in leaving.select("date_id").distinct().collect()]  # calendar days
-    left = export.join(expired, "fullVisitorId", "left_anti").select(*export.columns)
     staying = export_src.valid_visits(stored_rows(export_src.compare_repeated_visits(left), "remaining-visits"))
     for name in FACT_TABLES:
-        fact = store.read(name, days)
-        store.put(fact.join(users, "user_id", "left_anti").select(*fact.columns), name, "date_id", days)
+        store.put(split_by_visitor(store.read(name, days), "user_id", expired)[0], name, "date_id", days)
     for name in DIM_TABLES:
         build = star_ops.BUILDERS[name]
         store.put(store.read(name).subtract(build(leaving).subtract(build(staying))), name)
-    quarantined = store.read(QUARANTINE)
-    store.put(quarantined.join(expired, "fullVisitorId", "left_anti").select(*quarantined.columns), QUARANTINE)
+    store.put(split_by_visitor(store.read(QUARANTINE), "fullVisitorId", expired)[0], QUARANTINE)
     store.put(left, EXPORT)
     store.commit()
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from shopmetrics.operators import star
-from shopmetrics.plans import model, models
+from shopmetrics.plans import model, models, retention
 from shopmetrics.plans.incremental import IncrementalStar
 from shopmetrics.session import scratch_path
 from shopmetrics.sources import export as export_src
@@ -89,3 +89,11 @@ def test_a_batch_moves_only_visits_that_it_delivers(spark, monkeypatch):
     moved = shuffled_visits(monkeypatch, visit_state)
     star.refresh(frame(spark, SECOND))
     assert moved == [2]
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_visitors_are_told_apart_by_whole_ids(spark, monkeypatch, most):
+    monkeypatch.setattr(export_src, "MOST_REPEATED", most)
+    people = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("a", 4)], "user_id string, n int")
+    others, theirs = retention.split_by_visitor(people, "user_id", spark.createDataFrame([("a",), (None,)], "fullVisitorId string"))
+    assert sorted(r.n for r in others.collect()) == [2, 3] and sorted(r.n for r in theirs.collect()) == [1, 4]
